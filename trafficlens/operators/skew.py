@@ -1,0 +1,56 @@
+"""A join that keeps hot keys out of the shuffle.
+
+Joining a large fact table to a table with one row per key shuffles the
+fact rows on the key.  If one key holds a third of all rows (a crawler
+session, say), one task receives that third.  ``split_hot_key_join``
+finds the keys holding more than ``hot_threshold`` rows with a partial
+aggregate, joins their rows against a broadcast of the few matching
+dimension rows, and joins the rest with an ordinary shuffle join.  The
+number of hot keys is at most ``rows / hot_threshold``; ``max_hot_keys``
+caps what is fetched and broadcast, and going over it is an error, not a
+silent fallback.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(facts: DataFrame, key: str, hot_threshold: int) -> DataFrame:
+    """Keys of ``facts`` with more than ``hot_threshold`` rows."""
+    return (
+        facts.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > hot_threshold)
+        .select(key)
+    )
+
+
+def split_hot_key_join(
+    facts: DataFrame,
+    dims: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot_threshold: int = 1_000_000,
+    max_hot_keys: int = 10_000,
+) -> DataFrame:
+    """``facts.join(dims, key, how)`` with hot keys joined by broadcast.
+
+    ``dims`` must hold at most one row per key.  ``how`` is ``inner``,
+    ``left``, ``left_semi`` or ``left_anti``; the fact side is kept.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how!r}")
+    found = [r[0] for r in hot_keys(facts, key, hot_threshold).limit(max_hot_keys + 1).collect()]
+    if len(found) > max_hot_keys:
+        raise ValueError(
+            f"more than {max_hot_keys} keys hold over {hot_threshold} rows each; "
+            "raise hot_threshold or max_hot_keys"
+        )
+    if not found:
+        return facts.join(dims, key, how)
+    is_hot = F.col(key).isin(found)
+    hot_part = facts.where(is_hot).join(F.broadcast(dims.where(is_hot)), key, how)
+    cold_part = facts.where(~is_hot | F.col(key).isNull()).join(dims.where(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)
