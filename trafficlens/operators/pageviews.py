@@ -7,20 +7,32 @@ column, so rows with equal ``website_pageview_id`` are one pageview.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PAGEVIEW_ID = "website_pageview_id"
 
 
-def distinct_pageviews(pageviews: DataFrame) -> DataFrame:
-    """One row per pageview id.
+def distinct_pageviews(pageviews: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per pageview id, with ``columns`` (default: all) next to it.
+
+    Name only the columns the caller needs: the distinct groups on every
+    column it is given, so unneeded columns would be read and shuffled.
+    Apply row filters before this call.
 
     The rows are hash-partitioned on the pageview id, which is close to
     unique, so the shuffle is balanced even when one session holds a large
     share of all pageviews.  Because copies are identical, a distinct over
     all columns keeps exactly one of them, and it is a hash aggregate
     (``dropDuplicates`` on the id alone would carry the other columns
-    through a sort-based ``first``).  A filter placed after this call is
-    pushed below the shuffle by Catalyst, and anything that later joins or
-    groups on the pageview id reuses the partitioning.
+    through a sort-based ``first``).  Anything that later joins or groups
+    on the pageview id reuses the partitioning.
+
+    Pageview ids are never NULL; stating it here, rather than letting a
+    later join infer it, keeps every use of this subplan identical, so a
+    plan that reads it twice (an aggregate and a join back) shuffles the
+    pageviews once and reuses the exchange.
     """
-    return pageviews.repartition(PAGEVIEW_ID).distinct()
+    picked = pageviews if columns is None else pageviews.select(
+        PAGEVIEW_ID, *[c for c in columns if c != PAGEVIEW_ID]
+    )
+    return picked.where(F.col(PAGEVIEW_ID).isNotNull()).repartition(PAGEVIEW_ID).distinct()

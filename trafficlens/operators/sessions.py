@@ -53,7 +53,10 @@ def session_rollup(
     input already has one row per pageview id.  ``extra_aggs`` are more
     aggregate columns computed in the same per-session aggregate.
     """
-    pv = pageviews if deduplicated else distinct_pageviews(pageviews)
+    needed = [SESSION_ID, "created_at"]
+    if with_landing or extra_aggs:
+        needed.append("pageview_url")
+    pv = pageviews if deduplicated else distinct_pageviews(pageviews, needed)
     pvid = F.col(PAGEVIEW_ID)
     first_key = pvid if before is None else F.when(F.col("created_at") < as_timestamp(before), pvid)
     rollup = pv.groupBy(SESSION_ID).agg(
