@@ -40,16 +40,23 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, check: bool = True) -> DataFrame:
     """Read one web table with its declared schema.
 
     With ``check`` the file's own schema (read from the Parquet footers,
-    no data) is compared with the declaration first.
+    no data) is compared with the declaration the first time a path is
+    read in this application; later reads of the same path skip the footer
+    read, since a table folder is replaced, not edited, by its writers.
     """
     declared = TABLE_SCHEMAS[name]
     path = table_path(base_dir, name)
-    if check:
+    key = (spark.sparkContext.applicationId, path)
+    if check and key not in _CHECKED:
         check_schema(spark.read.parquet(path).schema, declared, name)
+        _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 
