@@ -56,7 +56,12 @@ def session_rollup(
     needed = [SESSION_ID, "created_at"]
     if with_landing or extra_aggs:
         needed.append("pageview_url")
-    pv = pageviews if deduplicated else distinct_pageviews(pageviews, needed)
+    # Pageviews always name a session.  Stating it keeps both uses of ``pv``
+    # (the aggregate and the join back) identical when a later join on the
+    # session id would infer the same filter for one of them, so the
+    # pageview exchange stays shared.
+    named = pageviews.where(F.col(SESSION_ID).isNotNull())
+    pv = named if deduplicated else distinct_pageviews(named, needed)
     pvid = F.col(PAGEVIEW_ID)
     first_key = pvid if before is None else F.when(F.col("created_at") < as_timestamp(before), pvid)
     rollup = pv.groupBy(SESSION_ID).agg(
