@@ -92,3 +92,28 @@ def test_schema_mismatch_fails(spark, tmp_path):
     )
     with pytest.raises(SchemaMismatch):
         read_table(spark, base, "web_pageviews")
+
+
+def test_report_writes_every_analysis(spark, data_root, out_root):
+    from trafficlens import jobs
+    from trafficlens.plans.report import report_analyses
+    from trafficlens.sources.tables import read_web_tables
+
+    base = f"{data_root}/sf0.001"
+    summary = {r["analysis"]: (r["rows"], r["path"]) for r in jobs.traffic_analysis_report(spark, base, out_root).collect()}
+    analyses = report_analyses(read_web_tables(spark, base))
+    assert set(summary) == set(analyses) | {"session_rollup"}
+    for name, build in analyses.items():
+        rows_written, path = summary[name]
+        assert rows_written == build().count()
+        assert sorted(map(tuple, spark.read.parquet(path).collect()), key=repr) == sorted(
+            map(tuple, build().collect()), key=repr
+        )
+
+
+def test_cli_lists_jobs(capsys):
+    from trafficlens.__main__ import main
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "bounce_rate" in listed and "stream_top_pages" in listed
