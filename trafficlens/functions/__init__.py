@@ -20,6 +20,7 @@ from trafficlens.functions.calendar import (
 )
 from trafficlens.functions.ratios import safe_ratio
 from trafficlens.functions.segments import DEFAULT_SEGMENT, Segment, in_segment
+from trafficlens.functions.sql import register_sql_functions
 
 __all__ = [
     "DEFAULT_SEGMENT",
@@ -34,6 +35,7 @@ __all__ = [
     "in_bounds",
     "in_segment",
     "open_range",
+    "register_sql_functions",
     "safe_ratio",
     "sunday_week",
     "time_of_day",

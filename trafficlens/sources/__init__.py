@@ -12,6 +12,7 @@ from trafficlens.sources.tables import (
     check_schema,
     read_table,
     read_web_tables,
+    register_web_tables,
     table_path,
 )
 
@@ -25,5 +26,6 @@ __all__ = [
     "check_schema",
     "read_table",
     "read_web_tables",
+    "register_web_tables",
     "table_path",
 ]

@@ -76,3 +76,13 @@ def read_web_tables(spark: SparkSession, base_dir: str, check: bool = True) -> W
         pageviews=read_table(spark, base_dir, "web_pageviews", check),
         orders=read_table(spark, base_dir, "web_orders", check),
     )
+
+
+def register_web_tables(spark: SparkSession, base_dir: str, check: bool = True) -> WebTables:
+    """Read the three tables and register them as temporary views named
+    ``web_sessions``, ``web_pageviews`` and ``web_orders`` for SQL."""
+    tables = read_web_tables(spark, base_dir, check)
+    tables.sessions.createOrReplaceTempView("web_sessions")
+    tables.pageviews.createOrReplaceTempView("web_pageviews")
+    tables.orders.createOrReplaceTempView("web_orders")
+    return tables
