@@ -1,48 +1,49 @@
-"""An idempotent upsert sink for ``foreachBatch``."""
+"""An idempotent, merge-on-read upsert sink for ``foreachBatch``."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trafficlens.sources import storage
 
 
 class UpsertSink:
-    """Upsert each micro-batch into a versioned table by key.
-
-    A micro-batch carries the new values of the groups it changed (update
-    output mode).  The sink writes a new version holding the previous
-    version's rows for all other keys plus the batch's rows, and commits
-    it under the batch id.  Keys are compared NULL-safely, so a NULL group
-    is one key.  A batch id that is already committed is skipped: Spark
-    replays the last batch after a restart and it must not be applied
-    twice.
+    """Keep the newest row per key from update-mode micro-batches.
+
+    A micro-batch carries the new values of the groups it changed.  The
+    sink commits each batch's rows as their own version, labelled with the
+    batch id, so writing costs only the changed rows, never a rewrite of
+    the table.  Reading takes, per key, the row of the highest batch: one
+    shuffle on the key.  A batch id that is already committed is skipped:
+    Spark replays the last batch after a restart and it must not be
+    applied twice.  Keys are compared NULL-safely by the grouping, so a
+    NULL group is one key.
     """
 
     def __init__(self, root: str, keys: list[str]):
         self.root = root
         self.keys = keys
 
-    def label(self, batch_id: int) -> str:
+    @staticmethod
+    def label(batch_id: int) -> str:
         return f"b{batch_id:012d}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         label = self.label(batch_id)
-        if label in storage.committed_labels(spark, self.root):
+        if label in storage.committed_labels(batch.sparkSession, self.root):
             return
-        previous = storage.read_latest(spark, self.root)
-        if previous is None:
-            merged = batch
-        else:
-            match = reduce(
-                lambda a, b: a & b,
-                [previous[k].eqNullSafe(batch[k]) for k in self.keys],
-            )
-            merged = previous.join(batch, match, "left_anti").unionByName(batch)
-        storage.write_version(merged, self.root, storage.new_version(label))
+        storage.write_version(batch, self.root, storage.new_version(label))
 
     def read(self, spark) -> DataFrame | None:
-        return storage.read_latest(spark, self.root)
+        """The current table: newest row per key over committed batches."""
+        paths = storage.committed_paths(spark, self.root)
+        if not paths:
+            return None
+        rows = spark.read.parquet(*paths)
+        values = [c for c in rows.columns if c not in self.keys]
+        batch = F.regexp_extract(F.col("_metadata.file_path"), r"/(b\d{12})-", 1)
+        newest = F.max(F.struct(batch.alias("_batch"), *[F.col(c) for c in values]))
+        return rows.groupBy(*self.keys).agg(newest.alias("_v")).select(
+            *self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]
+        )
