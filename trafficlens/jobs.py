@@ -61,6 +61,14 @@ def weekly_conversion_by_device(spark: SparkSession, base_dir: str) -> DataFrame
     return traffic.weekly_conversion_by_device(_sessions(spark, base_dir), _orders(spark, base_dir))
 
 
+def conversion_by_source_and_device(spark: SparkSession, base_dir: str) -> DataFrame:
+    return traffic.conversion_by_source_and_device(_sessions(spark, base_dir), _orders(spark, base_dir))
+
+
+def weekly_source_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return traffic.weekly_source_share(_sessions(spark, base_dir))
+
+
 def weekly_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return traffic.weekly_sessions(_sessions(spark, base_dir))
 
@@ -173,6 +181,10 @@ def conversion_by_landing_page(spark: SparkSession, base_dir: str) -> DataFrame:
     return bounce.conversion_by_landing_page(_pageviews(spark, base_dir), _orders(spark, base_dir))
 
 
+def weekly_bounce_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bounce.weekly_bounce_rate(_pageviews(spark, base_dir))
+
+
 def weekly_bounce_rate_by_landing_page(spark: SparkSession, base_dir: str) -> DataFrame:
     return bounce.weekly_bounce_rate_by_landing_page(_pageviews(spark, base_dir))
 

@@ -270,3 +270,14 @@ def landing_page_test(
         .groupBy("landing_page")
         .agg(*_bounce_aggs())
     )
+
+
+def weekly_bounce_rate(pageviews: DataFrame) -> DataFrame:
+    """Per year-week of the first pageview, over every session of the
+    pageview table: the earliest first-pageview date, sessions, bounces and
+    bounce rate -- the overall trend behind the landing-page splits."""
+    return (
+        session_rollup(pageviews)
+        .groupBy(year_week("landing_at").alias("year_week"))
+        .agg(F.min(calendar_date("landing_at")).alias("week_start_date"), *_bounce_aggs())
+    )

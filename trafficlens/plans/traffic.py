@@ -297,3 +297,37 @@ def multi_order_sessions(orders: DataFrame) -> DataFrame:
         )
         .where(F.col("orders") >= 2)
     )
+
+
+def conversion_by_source_and_device(
+    sessions: DataFrame,
+    orders: DataFrame,
+    start: Bound | None = None,
+    end: Bound | None = None,
+) -> DataFrame:
+    """Per source, campaign and device type: sessions (with
+    ``start <= created_at < end`` when bounds are given), their orders, the
+    sessions that ordered and that share -- whether a channel converts
+    differently on mobile."""
+    picked = sessions
+    if start is not None and end is not None:
+        picked = picked.where(half_open("created_at", start, end))
+    keys = ["utm_source", "utm_campaign", "device_type"]
+    return _with_orders(picked.select(SID, *keys), orders).groupBy(*keys).agg(*_conversion_aggs())
+
+
+def weekly_source_share(sessions: DataFrame) -> DataFrame:
+    """Per year-week, source and campaign: sessions and their share of the
+    week's sessions, to follow the channel mix over time.  The week totals
+    are summed over the already aggregated rows."""
+    per_group = sessions.groupBy(
+        year_week("created_at").alias("year_week"), "utm_source", "utm_campaign"
+    ).agg(F.count(SID).alias("sessions"))
+    week = Window.partitionBy("year_week")
+    return per_group.select(
+        "year_week",
+        "utm_source",
+        "utm_campaign",
+        "sessions",
+        safe_ratio(F.col("sessions"), F.sum("sessions").over(week)).alias("share"),
+    )
