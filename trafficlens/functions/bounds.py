@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Bound = str | dt.date | dt.datetime
@@ -95,3 +95,31 @@ def in_bounds(ts: Column | str, lo: Bound | None, hi: Bound, style: str) -> Colu
     if style == "between":
         return between(ts, lo, hi)
     raise ValueError(f"unknown bound style {style!r}; use before, open or between")
+
+
+DATE_PARTITION = "created_date"
+
+
+def restrict_time(
+    df: DataFrame, style: str, lo: Bound | None = None, hi: Bound | None = None, column: str = "created_at"
+) -> DataFrame:
+    """Keep the rows of ``df`` whose ``column`` lies within the bounds.
+
+    ``style`` is ``before`` (``< hi``), ``open`` (``lo < t < hi``),
+    ``between`` (``lo <= t <= hi``) or ``half_open`` (``lo <= t < hi``).
+    When ``df`` also carries the calendar-date column ``created_date`` --
+    a table laid out in ``created_date=...`` folders -- the implied
+    date range is added, so Spark lists and reads only the folders of
+    those days.  The date range is a superset of the time range, so the
+    rows kept are the same.
+    """
+    if style == "half_open":
+        cond = half_open(column, lo, hi)
+    else:
+        cond = in_bounds(column, lo, hi, style)
+    if column == "created_at" and DATE_PARTITION in df.columns:
+        day = F.col(DATE_PARTITION)
+        cond = cond & (day <= as_date(as_date_text(hi)))
+        if style != "before":
+            cond = cond & (day >= as_date(as_date_text(lo)))
+    return df.where(cond)

@@ -40,7 +40,8 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-_CHECKED: set[tuple[str, str]] = set()
+_CHECKED: dict[tuple[str, str], bool] = {}
+DATE_PARTITION = "created_date"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, check: bool = True) -> DataFrame:
@@ -50,13 +51,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str, check: bool = True
     no data) is compared with the declaration the first time a path is
     read in this application; later reads of the same path skip the footer
     read, since a table folder is replaced, not edited, by its writers.
+
+    A table laid out in ``created_date=...`` folders keeps that column, so
+    time-bounded reports can prune folders (see
+    ``trafficlens.functions.bounds.restrict_time``).
     """
     declared = TABLE_SCHEMAS[name]
     path = table_path(base_dir, name)
     key = (spark.sparkContext.applicationId, path)
-    if check and key not in _CHECKED:
-        check_schema(spark.read.parquet(path).schema, declared, name)
-        _CHECKED.add(key)
+    if key not in _CHECKED:
+        found = spark.read.parquet(path).schema
+        if check:
+            check_schema(found, declared, name)
+        _CHECKED[key] = DATE_PARTITION in found.fieldNames()
+    if _CHECKED[key]:
+        declared = T.StructType(declared.fields + [T.StructField(DATE_PARTITION, T.DateType())])
     return spark.read.schema(declared).parquet(path)
 
 
