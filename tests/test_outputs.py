@@ -101,7 +101,7 @@ def test_report_writes_every_analysis(spark, data_root, out_root):
 
     base = f"{data_root}/sf0.001"
     summary = {r["analysis"]: (r["rows"], r["path"]) for r in jobs.traffic_analysis_report(spark, base, out_root).collect()}
-    analyses = report_analyses(read_web_tables(spark, base))
+    analyses = report_analyses(read_web_tables(spark, base))  # computed without the stored rollup
     assert set(summary) == set(analyses) | {"session_rollup"}
     for name, build in analyses.items():
         rows_written, path = summary[name]

@@ -139,12 +139,25 @@ def conversion_by_landing_page(
     )
 
 
-def weekly_bounce_rate_by_landing_page(pageviews: DataFrame) -> DataFrame:
+def _whole_rollup(pageviews: DataFrame | None, rollup: DataFrame | None) -> DataFrame:
+    """The whole-table session rollup: the one given (a stored copy, say),
+    else computed from the pageviews."""
+    if rollup is not None:
+        return rollup
+    if pageviews is None:
+        raise ValueError("give pageviews or a session rollup")
+    return session_rollup(pageviews)
+
+
+def weekly_bounce_rate_by_landing_page(
+    pageviews: DataFrame | None, rollup: DataFrame | None = None
+) -> DataFrame:
     """Per year-week of the first pageview and landing page, over every
     session of the pageview table: the earliest first-pageview date,
-    sessions, bounces and bounce rate."""
+    sessions, bounces and bounce rate.  ``rollup`` may be a stored
+    ``session_rollup`` of the same pageviews."""
     return (
-        session_rollup(pageviews)
+        _whole_rollup(pageviews, rollup)
         .groupBy(year_week("landing_at").alias("year_week"), "landing_page")
         .agg(F.min(calendar_date("landing_at")).alias("week_start_date"), *_bounce_aggs())
     )
@@ -152,17 +165,19 @@ def weekly_bounce_rate_by_landing_page(pageviews: DataFrame) -> DataFrame:
 
 def _profiles(
     sessions: DataFrame,
-    pageviews: DataFrame,
+    pageviews: DataFrame | None,
     segment: Segment,
     after: Bound,
     before_ts: Bound,
     keys: tuple[str, ...] = (),
+    rollup: DataFrame | None = None,
 ) -> DataFrame:
     """Segment sessions with ``after < created_at < before_ts``, each with
     the rollup of all its pageviews (any time); NULL rollup and a count of
     0 when it has none."""
     picked = sessions.where(in_segment(segment) & open_range("created_at", after, before_ts))
-    return picked.select(SID, *keys).join(session_rollup(pageviews), SID, "left").withColumn(
+    whole = _whole_rollup(pageviews, rollup)
+    return picked.select(SID, *keys).join(whole, SID, "left").withColumn(
         "pageview_count", F.coalesce(F.col("pageview_count"), F.lit(0)).cast("long")
     )
 
@@ -210,12 +225,13 @@ def _trend_aggs(home: str, lander: str) -> list:
 
 def landing_page_trend(
     sessions: DataFrame,
-    pageviews: DataFrame,
+    pageviews: DataFrame | None,
     segment: Segment = DEFAULT_SEGMENT,
     after: Bound = "2012-06-01",
     before_ts: Bound = "2012-08-31 00:00:00",
     home: str = "/home",
     lander: str = "/lander-1",
+    rollup: DataFrame | None = None,
 ) -> DataFrame:
     """Weekly bounces and landing-page split of segment sessions with
     ``after < created_at < before_ts``.
@@ -225,7 +241,7 @@ def landing_page_trend(
     group whose week is NULL.
     """
     return (
-        _profiles(sessions, pageviews, segment, after, before_ts)
+        _profiles(sessions, pageviews, segment, after, before_ts, rollup=rollup)
         .groupBy(year_week("landing_at").alias("_yw"))
         .agg(F.min(calendar_date("landing_at")).alias("week_start_date"), *_trend_aggs(home, lander))
         .drop("_yw")
@@ -258,13 +274,14 @@ def landing_page_test(
     page_b: str = "/lander-1",
     start: Bound = "2012-06-19 00:00:00",
     end: Bound = "2012-07-28 00:00:00",
+    rollup: DataFrame | None = None,
 ) -> DataFrame:
     """Bounce rates of two landing pages side by side, for segment sessions
     with ``start <= created_at < end``.  Landing page and bounce look at all
     of a session's pageviews, any time.  No significance test."""
     picked = sessions.where(in_segment(segment) & half_open("created_at", start, end)).select(SID)
     return (
-        session_rollup(pageviews)
+        _whole_rollup(pageviews, rollup)
         .join(picked, SID, "inner")
         .where(F.col("landing_page").isin(page_a, page_b))
         .groupBy("landing_page")
@@ -272,12 +289,12 @@ def landing_page_test(
     )
 
 
-def weekly_bounce_rate(pageviews: DataFrame) -> DataFrame:
+def weekly_bounce_rate(pageviews: DataFrame | None, rollup: DataFrame | None = None) -> DataFrame:
     """Per year-week of the first pageview, over every session of the
     pageview table: the earliest first-pageview date, sessions, bounces and
     bounce rate -- the overall trend behind the landing-page splits."""
     return (
-        session_rollup(pageviews)
+        _whole_rollup(pageviews, rollup)
         .groupBy(year_week("landing_at").alias("year_week"))
         .agg(F.min(calendar_date("landing_at")).alias("week_start_date"), *_bounce_aggs())
     )

@@ -4,9 +4,12 @@ Runs every traffic, page, bounce, trend and funnel analysis with its
 default parameters and writes each result as a table under one report
 version, then returns one row per analysis: its name, row count and
 folder.  The per-session rollup of the whole pageview table is written
-too, as the report's session-level table.  Each analysis is its own Spark
-job whose result is committed before the next starts, so a failure costs
-at most the analysis that was running.
+first; the analyses built on it (weekly bounce rates, landing-page test
+and trend, the pageviews-per-session histogram) read that stored table
+instead of shuffling the pageviews again, and its lineage ends at the
+written files.  Each analysis is its own Spark job whose result is
+committed before the next starts, so a failure costs at most the analysis
+that was running.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trafficlens.operators.sessions import session_rollup
 from trafficlens.plans import approx, bounce, funnel, pages, quality, traffic
 from trafficlens.sources import storage
 from trafficlens.sources.tables import WebTables
@@ -30,9 +34,14 @@ SUMMARY_SCHEMA = T.StructType(
 )
 
 
-def report_analyses(t: WebTables) -> dict[str, Callable[[], DataFrame]]:
-    """Every analysis of the report, by name, with default parameters."""
+def report_analyses(t: WebTables, rollup: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """Every analysis of the report, by name, with default parameters.
+
+    ``rollup`` is the stored whole-table session rollup; the analyses built
+    on it read it instead of re-shuffling the pageviews.
+    """
     s, p, o = t.sessions, t.pageviews, t.orders
+    r = rollup
     return {
         "traffic_sources": lambda: traffic.traffic_sources(s),
         "conversion_rate": lambda: traffic.conversion_rate(s, o),
@@ -47,13 +56,14 @@ def report_analyses(t: WebTables) -> dict[str, Callable[[], DataFrame]]:
         "entry_pages": lambda: pages.entry_pages(p),
         "exit_pages": lambda: pages.exit_pages(p),
         "page_reach": lambda: pages.page_reach(p),
-        "pageviews_per_session_histogram": lambda: pages.pageviews_per_session_histogram(p),
+        "pageviews_per_session_histogram": lambda: pages.pageviews_per_session_histogram(p, r),
         "bounce_rate": lambda: bounce.bounce_rate(p),
         "bounce_rate_by_landing_page": lambda: bounce.bounce_rate_by_landing_page(p),
         "bounce_rate_by_device": lambda: bounce.bounce_rate_by_device(s, p),
-        "weekly_bounce_rate_by_landing_page": lambda: bounce.weekly_bounce_rate_by_landing_page(p),
-        "landing_page_test": lambda: bounce.landing_page_test(s, p),
-        "landing_page_trend": lambda: bounce.landing_page_trend(s, p),
+        "weekly_bounce_rate": lambda: bounce.weekly_bounce_rate(p, r),
+        "weekly_bounce_rate_by_landing_page": lambda: bounce.weekly_bounce_rate_by_landing_page(p, r),
+        "landing_page_test": lambda: bounce.landing_page_test(s, p, rollup=r),
+        "landing_page_trend": lambda: bounce.landing_page_trend(s, p, rollup=r),
         "funnel_counts": lambda: funnel.funnel_counts(s, p),
         "funnel_rates": lambda: funnel.funnel_rates(s, p),
         "funnel_clickthrough_rates": lambda: funnel.funnel_clickthrough_rates(s, p),
@@ -68,10 +78,11 @@ def traffic_analysis_report(spark: SparkSession, tables: WebTables, root: str) -
     """Write every analysis of the report and return the summary rows."""
     version = storage.new_version()
     rollup_path = storage.write_version(
-        pages.session_rollup_table(tables.pageviews), f"{root}/session_rollup", version
+        session_rollup(tables.pageviews), f"{root}/session_rollup", version
     )
-    rows = [("session_rollup", spark.read.parquet(rollup_path).count(), rollup_path)]
-    for name, build in report_analyses(tables).items():
+    rollup = spark.read.parquet(rollup_path)
+    rows = [("session_rollup", rollup.count(), rollup_path)]
+    for name, build in report_analyses(tables, rollup).items():
         path = storage.write_version(build(), f"{root}/{name}", version)
         rows.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(rows, SUMMARY_SCHEMA).orderBy(F.col("analysis"))
