@@ -209,6 +209,10 @@ def landing_page_test(spark: SparkSession, base_dir: str) -> DataFrame:
     return bounce.landing_page_test(_sessions(spark, base_dir), _pageviews(spark, base_dir))
 
 
+def funnel_by_landing_page_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    return funnel.funnel_by_landing_page_test(_sessions(spark, base_dir), _pageviews(spark, base_dir))
+
+
 # Funnels
 
 
