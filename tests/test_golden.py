@@ -140,6 +140,19 @@ def test_funnel_hot_session_joined_by_broadcast(tables):
     assert split == normal
 
 
+def test_funnel_by_landing_page_test(tables):
+    # Sessions 1 and 7 land on /home (7 goes on to products and cart);
+    # 2 and 3 land on /lander-1 (2 goes on to products, detail and cart);
+    # 4 has no pageview and 8 starts on the excluded end bound.
+    s, p, _ = tables
+    got = rows(funnel.funnel_by_landing_page_test(s, p, SEG, "/home", "/lander-1", LO, HI, STEPS))
+    assert got == same(
+        [
+            ("/home", 2, 0, 2, 1, 0, 1, 0.0, 1.0, 0.5, 0.0, 0.5),
+            ("/lander-1", 2, 2, 0, 1, 1, 1, 1.0, 0.0, 0.5, 0.5, 0.5),
+        ]
+    )
+
 def test_empty_inputs(spark, tables):
     s, p, o = (t.limit(0) for t in tables)
     assert rows(traffic.conversion_rate(s, o, SEG, HI)) == [(0, 0, None)]
