@@ -205,6 +205,10 @@ def merge_pageview_batch(spark: SparkSession, store: str, batch: DataFrame, labe
     if seen_paths:
         seen = spark.read.parquet(*seen_paths)
         fresh = fresh.join(seen, PVID, "left_anti")
+    # The new pageviews feed both the seen ids and the rollup delta; the
+    # checkpoint computes them once (the anti join reads every id merged
+    # so far) and ends their lineage.
+    fresh = fresh.checkpoint()
     latest = storage.latest_path(spark, store)
     old = spark.read.parquet(f"{latest}/rollup") if latest else None
     delta = session_rollup(fresh, deduplicated=True)
