@@ -153,6 +153,14 @@ def test_funnel_by_landing_page_test(tables):
         ]
     )
 
+def test_funnel_clickthrough_by_landing_page_test(tables):
+    # /home: 1 (home only) and 7 (home, products, cart); /lander-1: 2
+    # (lander, products, detail, cart) and 3 (lander only).  NULL where no
+    # session reached the earlier step.
+    s, p, _ = tables
+    got = rows(funnel.funnel_clickthrough_by_landing_page_test(s, p, SEG, "/home", "/lander-1", LO, HI, STEPS))
+    assert got == same([("/home", None, 0.5, 0.0, None), ("/lander-1", 0.0, None, 1.0, 1.0)])
+
 def test_empty_inputs(spark, tables):
     s, p, o = (t.limit(0) for t in tables)
     assert rows(traffic.conversion_rate(s, o, SEG, HI)) == [(0, 0, None)]

@@ -213,6 +213,12 @@ def funnel_by_landing_page_test(spark: SparkSession, base_dir: str) -> DataFrame
     return funnel.funnel_by_landing_page_test(_sessions(spark, base_dir), _pageviews(spark, base_dir))
 
 
+def funnel_clickthrough_by_landing_page_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    return funnel.funnel_clickthrough_by_landing_page_test(
+        _sessions(spark, base_dir), _pageviews(spark, base_dir)
+    )
+
+
 # Funnels
 
 

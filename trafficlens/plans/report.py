@@ -69,6 +69,7 @@ def report_analyses(t: WebTables, rollup: DataFrame | None = None) -> dict[str,
         "funnel_clickthrough_rates": lambda: funnel.funnel_clickthrough_rates(s, p),
         "weekly_funnel_counts": lambda: funnel.weekly_funnel_counts(s, p),
         "funnel_by_landing_page_test": lambda: funnel.funnel_by_landing_page_test(s, p),
+        "funnel_clickthrough_by_landing_page_test": lambda: funnel.funnel_clickthrough_by_landing_page_test(s, p),
         "daily_traffic_summary": lambda: quality.daily_traffic_summary(s, p, o),
         "orphan_reference_counts": lambda: quality.orphan_reference_counts(s, p, o),
         "approx_top_pages": lambda: approx.approx_top_pages(p),
