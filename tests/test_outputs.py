@@ -117,3 +117,22 @@ def test_cli_lists_jobs(capsys):
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out.split()
     assert "bounce_rate" in listed and "stream_top_pages" in listed
+
+
+def test_upsert_reads_only_the_batch_days_of_seen_ids(spark, out_root):
+    """Seen ids are laid out by day; a repeat in a later batch is still
+    skipped, and an id of another day does not need to be read."""
+    import os
+
+    store = f"{out_root}/rollup"
+    pv = spark.createDataFrame(PAGEVIEWS, PAGEVIEWS_SCHEMA)
+    first = pv.where(F.col("website_pageview_id") <= 8)
+    # The second batch repeats pageviews 7 and 8 (same day as the first
+    # delivery) and brings the rest.
+    second = pv.where(F.col("website_pageview_id") >= 7)
+    assert outputs.merge_pageview_batch(spark, store, first, "a")
+    seen_root = [p for p in storage.committed_paths(spark, store)][0] + "/seen"
+    days = sorted(d for d in os.listdir(seen_root.removeprefix("file:")) if d.startswith("day="))
+    assert days == ["day=2012-06-02", "day=2012-06-03", "day=2012-06-04", "day=2012-06-06"]
+    assert outputs.merge_pageview_batch(spark, store, second, "b")
+    assert rows(outputs.read_stored_rollup(spark, store)) == rows(session_rollup_table(pv))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -188,6 +189,25 @@ def merge_rollup(old: DataFrame | None, delta: DataFrame) -> DataFrame:
     )
 
 
+# Seen pageview ids of the rollup store: the day column they are laid out
+# by, and at most this many files per day and batch.
+SEEN_DAY = "day"
+SEEN_FILES_PER_DAY = 8
+
+
+def _seen_ids(spark: SparkSession, paths: list[str], days: list) -> DataFrame:
+    """Seen pageview ids of the given days, over every committed batch.
+    Each batch's ids are their own day-partitioned folder, read with the
+    day filter so that only those days' files are listed and read."""
+    parts = []
+    for path in paths:
+        seen = spark.read.parquet(path)
+        if SEEN_DAY in seen.columns:
+            seen = seen.where(F.col(SEEN_DAY).isin(days))
+        parts.append(seen.select(PVID))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def merge_pageview_batch(spark: SparkSession, store: str, batch: DataFrame, label: str) -> bool:
     """Merge one batch of pageviews into the stored session rollup.
 
@@ -197,24 +217,33 @@ def merge_pageview_batch(spark: SparkSession, store: str, batch: DataFrame, labe
     merging the same batch again changes nothing.  A batch whose label is
     already committed is not merged again, which is how a stopped run
     resumes.  Returns whether the batch was merged.
+
+    Seen ids are stored by calendar day of the pageview.  Copies of a
+    pageview are identical, time included, so a repeat can only match an
+    id of its own day: a batch reads the seen ids of its days only (the
+    list of days is fetched; it is bounded by the calendar), not every id
+    merged so far.
     """
     if label in storage.committed_labels(spark, store):
         return False
     fresh = distinct_pageviews(batch)
     seen_paths = [f"{p}/seen" for p in storage.committed_paths(spark, store)]
     if seen_paths:
-        seen = spark.read.parquet(*seen_paths)
-        fresh = fresh.join(seen, PVID, "left_anti")
+        days = [r["d"] for r in batch.select(calendar_date("created_at").alias("d")).distinct().collect()]
+        fresh = fresh.join(_seen_ids(spark, seen_paths, days), PVID, "left_anti")
     # The new pageviews feed both the seen ids and the rollup delta; the
-    # checkpoint computes them once (the anti join reads every id merged
-    # so far) and ends their lineage.
+    # checkpoint computes them once and ends their lineage.
     fresh = fresh.checkpoint()
     latest = storage.latest_path(spark, store)
     old = spark.read.parquet(f"{latest}/rollup") if latest else None
     delta = session_rollup(fresh, deduplicated=True)
     version = storage.new_version(label)
     path = f"{store}/{version}"
-    fresh.select(PVID).write.mode("errorifexists").parquet(f"{path}/seen")
+    seen_ids = fresh.select(PVID, calendar_date("created_at").alias(SEEN_DAY))
+    spread = F.pmod(F.xxhash64(PVID), F.lit(SEEN_FILES_PER_DAY))
+    seen_ids.repartition(F.col(SEEN_DAY), spread).write.mode("errorifexists").partitionBy(
+        SEEN_DAY
+    ).parquet(f"{path}/seen")
     merge_rollup(old, delta).write.mode("errorifexists").parquet(f"{path}/rollup")
     storage.write_version_record(spark, store, version, path)
     return True
