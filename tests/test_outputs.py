@@ -136,3 +136,26 @@ def test_upsert_reads_only_the_batch_days_of_seen_ids(spark, out_root):
     assert days == ["day=2012-06-02", "day=2012-06-03", "day=2012-06-04", "day=2012-06-06"]
     assert outputs.merge_pageview_batch(spark, store, second, "b")
     assert rows(outputs.read_stored_rollup(spark, store)) == rows(session_rollup_table(pv))
+
+
+def test_stored_rollup_compaction(spark, out_root, monkeypatch):
+    """Batches write only their deltas; once more than the set number of
+    deltas await merging a full rollup is written, and reads over a full
+    rollup plus later deltas equal the rollup of all pageviews."""
+    monkeypatch.setattr(outputs, "COMPACT_AFTER_DELTAS", 2)
+    store = f"{out_root}/rollup"
+    pv = spark.createDataFrame(PAGEVIEWS, PAGEVIEWS_SCHEMA)
+    # One pageview per batch, in an order that lowers session 5's first id late.
+    ids = [r[0] for r in PAGEVIEWS if r[0] != 7] + [7]
+    for n, pvid in enumerate(ids, start=1):
+        batch = pv.where(F.col("website_pageview_id") == pvid)
+        assert outputs.merge_pageview_batch(spark, store, batch, f"b{n:02d}")
+        full, covered = outputs._newest_full(spark, store)
+        assert n - covered <= 2
+        upto = pv.where(F.col("website_pageview_id").isin(ids[:n]))
+        if n in (3, 8, len(ids)):
+            assert rows(outputs.read_stored_rollup(spark, store)) == rows(session_rollup_table(upto))
+    assert covered > 0
+    assert outputs.compact_stored_rollup(spark, store) is not None
+    assert outputs._newest_full(spark, store)[1] == len(ids)
+    assert rows(outputs.read_stored_rollup(spark, store)) == rows(session_rollup_table(pv))

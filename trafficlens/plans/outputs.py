@@ -9,6 +9,7 @@ never append to or delete an earlier result.
 from __future__ import annotations
 
 import hashlib
+import os
 from dataclasses import dataclass
 from functools import reduce
 
@@ -163,36 +164,35 @@ ROLLUP_COLUMNS = [
 ]
 
 
-def merge_rollup(old: DataFrame | None, delta: DataFrame) -> DataFrame:
+def merge_rollups(parts: list[DataFrame]) -> DataFrame:
     """Merge per-session rollups of disjoint pageview sets by session id.
 
-    The first pageview is the lower of the two ids (its URL comes with it),
-    times take the earlier and later value and counts add up.
+    The first pageview is the lowest id (its URL comes with it), times take
+    the earliest and latest value and counts add up.  Each part holds one
+    row per session, so a session has at most one row per part and no
+    session is hot.  The URL is taken by joining the merged rows back on
+    (session, lowest id), which is one row of one part because the parts'
+    pageviews are disjoint; the aggregate itself stays a hash aggregate.
     """
-    delta = delta.select(*ROLLUP_COLUMNS)
-    if old is None:
-        return delta
-    o = old.select(*ROLLUP_COLUMNS).alias("o")
-    d = delta.alias("d")
-    new_first = F.col("o.first_pageview_id").isNull() | (
-        F.col("d.first_pageview_id") < F.col("o.first_pageview_id")
-    )
-    return o.join(d, SID, "full_outer").select(
-        SID,
-        F.least("o.first_pageview_id", "d.first_pageview_id").alias("first_pageview_id"),
-        F.when(new_first, F.col("d.landing_page")).otherwise(F.col("o.landing_page")).alias("landing_page"),
-        F.least("o.first_pageview_at", "d.first_pageview_at").alias("first_pageview_at"),
-        F.greatest("o.last_pageview_at", "d.last_pageview_at").alias("last_pageview_at"),
-        (F.coalesce("o.pageview_count", F.lit(0)) + F.coalesce("d.pageview_count", F.lit(0)))
-        .cast("long")
-        .alias("pageview_count"),
+    rows = reduce(DataFrame.unionByName, [p.select(*ROLLUP_COLUMNS) for p in parts])
+    if len(parts) == 1:
+        return rows
+    merged = rows.groupBy(SID).agg(
+        F.min("first_pageview_id").alias("first_pageview_id"),
+        F.min("first_pageview_at").alias("first_pageview_at"),
+        F.max("last_pageview_at").alias("last_pageview_at"),
+        F.sum("pageview_count").cast("long").alias("pageview_count"),
     )
+    landing = rows.select(SID, "first_pageview_id", "landing_page")
+    return merged.join(landing, [SID, "first_pageview_id"], "inner").select(*ROLLUP_COLUMNS)
 
 
 # Seen pageview ids of the rollup store: the day column they are laid out
 # by, and at most this many files per day and batch.
 SEEN_DAY = "day"
 SEEN_FILES_PER_DAY = 8
+# A full rollup is written once more batch deltas than this await merging.
+COMPACT_AFTER_DELTAS = 16
 
 
 def _seen_ids(spark: SparkSession, paths: list[str], days: list) -> DataFrame:
@@ -212,7 +212,9 @@ def merge_pageview_batch(spark: SparkSession, store: str, batch: DataFrame, labe
     """Merge one batch of pageviews into the stored session rollup.
 
     The store keeps, per committed batch, the ids of the pageviews it
-    added and the full rollup after it.  A pageview already merged by an
+    added and their per-session rollup (the batch's delta), so a batch
+    writes only its own sessions; a read merges the deltas (see
+    ``read_stored_rollup``).  A pageview already merged by an
     earlier batch is skipped, so repeats across batches count once and
     merging the same batch again changes nothing.  A batch whose label is
     already committed is not merged again, which is how a stopped run
@@ -234,8 +236,6 @@ def merge_pageview_batch(spark: SparkSession, store: str, batch: DataFrame, labe
     # The new pageviews feed both the seen ids and the rollup delta; the
     # checkpoint computes them once and ends their lineage.
     fresh = fresh.checkpoint()
-    latest = storage.latest_path(spark, store)
-    old = spark.read.parquet(f"{latest}/rollup") if latest else None
     delta = session_rollup(fresh, deduplicated=True)
     version = storage.new_version(label)
     path = f"{store}/{version}"
@@ -244,14 +244,47 @@ def merge_pageview_batch(spark: SparkSession, store: str, batch: DataFrame, labe
     seen_ids.repartition(F.col(SEEN_DAY), spread).write.mode("errorifexists").partitionBy(
         SEEN_DAY
     ).parquet(f"{path}/seen")
-    merge_rollup(old, delta).write.mode("errorifexists").parquet(f"{path}/rollup")
+    delta.select(*ROLLUP_COLUMNS).write.mode("errorifexists").parquet(f"{path}/delta")
     storage.write_version_record(spark, store, version, path)
+    _, covered = _newest_full(spark, store)
+    if len(storage.committed_paths(spark, store)) - covered > COMPACT_AFTER_DELTAS:
+        compact_stored_rollup(spark, store)
     return True
 
 
+def _newest_full(spark: SparkSession, store: str) -> tuple[str | None, int]:
+    """The newest full rollup and how many batches it covers: its version
+    is labelled ``n<k>`` for the first k committed batches."""
+    full = storage.latest_path(spark, f"{store}/_full")
+    covered = int(os.path.basename(full.rstrip("/")).split("-")[0][1:]) if full else 0
+    return full, covered
+
+
+def _rollup_parts(spark: SparkSession, store: str, batches: list[str]) -> list[DataFrame]:
+    """The newest full rollup and the deltas of the ``batches`` (committed
+    batch folders, in commit order) that it does not cover."""
+    full, covered = _newest_full(spark, store)
+    return ([spark.read.parquet(full)] if full else []) + [
+        spark.read.parquet(f"{p}/delta") for p in batches[covered:]
+    ]
+
+
 def read_stored_rollup(spark: SparkSession, store: str) -> DataFrame | None:
-    latest = storage.latest_path(spark, store)
-    return spark.read.parquet(f"{latest}/rollup") if latest else None
+    """The stored rollup: the newest full rollup merged with the deltas of
+    the batches committed after it, or None before the first batch."""
+    parts = _rollup_parts(spark, store, storage.committed_paths(spark, store))
+    return merge_rollups(parts) if parts else None
+
+
+def compact_stored_rollup(spark: SparkSession, store: str) -> str | None:
+    """Write the merged rollup as a full rollup covering every batch
+    committed so far; later reads start from it.  Nothing is deleted.
+    Returns its folder, or None before the first batch."""
+    batches = storage.committed_paths(spark, store)
+    if not batches:
+        return None
+    merged = merge_rollups(_rollup_parts(spark, store, batches))
+    return storage.write_version(merged, f"{store}/_full", storage.new_version(f"n{len(batches)}"))
 
 
 def monthly_batches(pageviews: DataFrame) -> list[tuple[str, DataFrame]]:
