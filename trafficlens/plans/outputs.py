@@ -191,20 +191,24 @@ def merge_rollups(parts: list[DataFrame]) -> DataFrame:
 # by, and at most this many files per day and batch.
 SEEN_DAY = "day"
 SEEN_FILES_PER_DAY = 8
+SEEN_SCHEMA = f"{PVID} bigint, {SEEN_DAY} date"
+ROLLUP_SCHEMA = (
+    f"{SID} bigint, first_pageview_id bigint, landing_page string, "
+    "first_pageview_at timestamp_ntz, last_pageview_at timestamp_ntz, pageview_count bigint"
+)
 # A full rollup is written once more batch deltas than this await merging.
 COMPACT_AFTER_DELTAS = 16
 
 
 def _seen_ids(spark: SparkSession, paths: list[str], days: list) -> DataFrame:
     """Seen pageview ids of the given days, over every committed batch.
-    Each batch's ids are their own day-partitioned folder, read with the
-    day filter so that only those days' files are listed and read."""
+    Each batch's ids are their own day-partitioned folder, read with its
+    known schema and the day filter so that only those days' files are
+    read."""
     parts = []
     for path in paths:
-        seen = spark.read.parquet(path)
-        if SEEN_DAY in seen.columns:
-            seen = seen.where(F.col(SEEN_DAY).isin(days))
-        parts.append(seen.select(PVID))
+        seen = spark.read.schema(SEEN_SCHEMA).parquet(path)
+        parts.append(seen.where(F.col(SEEN_DAY).isin(days)).select(PVID))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -228,6 +232,9 @@ def merge_pageview_batch(spark: SparkSession, store: str, batch: DataFrame, labe
     """
     if label in storage.committed_labels(spark, store):
         return False
+    # Stored seen ids and deltas are read back with fixed schemas, so the
+    # batch is cast to the declared pageview columns first.
+    batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS["web_pageviews"].fields])
     fresh = distinct_pageviews(batch)
     seen_paths = [f"{p}/seen" for p in storage.committed_paths(spark, store)]
     if seen_paths:
@@ -264,9 +271,8 @@ def _rollup_parts(spark: SparkSession, store: str, batches: list[str]) -> list[D
     """The newest full rollup and the deltas of the ``batches`` (committed
     batch folders, in commit order) that it does not cover."""
     full, covered = _newest_full(spark, store)
-    return ([spark.read.parquet(full)] if full else []) + [
-        spark.read.parquet(f"{p}/delta") for p in batches[covered:]
-    ]
+    read = spark.read.schema(ROLLUP_SCHEMA)
+    return ([read.parquet(full)] if full else []) + [read.parquet(f"{p}/delta") for p in batches[covered:]]
 
 
 def read_stored_rollup(spark: SparkSession, store: str) -> DataFrame | None:
