@@ -130,9 +130,12 @@ def frequency_table(sets: DataFrame) -> np.ndarray:
 
 
 def choose_boundary(table: np.ndarray) -> int:
-    """Largest size for which listing subsets costs no more than scanning lists of the usual length."""
-    total = table.sum(dtype=np.float64)
-    length = float((table.astype(np.float64) ** 2).sum() / total) if total else 1.0
+    """Largest size for which listing subsets costs no more than scanning lists of mean length.
+
+    Long lists don't weigh more: most of their sets are linked early, and a
+    scan passes over those.
+    """
+    length = float(table.sum(dtype=np.float64) / max(1, np.count_nonzero(table)))
     boundary = 0
     for n in range(1, MOST_SMALL + 1):
         subsets = sum(comb(n, shared_needed(n, m)) for m in partner_sizes(n))
