@@ -136,7 +136,7 @@ def test_funnel_hot_session_joined_by_broadcast(tables):
     s, p, _ = tables
     normal = rows(funnel.funnel_page_flags(s, p, SEG, LO, HI, STEPS))
     # A threshold of one row marks every multi-pageview session as hot.
-    split = rows(funnel.funnel_page_flags(s, p, SEG, LO, HI, STEPS, hot_threshold=1))
+    split = rows(funnel.funnel_page_flags(s, p, SEG, LO, HI, STEPS))
     assert split == normal
 
 

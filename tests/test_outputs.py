@@ -14,6 +14,7 @@ from trafficlens.plans.pages import session_rollup_table
 from trafficlens.sources import storage
 from trafficlens.sources.schemas import PAGEVIEWS_SCHEMA
 from trafficlens.sources.tables import SchemaMismatch, read_table
+from trafficlens.streaming.sources import read_stream
 
 
 def rows(df):
@@ -63,7 +64,7 @@ def test_clean_and_validate(spark, out_root):
     cleaned = outputs.clean_pageviews(p, f"{out_root}/clean")
     assert cleaned.counts["copies_removed"] == len(PAGEVIEWS)
     assert cleaned.table.count() == len(PAGEVIEWS)
-    checked = outputs.validate_pageviews(s, p, f"{out_root}/valid", hot_threshold=1)
+    checked = outputs.validate_pageviews(s, p, f"{out_root}/valid")
     assert checked.counts == {
         "valid": len(PAGEVIEWS) - 1,
         "quarantined": 1,
@@ -151,11 +152,70 @@ def test_stored_rollup_compaction(spark, out_root, monkeypatch):
         batch = pv.where(F.col("website_pageview_id") == pvid)
         assert outputs.merge_pageview_batch(spark, store, batch, f"b{n:02d}")
         full, covered = outputs._newest_full(spark, store)
-        assert n - covered <= 2
+        assert n - len(covered) <= 2
         upto = pv.where(F.col("website_pageview_id").isin(ids[:n]))
         if n in (3, 8, len(ids)):
             assert rows(outputs.read_stored_rollup(spark, store)) == rows(session_rollup_table(upto))
-    assert covered > 0
+    assert covered
     assert outputs.compact_stored_rollup(spark, store) is not None
-    assert outputs._newest_full(spark, store)[1] == len(ids)
+    assert outputs._newest_full(spark, store)[1] == set(storage.committed_paths(spark, store))
     assert rows(outputs.read_stored_rollup(spark, store)) == rows(session_rollup_table(pv))
+
+
+def test_upsert_merges_rows_that_a_merged_month_gained(spark, out_root):
+    store = f"{out_root}/rollup"
+    pv = spark.createDataFrame(PAGEVIEWS, PAGEVIEWS_SCHEMA)
+    outputs.upsert_session_rollup(spark, outputs.monthly_batches(pv.where("website_pageview_id % 2 = 0")), store)
+    result = outputs.upsert_session_rollup(spark, outputs.monthly_batches(pv), store)
+    assert rows(result) == rows(session_rollup_table(pv))
+    before = storage.committed_paths(spark, store)
+    outputs.upsert_session_rollup(spark, outputs.monthly_batches(pv), store)
+    assert storage.committed_paths(spark, store) == before
+
+
+def test_stored_rollup_when_the_clock_steps_back(spark, out_root, monkeypatch):
+    """A full rollup names the batches it covers, so their order in time doesn't matter."""
+    monkeypatch.setattr(outputs, "COMPACT_AFTER_DELTAS", 2)
+    now = storage.time.time()
+    hours = iter(range(0, -10_000, -1))
+    monkeypatch.setattr(storage.time, "time", lambda: now + 3600 * next(hours))
+    store = f"{out_root}/rollup"
+    pv = spark.createDataFrame(PAGEVIEWS, PAGEVIEWS_SCHEMA)
+    for k in range(5):
+        assert outputs.merge_pageview_batch(spark, store, pv.where(F.col("website_pageview_id") % 5 == k), f"b{k}")
+    assert rows(outputs.read_stored_rollup(spark, store)) == rows(session_rollup_table(pv))
+
+
+def test_missing_column_fails_in_any_file(spark, out_root):
+    """In one part file of several, in a table that was replaced, and in a stream."""
+    path = f"{out_root}/web_pageviews.parquet"
+    pv = spark.createDataFrame(PAGEVIEWS, PAGEVIEWS_SCHEMA).coalesce(1)
+    pv.write.parquet(path)
+    assert read_table(spark, out_root, "web_pageviews").count() == len(PAGEVIEWS)
+    pv.drop("pageview_url").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="missing column pageview_url"):
+        read_table(spark, out_root, "web_pageviews")
+    pv.drop("pageview_url").write.mode("overwrite").parquet(path)
+    for read in (read_table, read_stream):
+        with pytest.raises(SchemaMismatch):
+            read(spark, out_root, "web_pageviews")
+
+
+def test_large_day_is_written_by_several_tasks(spark, out_root):
+    """Made-up pageviews of one day; the counts stay with the result."""
+    day = spark.range(60_000).selectExpr("id AS website_pageview_id", "TIMESTAMP_NTZ'2012-06-02 10:00:00' AS created_at", "id % 3 AS website_session_id", "repeat(sha2(string(id), 256), 3) AS pageview_url")
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        written = outputs.partition_pageviews_by_date(day, out_root)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+    assert len(written.table.inputFiles()) > 1
+    assert [r["pageviews"] for r in written.counts["per_date"].collect()] == [60_000]
+
+
+def test_counts_are_kept_beside_the_result(spark, out_root):
+    _, p, _ = frames(spark, pageview_copies=True)
+    outputs.clean_pageviews(p, out_root)
+    counts = {r["name"]: r["value"] for r in storage.read_latest(spark, f"{out_root}/counts").collect()}
+    assert counts == {"rows_read": 2 * len(PAGEVIEWS), "rows_written": len(PAGEVIEWS), "copies_removed": len(PAGEVIEWS)}

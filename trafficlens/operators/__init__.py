@@ -1,16 +1,13 @@
-"""Reusable building blocks: deduplicated pageviews, per-session rollups,
-order counts and a join that splits hot keys."""
+"""Reusable building blocks: deduplicated pageviews, per-session rollups
+and order counts."""
 
 from trafficlens.operators.orders import order_counts, session_order_counts
 from trafficlens.operators.pageviews import distinct_pageviews
 from trafficlens.operators.sessions import session_rollup
-from trafficlens.operators.skew import hot_keys, split_hot_key_join
 
 __all__ = [
     "distinct_pageviews",
-    "hot_keys",
     "order_counts",
     "session_order_counts",
     "session_rollup",
-    "split_hot_key_join",
 ]

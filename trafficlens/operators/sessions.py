@@ -39,6 +39,7 @@ def session_rollup(
     with_landing: bool = True,
     deduplicated: bool = False,
     extra_aggs: list | None = None,
+    counted: bool = True,
 ) -> DataFrame:
     """One row per session of the pageview table.
 
@@ -52,6 +53,9 @@ def session_rollup(
     their first pageview among those pageviews.  ``deduplicated`` says the
     input already has one row per pageview id.  ``extra_aggs`` are more
     aggregate columns computed in the same per-session aggregate.
+    Without ``counted`` there is no ``pageview_count``: copies then can't
+    change the aggregate, which reads the table as it is, and only the
+    lookup of the landing page shuffles pageviews.
     """
     needed = [SESSION_ID, "created_at"]
     if with_landing or extra_aggs:
@@ -64,9 +68,9 @@ def session_rollup(
     pv = named if deduplicated else distinct_pageviews(named, needed)
     pvid = F.col(PAGEVIEW_ID)
     first_key = pvid if before is None else F.when(F.col("created_at") < as_timestamp(before), pvid)
-    rollup = pv.groupBy(SESSION_ID).agg(
+    rollup = (pv if counted else named).groupBy(SESSION_ID).agg(
         F.min(first_key).alias("first_pageview_id"),
-        F.count(F.lit(1)).alias("pageview_count"),
+        *([F.count(F.lit(1)).alias("pageview_count")] if counted else []),
         F.min("created_at").alias("first_pageview_at"),
         F.max("created_at").alias("last_pageview_at"),
         *(extra_aggs or []),

@@ -112,7 +112,7 @@ def entry_pages_by_source(
     """Sessions per source, campaign and landing page, from the pageviews
     before ``before_ts``; sessions missing from the sessions table are left
     out."""
-    rollup = session_rollup(restrict_time(pageviews, "before", hi=before_ts))
+    rollup = session_rollup(restrict_time(pageviews, "before", hi=before_ts), counted=False)
     return (
         rollup.join(sessions.select(SID, "utm_source", "utm_campaign"), SID, "inner")
         .groupBy("utm_source", "utm_campaign", "landing_page")
@@ -125,7 +125,7 @@ def conversion_by_landing_page(
 ) -> DataFrame:
     """Per landing page of the sessions seen before ``before_ts``: sessions,
     their orders (any time), sessions with an order and that share."""
-    rollup = session_rollup(restrict_time(pageviews, "before", hi=before_ts))
+    rollup = session_rollup(restrict_time(pageviews, "before", hi=before_ts), counted=False)
     k = F.col("k")
     return (
         rollup.join(order_counts(orders).withColumnRenamed("orders", "k"), SID, "left")

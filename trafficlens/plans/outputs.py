@@ -9,7 +9,6 @@ never append to or delete an earlier result.
 from __future__ import annotations
 
 import hashlib
-import os
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,11 +18,10 @@ from pyspark.sql import functions as F
 from trafficlens.functions.calendar import calendar_date
 from trafficlens.operators.pageviews import distinct_pageviews
 from trafficlens.operators.sessions import session_rollup
-from trafficlens.operators.skew import split_hot_key_join
 from trafficlens.plans.pages import session_rollup_table
 from trafficlens.sources import storage
 from trafficlens.sources.schemas import TABLE_SCHEMAS
-from trafficlens.sources.tables import check_schema, table_path
+from trafficlens.sources.tables import read_table
 
 SID = "website_session_id"
 PVID = "website_pageview_id"
@@ -48,30 +46,34 @@ def _read_back(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _write_counts(table: DataFrame, root: str, counts: dict[str, int]) -> None:
+    """Keep a job's counts as a table of (name, value) beside its result, at ``<root>/counts``."""
+    rows = table.sparkSession.createDataFrame(list(counts.items()), "name string, value bigint")
+    storage.write_version(rows, f"{root}/counts")
+
+
 def clean_pageviews(pageviews: DataFrame, root: str) -> Written:
     """Write the pageviews with repeated deliveries removed, one row per
     pageview id, and report how many copies were removed.  Orphans, NULL
     and odd URLs stay."""
     path = storage.write_version(distinct_pageviews(pageviews), root)
     table = _read_back(pageviews, path)
-    counts = pageviews.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    kept = table.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    return Written(path, table, {"rows_read": counts, "rows_written": kept, "copies_removed": counts - kept})
+    read, kept = pageviews.count(), table.count()
+    counts = {"rows_read": read, "rows_written": kept, "copies_removed": read - kept}
+    _write_counts(table, root, counts)
+    return Written(path, table, counts)
 
 
-def validate_pageviews(
-    sessions: DataFrame, pageviews: DataFrame, root: str, hot_threshold: int = 1_000_000
-) -> Written:
+def validate_pageviews(sessions: DataFrame, pageviews: DataFrame, root: str) -> Written:
     """Write the distinct pageviews whose session exists, and quarantine the
     others with reason ``unknown_session``.
 
-    Both sides come from one tagged pass: a left join against the session
-    ids (hot sessions by broadcast) marks each pageview as valid or not.
+    A left join against the session ids marks each pageview as valid or
+    not; the marked rows are computed once and feed both tables. The counts
+    are kept at ``<root>/counts``.
     """
     known = sessions.select(SID).distinct().withColumn("_known", F.lit(True))
-    tagged = split_hot_key_join(
-        distinct_pageviews(pageviews), known, SID, "left", hot_threshold=hot_threshold
-    )
+    tagged = distinct_pageviews(pageviews).join(known, SID, "left").checkpoint()
     columns = list(TABLE_SCHEMAS["web_pageviews"].fieldNames())
     valid = tagged.where(F.col("_known").isNotNull()).select(*columns)
     orphans = tagged.where(F.col("_known").isNull()).select(
@@ -81,9 +83,9 @@ def validate_pageviews(
     valid_path = storage.write_version(valid, f"{root}/valid", version)
     orphan_path = storage.write_version(orphans, f"{root}/quarantine", version)
     table = _read_back(pageviews, valid_path)
-    n_valid = table.count()
-    n_orphan = _read_back(pageviews, orphan_path).count()
-    return Written(valid_path, table, {"valid": n_valid, "quarantined": n_orphan, "quarantine_path": orphan_path})
+    counts = {"valid": table.count(), "quarantined": _read_back(pageviews, orphan_path).count()}
+    _write_counts(table, root, counts)
+    return Written(valid_path, table, counts | {"quarantine_path": orphan_path})
 
 
 def partition_pageviews_by_date(pageviews: DataFrame, root: str) -> Written:
@@ -91,12 +93,12 @@ def partition_pageviews_by_date(pageviews: DataFrame, root: str) -> Written:
     folders so that a date-bounded read lists only the days it needs.
 
     Rows are clustered by date before the write, so each task writes few
-    date folders and the number of files stays close to the number of
-    dates times the data volume per date.
+    date folders; a day with more rows than one task should write is split
+    over several.
     """
     dated = distinct_pageviews(pageviews).withColumn("created_date", calendar_date("created_at"))
     path = storage.write_version(
-        dated.repartition("created_date"), root, partition_by=["created_date"]
+        dated.hint("rebalance", "created_date"), root, partition_by=["created_date"]
     )
     table = _read_back(pageviews, path)
     per_date = table.groupBy("created_date").agg(F.count(F.lit(1)).alias("pageviews"))
@@ -113,25 +115,19 @@ def ingest_web_tables(spark: SparkSession, base_dir: str, root: str) -> Written:
     summaries = []
     version = storage.new_version()
     for name, declared in TABLE_SCHEMAS.items():
-        path = table_path(base_dir, name)
-        check_schema(spark.read.parquet(path).schema, declared, name)
-        df = spark.read.schema(declared).parquet(path)
+        df = read_table(spark, base_dir, name).select(*declared.fieldNames())
         written = storage.write_version(df, f"{root}/{name}", version)
         stored = spark.read.parquet(written)
         stored.createOrReplaceTempView(name)
         id_col = declared.fieldNames()[0]
-        ids = stored.select(id_col)
-        distinct_ids = ids.where(F.col(id_col).isNotNull()).distinct().agg(F.count(F.lit(1)).alias("d"))
-        summary = ids.agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_if(F.col(id_col).isNull()).alias("null_ids"),
-        ).join(distinct_ids, how="inner")
+        per_id = stored.groupBy(id_col).agg(F.count(F.lit(1)).alias("n"))
+        null_ids = F.sum(F.when(F.col(id_col).isNull(), F.col("n")).otherwise(0))
         summaries.append(
-            summary.select(
+            per_id.agg(
                 F.lit(name).alias("table_name"),
-                "row_count",
-                F.col("d").alias("distinct_ids"),
-                "null_ids",
+                F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+                F.count(id_col).alias("distinct_ids"),
+                F.coalesce(null_ids, F.lit(0)).alias("null_ids"),
             )
         )
     result = summaries[0].unionByName(summaries[1]).unionByName(summaries[2])
@@ -187,10 +183,8 @@ def merge_rollups(parts: list[DataFrame]) -> DataFrame:
     return merged.join(landing, [SID, "first_pageview_id"], "inner").select(*ROLLUP_COLUMNS)
 
 
-# Seen pageview ids of the rollup store: the day column they are laid out
-# by, and at most this many files per day and batch.
+# Seen pageview ids of the rollup store are laid out by this day column.
 SEEN_DAY = "day"
-SEEN_FILES_PER_DAY = 8
 SEEN_SCHEMA = f"{PVID} bigint, {SEEN_DAY} date"
 ROLLUP_SCHEMA = (
     f"{SID} bigint, first_pageview_id bigint, landing_page string, "
@@ -247,59 +241,73 @@ def merge_pageview_batch(spark: SparkSession, store: str, batch: DataFrame, labe
     version = storage.new_version(label)
     path = f"{store}/{version}"
     seen_ids = fresh.select(PVID, calendar_date("created_at").alias(SEEN_DAY))
-    spread = F.pmod(F.xxhash64(PVID), F.lit(SEEN_FILES_PER_DAY))
-    seen_ids.repartition(F.col(SEEN_DAY), spread).write.mode("errorifexists").partitionBy(
+    seen_ids.hint("rebalance", SEEN_DAY).write.mode("errorifexists").partitionBy(
         SEEN_DAY
     ).parquet(f"{path}/seen")
     delta.select(*ROLLUP_COLUMNS).write.mode("errorifexists").parquet(f"{path}/delta")
     storage.write_version_record(spark, store, version, path)
     _, covered = _newest_full(spark, store)
-    if len(storage.committed_paths(spark, store)) - covered > COMPACT_AFTER_DELTAS:
+    if len(set(storage.committed_paths(spark, store)) - covered) > COMPACT_AFTER_DELTAS:
         compact_stored_rollup(spark, store)
     return True
 
 
-def _newest_full(spark: SparkSession, store: str) -> tuple[str | None, int]:
-    """The newest full rollup and how many batches it covers: its version
-    is labelled ``n<k>`` for the first k committed batches."""
+def _newest_full(spark: SparkSession, store: str) -> tuple[str | None, set[str]]:
+    """The newest full rollup and the batch folders that it covers, which are listed beside it."""
     full = storage.latest_path(spark, f"{store}/_full")
-    covered = int(os.path.basename(full.rstrip("/")).split("-")[0][1:]) if full else 0
-    return full, covered
+    if full is None:
+        return None, set()
+    return f"{full}/rollup", {r["path"] for r in spark.read.schema("path string").parquet(f"{full}/covers").collect()}
 
 
 def _rollup_parts(spark: SparkSession, store: str, batches: list[str]) -> list[DataFrame]:
     """The newest full rollup and the deltas of the ``batches`` (committed
-    batch folders, in commit order) that it does not cover."""
+    batch folders) that it does not cover."""
     full, covered = _newest_full(spark, store)
     read = spark.read.schema(ROLLUP_SCHEMA)
-    return ([read.parquet(full)] if full else []) + [read.parquet(f"{p}/delta") for p in batches[covered:]]
+    return ([read.parquet(full)] if full else []) + [read.parquet(f"{p}/delta") for p in batches if p not in covered]
 
 
 def read_stored_rollup(spark: SparkSession, store: str) -> DataFrame | None:
     """The stored rollup: the newest full rollup merged with the deltas of
-    the batches committed after it, or None before the first batch."""
+    the batches that it does not cover, or None before the first batch."""
     parts = _rollup_parts(spark, store, storage.committed_paths(spark, store))
     return merge_rollups(parts) if parts else None
 
 
 def compact_stored_rollup(spark: SparkSession, store: str) -> str | None:
-    """Write the merged rollup as a full rollup covering every batch
-    committed so far; later reads start from it.  Nothing is deleted.
-    Returns its folder, or None before the first batch."""
+    """Write the merged rollup as a full rollup with the list of batches it
+    covers; later reads start from it.  Nothing is deleted.  Returns its
+    folder, or None before the first batch."""
     batches = storage.committed_paths(spark, store)
     if not batches:
         return None
-    merged = merge_rollups(_rollup_parts(spark, store, batches))
-    return storage.write_version(merged, f"{store}/_full", storage.new_version(f"n{len(batches)}"))
+    version = storage.new_version()
+    path = f"{store}/_full/{version}"
+    merge_rollups(_rollup_parts(spark, store, batches)).write.mode("errorifexists").parquet(f"{path}/rollup")
+    spark.createDataFrame([(b,) for b in batches], "path string").coalesce(1).write.parquet(f"{path}/covers")
+    storage.write_version_record(spark, f"{store}/_full", version, path)
+    return path
 
 
 def monthly_batches(pageviews: DataFrame) -> list[tuple[str, DataFrame]]:
     """Split pageviews into incremental loads by calendar month of
-    ``created_at``: the way a daily or monthly feed arrives.  Only the list
-    of months (one row each) is fetched."""
-    month = (F.year("created_at") * 100 + F.month("created_at")).cast("string")
-    months = [r["m"] for r in pageviews.select(month.alias("m")).distinct().orderBy("m").collect()]
-    return [(f"m{m}", pageviews.where(month == m)) for m in months]
+    ``created_at``: the way a daily or monthly feed arrives.
+
+    A batch is labelled by its month and a fingerprint of the pageviews in
+    it, so a month that has grown since it was merged is a new batch; the
+    merge skips what it has seen of it. Only one row per month is fetched.
+    """
+    month = F.date_trunc("month", F.col("created_at").cast("timestamp_ntz")).cast("date")
+    contents = F.bit_xor(F.xxhash64(PVID, "created_at"))
+    found = pageviews.groupBy(month.alias("m")).agg(F.count(F.lit(1)).alias("n"), contents.alias("h")).where("m IS NOT NULL").orderBy("m").collect()
+    batches = []
+    for r in found:
+        start = F.lit(r["m"]).cast("timestamp_ntz")
+        end = F.add_months(F.lit(r["m"]), 1).cast("timestamp_ntz")
+        label = f"m{r['m']:%Y%m}n{r['n']}h{r['h'] % (1 << 64):016x}"
+        batches.append((label, pageviews.where((F.col("created_at") >= start) & (F.col("created_at") < end))))
+    return batches
 
 
 def upsert_session_rollup(

@@ -47,23 +47,37 @@ def report_analyses(t: WebTables, rollup: DataFrame | None = None) -> dict[str,
         "conversion_rate": lambda: traffic.conversion_rate(s, o),
         "conversion_by_device": lambda: traffic.conversion_by_device(s, o),
         "conversion_by_source": lambda: traffic.conversion_by_source(s, o),
+        "conversion_by_landing_page": lambda: bounce.conversion_by_landing_page(p, o),
+        "conversion_by_source_and_device": lambda: traffic.conversion_by_source_and_device(s, o),
+        "weekly_conversion_by_device": lambda: traffic.weekly_conversion_by_device(s, o),
+        "weekly_source_share": lambda: traffic.weekly_source_share(s),
+        "daily_sessions_by_device": lambda: traffic.daily_sessions_by_device(s),
+        "sessions_by_hour": lambda: traffic.sessions_by_hour(s),
         "weekly_sessions": lambda: traffic.weekly_sessions(s),
         "weekly_sessions_by_device": lambda: traffic.weekly_sessions_by_device(s),
         "weekly_sessions_by_source": lambda: traffic.weekly_sessions_by_source(s),
         "weekly_conversion": lambda: traffic.weekly_conversion(s, o),
         "device_mix_by_week": lambda: traffic.device_mix_by_week(s),
         "top_pages": lambda: pages.top_pages(p),
+        "weekly_top_pages": lambda: pages.weekly_top_pages(p),
         "entry_pages": lambda: pages.entry_pages(p),
+        "entry_pages_by_source": lambda: bounce.entry_pages_by_source(s, p),
         "exit_pages": lambda: pages.exit_pages(p),
         "page_reach": lambda: pages.page_reach(p),
         "pageviews_per_session_histogram": lambda: pages.pageviews_per_session_histogram(p, r),
         "bounce_rate": lambda: bounce.bounce_rate(p),
         "bounce_rate_by_landing_page": lambda: bounce.bounce_rate_by_landing_page(p),
         "bounce_rate_by_device": lambda: bounce.bounce_rate_by_device(s, p),
+        "bounce_rate_by_source": lambda: bounce.bounce_rate_by_source(s, p),
         "weekly_bounce_rate": lambda: bounce.weekly_bounce_rate(p, r),
         "weekly_bounce_rate_by_landing_page": lambda: bounce.weekly_bounce_rate_by_landing_page(p, r),
         "landing_page_test": lambda: bounce.landing_page_test(s, p, rollup=r),
         "landing_page_trend": lambda: bounce.landing_page_trend(s, p, rollup=r),
+        "landing_page_trend_by_device": lambda: bounce.landing_page_trend_by_device(s, p),
+        "funnel_page_flags": lambda: funnel.funnel_page_flags(s, p),
+        "session_funnel_flags": lambda: funnel.session_funnel_flags(s, p),
+        "funnel_counts_by_device": lambda: funnel.funnel_counts_by_device(s, p),
+        "funnel_counts_by_landing_page": lambda: funnel.funnel_counts_by_landing_page(s, p),
         "funnel_counts": lambda: funnel.funnel_counts(s, p),
         "funnel_rates": lambda: funnel.funnel_rates(s, p),
         "funnel_clickthrough_rates": lambda: funnel.funnel_clickthrough_rates(s, p),

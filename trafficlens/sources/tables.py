@@ -7,6 +7,7 @@ file whose columns drifted fails loudly instead of yielding NULLs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,17 +41,35 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-_CHECKED: dict[tuple[str, str], bool] = {}
 DATE_PARTITION = "created_date"
+#: Footers that are read at the same time.
+FOOTER_READERS = 16
+
+
+def stored_schema(spark: SparkSession, path: str, declared: T.StructType | None = None) -> T.StructType:
+    """Schema of the Parquet files at ``path``.
+
+    With ``declared``, the schema of every part file is compared with it, so
+    that a column missing from one file alone isn't read as NULL. Only
+    footers are read.
+    """
+    table = spark.read.parquet(path)
+    if declared is not None:
+        files = table.inputFiles()
+        schemas = [table.schema]
+        if len(files) > 1:
+            with ThreadPoolExecutor(FOOTER_READERS) as pool:
+                schemas = pool.map(lambda file: spark.read.parquet(file).schema, files)
+        for file, schema in zip(files or [path], schemas):
+            check_schema(schema, declared, file)
+    return table.schema
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, check: bool = True) -> DataFrame:
     """Read one web table with its declared schema.
 
-    With ``check`` the file's own schema (read from the Parquet footers,
-    no data) is compared with the declaration the first time a path is
-    read in this application; later reads of the same path skip the footer
-    read, since a table folder is replaced, not edited, by its writers.
+    With ``check`` every file's own schema is compared with the declaration
+    on each read, since a table can be replaced between two reads.
 
     A table laid out in ``created_date=...`` folders keeps that column, so
     time-bounded reports can prune folders (see
@@ -58,13 +77,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str, check: bool = True
     """
     declared = TABLE_SCHEMAS[name]
     path = table_path(base_dir, name)
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _CHECKED:
-        found = spark.read.parquet(path).schema
-        if check:
-            check_schema(found, declared, name)
-        _CHECKED[key] = DATE_PARTITION in found.fieldNames()
-    if _CHECKED[key]:
+    if DATE_PARTITION in stored_schema(spark, path, declared if check else None).fieldNames():
         declared = T.StructType(declared.fields + [T.StructField(DATE_PARTITION, T.DateType())])
     return spark.read.schema(declared).parquet(path)
 

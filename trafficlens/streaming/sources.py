@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens.sources.schemas import TABLE_SCHEMAS
-from trafficlens.sources.tables import table_path
+from trafficlens.sources.tables import stored_schema, table_path
 
 
 def read_stream(
     spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the files of table ``name`` with its declared schema.
+    """Stream the files of table ``name`` with its declared schema, which
+    every file that is there at the start must have.
 
     A table stored as a folder is streamed as that folder: files appended
     to it later are picked up by the next micro-batch.  A table stored as a
@@ -19,6 +20,7 @@ def read_stream(
     file-name filter, so only that table's files are read.
     """
     path = table_path(base_dir, name)
+    stored_schema(spark, path, TABLE_SCHEMAS[name])
     files = spark.read.parquet(path).inputFiles()
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
