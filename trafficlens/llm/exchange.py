@@ -25,7 +25,7 @@ CHUNK_DOCS = 1 << 12
 _KEY_BITS = np.uint64(52)
 _PART = np.uint64(32)
 #: Keys that one shard should hold.
-SHARD_KEYS = 4_000_000
+SHARD_KEYS = 2_000_000
 
 
 def shards_for(keys: int) -> int:

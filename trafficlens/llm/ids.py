@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .words import checkpointed
+
 #: Ids that are sent to every executor, some ten megabytes at most; longer lists are joined by a shuffle.
 BROADCAST_IDS = 500_000
 
 
 def _distinct(ids: DataFrame) -> DataFrame:
-    """The ids, marked for a broadcast where there are few enough of them."""
-    ids = ids.select("doc_id").distinct()
+    """The ids, computed once and marked for a broadcast where there are few enough of them."""
+    ids = checkpointed(ids.select("doc_id").distinct())
     few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
     return F.broadcast(ids) if few else ids
 

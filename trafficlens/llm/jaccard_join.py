@@ -41,7 +41,7 @@ _SEGMENTS = 64
 #: Largest size at which subsets are listed at all.
 MOST_SMALL = 20
 #: Shingles that one task holds to compare documents.
-FAMILY_SHINGLES = 3_000_000
+FAMILY_SHINGLES = 1_500_000
 
 
 def shared_needed(n: int, m: int) -> int:

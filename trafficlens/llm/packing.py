@@ -27,7 +27,7 @@ from .words import CACHE_WORDS, KnownWords, Words, find_words, slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 #: Remainders that a task holds before it packs them.
-WINDOW_PIECES = 20_000
+WINDOW_PIECES = 8_000
 #: Bytes that can begin white space.
 _DOUBTFUL = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
 ID_BYTES = 4

@@ -20,7 +20,7 @@ WHITE_SPACE = b" \t\n\r\v\f"
 #: Distinct words that a worker remembers before it starts anew.
 CACHE_WORDS = 400_000
 #: Bytes of text whose words are hashed in one step.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
