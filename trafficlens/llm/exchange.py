@@ -25,7 +25,7 @@ CHUNK_DOCS = 1 << 12
 _KEY_BITS = np.uint64(52)
 _PART = np.uint64(32)
 #: Keys that one shard should hold.
-SHARD_KEYS = 2_000_000
+SHARD_KEYS = 3_000_000
 
 
 def shards_for(keys: int) -> int:
@@ -42,16 +42,20 @@ def _packed(fields: pa.RecordBatch, owners: np.ndarray, keys: np.ndarray, labels
     order = np.argsort(shard, kind="stable")
     shard, low = shard[order], low[order]
     owner, counts = (distinct >> _KEY_BITS).astype(np.uint16)[order], np.minimum(counts, 65535).astype(np.uint16)[order]
-    starts = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]]) if len(shard) else np.zeros(1, np.int64)
-    ends = np.r_[starts[1:], len(shard)]
+    runs = np.flatnonzero(np.r_[True, (shard[1:] != shard[:-1]) | (owner[1:] != owner[:-1])][: len(shard)])  # one for each document in a shard
+    starts = np.flatnonzero(np.r_[True, shard[runs][1:] != shard[runs][:-1]][: max(1, len(runs))])
+    ends = np.r_[starts[1:], len(runs)]
     cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())
+    edges = np.r_[runs, len(shard)]
+    cut_keys = lambda values: pa.array([values[edges[a] : edges[b]].tobytes() for a, b in zip(starts, ends)], pa.binary())
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, fields.schema) as writer:
         writer.write_batch(fields)
     header = pa.array([sink.getvalue().to_pybytes(), *[None] * (len(starts) - 1)], pa.binary())
-    names = ["shard", "chunk", "fields", "labels", "owners", "keys", "counts"]
-    rows = pa.array(shard[starts] if len(shard) else [chunk % shards], pa.int32())
-    return pa.RecordBatch.from_arrays([rows, pa.array([chunk] * len(starts)), header, pa.array([labels.tobytes()] * len(starts), pa.binary()), cut(owner), cut(low), cut(counts)], names)
+    names = ["shard", "chunk", "fields", "owners", "labels", "sizes", "keys", "counts"]
+    rows = pa.array(shard[runs[starts]] if len(runs) else [chunk % shards], pa.int32())
+    sizes = np.diff(edges).astype(np.uint32)
+    return pa.RecordBatch.from_arrays([rows, pa.array([chunk] * len(starts)), header, cut(owner[runs]), cut(labels[owner[runs]]), cut(sizes), cut_keys(low), cut_keys(counts)], names)
 
 
 def sum_over_keys(
@@ -69,7 +73,7 @@ def sum_over_keys(
     of the document that has it, how often it has it, and bit 12 of the key,
     which tells kinds of keys apart; it returns a number for each.
     """
-    packed_schema = "shard int, chunk long, fields binary, labels binary, owners binary, keys binary, counts binary"
+    packed_schema = "shard int, chunk long, fields binary, owners binary, labels binary, sizes binary, keys binary, counts binary"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 32
@@ -80,23 +84,23 @@ def sum_over_keys(
                     chunk += 1
 
     def weigh(rows: pd.DataFrame) -> pd.DataFrame:
-        sizes = np.array([len(x) // 4 for x in rows["keys"]])
-        keys = np.frombuffer(b"".join(rows["keys"]), np.uint32)
-        owners = [np.frombuffer(x, np.uint16) for x in rows["owners"]]
-        labels = [np.frombuffer(x, np.uint64) for x in rows["labels"]]
+        joined = lambda name, kind: np.frombuffer(b"".join(rows[name]), kind)
+        keys, sizes = joined("keys", np.uint32), joined("sizes", np.uint32)
+        run = np.repeat(np.arange(len(sizes)), sizes)
         numbers = np.unique(keys, return_inverse=True)[1]
-        marks = np.concatenate([label[owner] for label, owner in zip(labels, owners)])
-        values = value(numbers, marks, np.frombuffer(b"".join(rows["counts"]), np.uint16).astype(np.float64), (keys & 1).astype(bool))
-        ends = np.cumsum(sizes)
-        sums = [np.bincount(o, values[e - n : e], len(x)).astype(np.float64).tobytes() for o, x, e, n in zip(owners, labels, ends, sizes)]
-        return pd.DataFrame({"chunk": rows["chunk"], "fields": rows["fields"], "sums": sums})
+        values = value(numbers, joined("labels", np.uint64)[run], joined("counts", np.uint16).astype(np.float64), (keys & 1).astype(bool))
+        sums = np.bincount(run, values, len(sizes)).astype(np.float32)
+        ends = np.cumsum([len(x) // 4 for x in rows["sizes"]])
+        parts = [x.tobytes() for x in np.split(sums, ends[:-1])]
+        return pd.DataFrame({"chunk": rows["chunk"], "fields": rows["fields"], "owners": rows["owners"], "sums": parts})
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
         header = next(x for x in rows["fields"] if x is not None)
         out = pa.ipc.open_stream(header).read_all().to_pandas(types_mapper=pd.ArrowDtype)
-        out["total"] = np.sum([np.frombuffer(x, np.float64) for x in rows["sums"]], axis=0)
+        owners, sums = np.frombuffer(b"".join(rows["owners"]), np.uint16), np.frombuffer(b"".join(rows["sums"]), np.float32)
+        out["total"] = np.bincount(owners, sums, len(out))
         return out
 
     packed = docs.mapInArrow(pack, packed_schema)
-    sums = packed.groupBy("shard").applyInPandas(weigh, "chunk long, fields binary, sums binary")
+    sums = packed.groupBy("shard").applyInPandas(weigh, "chunk long, fields binary, owners binary, sums binary")
     return sums.groupBy("chunk").applyInPandas(gather, T.StructType([*fields.fields, T.StructField("total", T.DoubleType())]))

@@ -255,7 +255,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     as smallest, so component_id is null only where no other id is in reach.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    documents = checkpointed(profile(docs, shards_for(size // 16)))
+    documents = checkpointed(profile(docs, shards_for(size // 8)))
     # A partner can be smaller, and then fewer of its first shingles are sure to overlap.
     least = F.floor(F.ceil(F.col("n_shingles") * SIMILARITY / 100) * (100 - SIMILARITY) / 100) + 1
     classes = documents.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.max(F.col("total") >= least).alias("open"))
