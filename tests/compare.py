@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("web_sessions", "web_pageviews", "web_orders")
+TABLES = ("web_sessions", "web_pageviews", "web_orders", "web_order_items")
 
 
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

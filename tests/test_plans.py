@@ -29,13 +29,19 @@ ANALYSES = [
     "page_reach",
     "distinct_entity_counts",
     "orphan_reference_counts",
+    "landing_id_time_mismatch",
+    "revenue_by_source",
+    "monthly_product_sales",
+    "product_page_conversion",
+    "products_bought_together",
+    "page_transitions",
 ]
 
 
-def plan_text(df) -> str:
+def plan_text(df, mode: str = "formatted") -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return buf.getvalue()
 
 
@@ -68,47 +74,20 @@ def test_rollup_with_landing_page_shuffles_pageviews_once(spark, sf001):
     assert "SortAggregate" not in text
 
 
-def _node(line: str) -> tuple[int, str]:
-    """Depth and text of a line of the formatted plan tree."""
-    m = re.search(r"[A-Za-z]", line)
-    return m.start(), line[m.start():].strip()
-
-
-def _join_inputs_reach(text: str) -> list[str]:
-    """For each join input, the first aggregate or scan below it (a scan
-    as ``Scan <table folder>``)."""
-    tree, details = text.split("\n\n", 1)
-    lines = [ln for ln in tree.splitlines()[1:] if ln.strip()]
-    scan_table = {
-        m.group(1): m.group(2)
-        for m in re.finditer(r"^\((\d+)\) Scan parquet.*?Location: \S+ \[\S*/([^/\]]+)\]", details, re.M | re.S)
-    }
-    reached = []
-    for i, line in enumerate(lines):
-        depth, name = _node(line)
-        if "Join" not in name:
-            continue
-        for j in range(i + 1, len(lines)):
-            d, child = _node(lines[j])
-            if d <= depth:
-                break
-            if d != depth + 3:
-                continue
-            k = j
-            while True:
-                _, below = _node(lines[k])
-                if below.startswith("HashAggregate") or below.startswith("Scan parquet"):
-                    break
-                k += 1
-            number = re.search(r"\((\d+)\)", below).group(1)
-            reached.append(f"Scan {scan_table[number]}" if below.startswith("Scan") else "HashAggregate")
-    return reached
-
-
-def test_orphan_counts_match_sessions_after_aggregating(spark, sf001):
-    """Pageview and order rows are aggregated per session before they are
-    matched with the sessions, so no join shuffles raw reference rows on
-    their (possibly hot) session id."""
-    reached = _join_inputs_reach(plan_text(jobs.orphan_reference_counts(spark, sf001)))
-    assert reached, "no join found"
-    assert not [r for r in reached if r.startswith("Scan") and "sessions" not in r], reached
+def test_orphan_counts_read_each_table_once_without_a_join(spark, sf001):
+    """References are counted per session id on stacked rows, so no join
+    shuffles raw pageviews or orders on their (possibly hot) session id."""
+    text = plan_text(jobs.orphan_reference_counts(spark, sf001))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 3
+    assert "Join" not in text
+
+
+@pytest.mark.parametrize(
+    "name", ["landing_page_test", "funnel_by_landing_page_test", "funnel_clickthrough_by_landing_page_test"]
+)
+def test_landing_page_tests_shuffle_pageviews_once(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    df.collect()
+    final = plan_text(df, "simple").split("Initial Plan")[0]
+    shuffles = [ln for ln in final.splitlines() if "REPARTITION_BY_COL" in ln and "Reused" not in ln]
+    assert len(shuffles) == 1

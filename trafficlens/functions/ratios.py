@@ -10,16 +10,12 @@ def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """``numerator / denominator`` rounded half up to 4 decimals, as double.
 
     NULL when the denominator is 0 or NULL.  Both inputs are non-negative
-    counts, so the rounding is done exactly in integer arithmetic:
+    integers, so the rounding is done exactly in integer arithmetic:
     ``floor((20000 n + d) / (2 d))`` is ``10000 n / d`` rounded half up.
     Floating-point division followed by ``round`` can miss a half (57/800
     must give 0.0713), and plain ``/`` raises on zero under ANSI mode.
     """
     n = (F.col(numerator) if isinstance(numerator, str) else numerator).cast("long")
     d = (F.col(denominator) if isinstance(denominator, str) else denominator).cast("long")
-    x = n * 20000 + d
-    y = d * 2
-    # x - pmod(x, y) is an exact multiple of y, so the division is exact
-    # for counts below 2**53 / 20000 (about 4.5e11).
-    scaled = ((x - F.pmod(x, y)) / y).cast("long")
+    scaled = F.call_function("div", n * 20000 + d, d * 2)
     return F.when(d > 0, scaled / F.lit(10000.0)).cast("double")

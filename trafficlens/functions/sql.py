@@ -42,8 +42,7 @@ SQL_FUNCTIONS = {
     "safe_ratio": (
         "n BIGINT, d BIGINT",
         "DOUBLE",
-        "CASE WHEN d > 0 THEN CAST(CAST(((n * 20000 + d) - pmod(n * 20000 + d, 2 * d)) / (2 * d) AS BIGINT)"
-        " AS DOUBLE) / CAST(10000 AS DOUBLE) END",
+        "CASE WHEN d > 0 THEN CAST((n * 20000 + d) DIV (2 * d) AS DOUBLE) / CAST(10000 AS DOUBLE) END",
     ),
 }
 

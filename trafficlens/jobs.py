@@ -2,8 +2,9 @@
 one analysis as a DataFrame, with the default parameters of the analysis.
 
 ``base_dir`` is a folder holding ``web_sessions.parquet``,
-``web_pageviews.parquet`` and ``web_orders.parquet``.  Jobs that write
-tables or keep stream state do so under ``output_root``, by default
+``web_pageviews.parquet``, ``web_orders.parquet`` and, for the sales
+reports, ``web_order_items.parquet``.  Jobs that write tables or keep
+stream state do so under ``output_root``, by default
 ``<spark.checkpoint.dir>/trafficlens``, in a subfolder named for the job
 and the input, and return the table they committed.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trafficlens.plans import approx, bounce, funnel, outputs, pages, quality, report, traffic
+from trafficlens.plans import approx, bounce, funnel, outputs, pages, quality, report, sales, traffic
 from trafficlens.sources import storage
 from trafficlens.sources.tables import read_table, read_web_tables
 from trafficlens import streaming
@@ -30,6 +31,10 @@ def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "web_orders")
 
 
+def _items(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "web_order_items")
+
+
 def _root(spark: SparkSession, job: str, base_dir: str, output_root: str | None) -> str:
     return storage.table_root(spark, f"{job}/{outputs.input_fingerprint(base_dir)}", output_root)
 
@@ -336,6 +341,22 @@ def upsert_session_rollup(
     return outputs.upsert_session_rollup(spark, batches, store)
 
 
+def standardize_pageviews(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
+    root = _root(spark, "standardize_pageviews", base_dir, output_root)
+    return outputs.standardize_pageviews(_pageviews(spark, base_dir), root).table
+
+
+def expire_stored_versions(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
+    root = _root(spark, "expire_stored_versions", base_dir, output_root)
+    return outputs.expire_stored_versions(_pageviews(spark, base_dir), root)
+
+
+def order_facts(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
+    root = _root(spark, "order_facts", base_dir, output_root)
+    t = read_web_tables(spark, base_dir)
+    return outputs.write_order_facts(t.sessions, t.pageviews, t.orders, _items(spark, base_dir), root).table
+
+
 def traffic_analysis_report(
     spark: SparkSession, base_dir: str, output_root: str | None = None
 ) -> DataFrame:
@@ -343,6 +364,31 @@ def traffic_analysis_report(
     return report.traffic_analysis_report(spark, read_web_tables(spark, base_dir), root)
 
 
+# Sales and paths
+
+
+def revenue_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.revenue_by_source(_sessions(spark, base_dir), _orders(spark, base_dir), _items(spark, base_dir))
+
+
+def monthly_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.monthly_product_sales(_orders(spark, base_dir), _items(spark, base_dir))
+
+
+def product_page_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.product_page_conversion(
+        _pageviews(spark, base_dir), _orders(spark, base_dir), _items(spark, base_dir)
+    )
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.products_bought_together(_items(spark, base_dir))
+
+
+def page_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.page_transitions(_pageviews(spark, base_dir))
+
+
 # Streaming reports
 
 

@@ -278,14 +278,19 @@ def landing_page_test(
 ) -> DataFrame:
     """Bounce rates of two landing pages side by side, for segment sessions
     with ``start <= created_at < end``.  Landing page and bounce look at all
-    of a session's pageviews, any time.  No significance test."""
+    of a session's pageviews, any time.  No significance test.
+
+    The two pages are picked by an aggregate, after the grouping: a filter
+    on the landing page would move into one of the rollup's two uses of the
+    pageviews, which then could not share a shuffle."""
     picked = sessions.where(in_segment(segment) & half_open("created_at", start, end)).select(SID)
     return (
         _whole_rollup(pageviews, rollup)
         .join(picked, SID, "inner")
-        .where(F.col("landing_page").isin(page_a, page_b))
         .groupBy("landing_page")
-        .agg(*_bounce_aggs())
+        .agg(*_bounce_aggs(), F.max(F.col("landing_page").isin(page_a, page_b)).alias("_tested"))
+        .where("_tested")
+        .drop("_tested")
     )
 
 

@@ -8,6 +8,7 @@ never append to or delete an earlier result.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from dataclasses import dataclass
 from functools import reduce
@@ -16,15 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.functions.calendar import calendar_date
+from trafficlens.functions.urls import page_of, query_of
 from trafficlens.operators.pageviews import distinct_pageviews
 from trafficlens.operators.sessions import session_rollup
 from trafficlens.plans.pages import session_rollup_table
+from trafficlens.plans.sales import order_facts
 from trafficlens.sources import storage
 from trafficlens.sources.schemas import TABLE_SCHEMAS
 from trafficlens.sources.tables import read_table
 
 SID = "website_session_id"
 PVID = "website_pageview_id"
+INGESTED_TABLES = ("web_sessions", "web_pageviews", "web_orders")
 
 
 def input_fingerprint(*parts: str) -> str:
@@ -114,7 +118,8 @@ def ingest_web_tables(spark: SparkSession, base_dir: str, root: str) -> Written:
     """
     summaries = []
     version = storage.new_version()
-    for name, declared in TABLE_SCHEMAS.items():
+    for name in INGESTED_TABLES:
+        declared = TABLE_SCHEMAS[name]
         df = read_table(spark, base_dir, name).select(*declared.fieldNames())
         written = storage.write_version(df, f"{root}/{name}", version)
         stored = spark.read.parquet(written)
@@ -150,6 +155,23 @@ def write_session_rollup(pageviews: DataFrame, root: str) -> Written:
     return Written(path, _read_back(pageviews, path), {})
 
 
+def write_order_facts(
+    sessions: DataFrame, pageviews: DataFrame, orders: DataFrame, items: DataFrame, root: str
+) -> Written:
+    """Write the order table that revenue reports read (see ``sales.order_facts``)."""
+    path = storage.write_version(order_facts(sessions, pageviews, orders, items), root)
+    return Written(path, _read_back(orders, path), {})
+
+
+def standardize_pageviews(pageviews: DataFrame, root: str) -> Written:
+    """Write the distinct pageviews with one spelling per page and the query
+    string apart (see ``functions.urls``)."""
+    url = F.col("pageview_url")
+    table = distinct_pageviews(pageviews.select(*TABLE_SCHEMAS["web_pageviews"].fieldNames()))
+    path = storage.write_version(table.withColumns({"page": page_of(url), "query": query_of(url)}), root)
+    return Written(path, _read_back(pageviews, path), {})
+
+
 ROLLUP_COLUMNS = [
     SID,
     "first_pageview_id",
@@ -290,6 +312,23 @@ def compact_stored_rollup(spark: SparkSession, store: str) -> str | None:
     return path
 
 
+def _month(created_at: str):
+    return F.date_trunc("month", F.col(created_at).cast("timestamp_ntz")).cast("date")
+
+
+def _in_month(pageviews: DataFrame, month: dt.date) -> DataFrame:
+    """The pageviews of a calendar month, by a range that the scan can use."""
+    start = F.lit(month).cast("timestamp_ntz")
+    end = F.add_months(F.lit(month), 1).cast("timestamp_ntz")
+    return pageviews.where((F.col("created_at") >= start) & (F.col("created_at") < end))
+
+
+def pageview_months(pageviews: DataFrame) -> list[tuple[dt.date, DataFrame]]:
+    """The calendar months that have pageviews, in order, each with its pageviews."""
+    found = pageviews.select(_month("created_at").alias("m")).distinct().where("m IS NOT NULL").orderBy("m").collect()
+    return [(r["m"], _in_month(pageviews, r["m"])) for r in found]
+
+
 def monthly_batches(pageviews: DataFrame) -> list[tuple[str, DataFrame]]:
     """Split pageviews into incremental loads by calendar month of
     ``created_at``: the way a daily or monthly feed arrives.
@@ -298,15 +337,12 @@ def monthly_batches(pageviews: DataFrame) -> list[tuple[str, DataFrame]]:
     it, so a month that has grown since it was merged is a new batch; the
     merge skips what it has seen of it. Only one row per month is fetched.
     """
-    month = F.date_trunc("month", F.col("created_at").cast("timestamp_ntz")).cast("date")
     contents = F.bit_xor(F.xxhash64(PVID, "created_at"))
-    found = pageviews.groupBy(month.alias("m")).agg(F.count(F.lit(1)).alias("n"), contents.alias("h")).where("m IS NOT NULL").orderBy("m").collect()
+    found = pageviews.groupBy(_month("created_at").alias("m")).agg(F.count(F.lit(1)).alias("n"), contents.alias("h")).where("m IS NOT NULL").orderBy("m").collect()
     batches = []
     for r in found:
-        start = F.lit(r["m"]).cast("timestamp_ntz")
-        end = F.add_months(F.lit(r["m"]), 1).cast("timestamp_ntz")
         label = f"m{r['m']:%Y%m}n{r['n']}h{r['h'] % (1 << 64):016x}"
-        batches.append((label, pageviews.where((F.col("created_at") >= start) & (F.col("created_at") < end))))
+        batches.append((label, _in_month(pageviews, r["m"])))
     return batches
 
 
@@ -321,3 +357,32 @@ def upsert_session_rollup(
     if result is None:
         raise ValueError("no batch to merge")
     return result
+
+
+def expire_stored_versions(pageviews: DataFrame, root: str, keep: int = 2) -> DataFrame:
+    """Store the session rollup once per calendar month, each version
+    covering all pageviews up to the end of its month, then release all but
+    the newest ``keep`` versions.
+
+    A version is the one before merged with the month's own rollup, so a
+    month's pageviews are read once.  Returns, per version still stored, its
+    number, last month, sessions and pageviews.
+    """
+    spark = pageviews.sparkSession
+    versions = storage.RunVersions(spark, root)
+    stored, months = None, []
+    for month, batch in pageview_months(pageviews):
+        rollup = session_rollup(batch).select(*ROLLUP_COLUMNS)
+        stored = versions.write(merge_rollups([stored, rollup] if stored else [rollup]))
+        months.append(month)
+    versions.expire(keep)
+    result = spark.createDataFrame([], "version int, through_month date, sessions bigint, pageviews bigint")
+    for number, path in versions.readable().items():
+        counts = spark.read.schema(ROLLUP_SCHEMA).parquet(path).agg(
+            F.lit(number).alias("version"),
+            F.lit(months[number - 1]).alias("through_month"),
+            F.count(F.lit(1)).alias("sessions"),
+            F.sum("pageview_count").alias("pageviews"),
+        )
+        result = result.unionByName(counts)
+    return result

@@ -1,9 +1,9 @@
-"""Declared schemas of the three input tables.
+"""Declared schemas of the input tables.
 
 Ids are 64-bit integers, times are ``timestamp_ntz`` in the shop's local
 time, text columns are strings.  Every column is declared nullable because
-Parquet files rarely carry the constraint; the checks in
-``trafficlens.operators.quality`` report NULL ids instead.
+Parquet files rarely carry the constraint; ``ingest_web_tables`` reports
+NULL ids instead.
 """
 
 from pyspark.sql import types as T
@@ -36,8 +36,20 @@ ORDERS_SCHEMA = T.StructType(
     ]
 )
 
+ORDER_ITEMS_SCHEMA = T.StructType(
+    [
+        T.StructField("order_item_id", T.LongType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("product_page", T.StringType()),
+        T.StructField("price_cents", T.LongType()),
+        T.StructField("cost_cents", T.LongType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "web_sessions": SESSIONS_SCHEMA,
     "web_pageviews": PAGEVIEWS_SCHEMA,
     "web_orders": ORDERS_SCHEMA,
+    "web_order_items": ORDER_ITEMS_SCHEMA,
 }

@@ -133,3 +133,46 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType | None = No
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
+
+
+class RunVersions:
+    """Versions of a table that one run writes, so that it can release them.
+
+    Storage that other runs wrote is never removed: ``expire`` only knows
+    the folders that this object created.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = f"{root.rstrip('/')}/{new_version('run')}"
+        self.written: list[str] = []
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Commit ``df`` as the newest version and return the stored table."""
+        self.written.append(write_version(df, self.root))
+        return self.spark.read.schema(df.schema).parquet(self.written[-1])
+
+    def _file_system(self, path: str):
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+    def readable(self) -> dict[int, str]:
+        """Number (from 1) and folder of every version that storage still holds."""
+        found = {}
+        for number, path in enumerate(self.written, start=1):
+            file_system, folder = self._file_system(path)
+            if file_system.exists(folder):
+                found[number] = path
+        return found
+
+    def expire(self, keep: int) -> list[int]:
+        """Remove all but the newest ``keep`` versions; returns the numbers of
+        those removed, none when it is called again."""
+        if keep < 1:
+            raise ValueError("keep at least the newest version")
+        superseded = [n for n in self.readable() if n <= len(self.written) - keep]
+        for number in superseded:
+            file_system, folder = self._file_system(self.written[number - 1])
+            if not file_system.delete(folder, True):
+                raise OSError(f"could not remove {folder}")
+        return superseded
