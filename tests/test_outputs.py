@@ -30,6 +30,14 @@ def test_versions_never_overwrite(spark, out_root):
     assert spark.read.parquet(first).count() == 3
 
 
+def test_commits_are_found_by_label(spark, out_root):
+    assert not storage.is_committed(spark, out_root, "b1")
+    path = storage.write_version(spark.range(1), out_root, storage.new_version("b1"))
+    assert storage.is_committed(spark, out_root, "b1")
+    assert not storage.is_committed(spark, out_root, "b10")
+    assert storage.committed_paths(spark, out_root) == [path]
+
+
 def test_upsert_merges_batches_idempotently(spark, out_root):
     store = f"{out_root}/rollup"
     pv = spark.createDataFrame(PAGEVIEWS, PAGEVIEWS_SCHEMA)

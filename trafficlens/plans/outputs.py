@@ -246,7 +246,7 @@ def merge_pageview_batch(spark: SparkSession, store: str, batch: DataFrame, labe
     list of days is fetched; it is bounded by the calendar), not every id
     merged so far.
     """
-    if label in storage.committed_labels(spark, store):
+    if storage.is_committed(spark, store, label):
         return False
     # Stored seen ids and deltas are read back with fixed schemas, so the
     # batch is cast to the declared pageview columns first.

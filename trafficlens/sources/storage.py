@@ -1,8 +1,9 @@
 """Versioned output tables in a shared folder.
 
 Results are written as immutable versions: every write goes to a folder
-that did not exist before, and a one-line record appended to the table's
-``_log`` commits it.  Readers take the newest committed version, so a
+that did not exist before, and a one-line record in the table's ``_log``
+commits it.  Records lie in a folder per label (a batch id, say), so one
+batch can be looked up without reading the whole log.  Readers take the newest committed version, so a
 rerun replaces what readers see without deleting or overwriting anything,
 a job that dies half-way leaves no visible partial result, and a retried
 step can find out whether it already committed.
@@ -83,13 +84,18 @@ def write_version_record(spark: SparkSession, root: str, version: str, path: str
     record = spark.createDataFrame(
         [(version, path, int(time.time() * 1000))], schema=LOG_SCHEMA
     ).coalesce(1)
-    record.write.mode("append").json(f"{root.rstrip('/')}/_log")
+    record.write.mode("append").json(_log_path(root, version.split("-")[0]))
 
 
-def committed_versions(spark: SparkSession, root: str) -> DataFrame | None:
-    """The commit log of a table, or None when nothing was committed."""
+def _log_path(root: str, label: str = "") -> str:
+    return f"{root.rstrip('/')}/_log/{label}".rstrip("/")
+
+
+def committed_versions(spark: SparkSession, root: str, label: str = "") -> DataFrame | None:
+    """The commit log of a table, or of one label, or None when nothing was committed."""
     try:
-        return spark.read.schema(LOG_SCHEMA).json(f"{root.rstrip('/')}/_log")
+        reader = spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", True)
+        return reader.json(_log_path(root, label))
     except Exception as err:  # a missing log folder means no commits
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
@@ -105,17 +111,11 @@ def latest_path(spark: SparkSession, root: str) -> str | None:
     return row["p"] if row else None
 
 
-def committed_labels(spark: SparkSession, root: str) -> set[str]:
-    """Labels (text before the first ``-``) of all committed versions.
-
-    One label per committed batch, so the set is as small as the number of
-    batches.
-    """
-    log = committed_versions(spark, root)
-    if log is None:
-        return set()
-    labels = log.select(F.split("version", "-")[0].alias("l")).distinct().collect()
-    return {r["l"] for r in labels}
+def is_committed(spark: SparkSession, root: str, label: str) -> bool:
+    """Whether a version with this label (the text before the first ``-``) was
+    committed; reads only that label's records."""
+    log = committed_versions(spark, root, label)
+    return log is not None and not log.isEmpty()
 
 
 def committed_paths(spark: SparkSession, root: str) -> list[str]:

@@ -42,7 +42,7 @@ class UpsertSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         label = self.label(batch_id)
-        if label in storage.committed_labels(batch.sparkSession, self.root):
+        if storage.is_committed(batch.sparkSession, self.root, label):
             return
         storage.write_version(batch, self.root, storage.new_version(label))
 
