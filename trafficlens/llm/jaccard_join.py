@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .exchange import shards_for, sum_over_keys
+from .exchange import Totals, shards_for, sum_over_keys
 from .graph import connected_components
 from .ids import having
 from .words import checkpointed, shingle_sets, slices
@@ -82,15 +82,12 @@ def profile(docs: DataFrame, shards: int) -> DataFrame:
         columns = [part.column("doc_id"), pa.array(sizes), pa.array(classes, mask=sizes == 0)]
         return pa.RecordBatch.from_arrays(columns, fields.names), owner, np.concatenate([*first, np.empty(0, np.uint64)]), classes.view(np.uint64)
 
-    def value(numbers: np.ndarray, classes: np.ndarray, counts: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    def value(least: np.ndarray, most: np.ndarray, *_: np.ndarray) -> np.ndarray:
         """One for a shingle that sets of different classes have."""
-        one = np.zeros(numbers.max() + 1 if len(numbers) else 0, np.uint64)
-        one[numbers] = classes
-        other = np.zeros(len(one), bool)
-        other[numbers[one[numbers] != classes]] = True
-        return other[numbers].astype(np.float64)
+        return (least != most).astype(np.float64)
 
-    return sum_over_keys(docs.select("doc_id", "text"), entries, value, fields, shards)
+    totals = Totals(lambda classes, counts: (classes.view(np.int64),) * 2, ("min", "max"))
+    return sum_over_keys(docs.select("doc_id", "text"), entries, totals, value, fields, shards)
 
 
 def _sets(docs: DataFrame, classes: DataFrame) -> DataFrame:

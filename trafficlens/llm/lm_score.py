@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .exchange import shards_for, sum_over_keys
+from .exchange import Totals, shards_for, sum_over_keys
 from .ids import marked
 from .words import chain, find_words, slices
 
@@ -71,14 +71,16 @@ def score_cross_entropy(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         columns = pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(target)], fields.names)
         return columns, np.r_[owner[followed], owner[followed]], keys, target.astype(np.uint64)
 
-    def value(numbers: np.ndarray, target: np.ndarray, counts: np.ndarray, kind: np.ndarray) -> np.ndarray:
-        inside = target.astype(bool)
-        own = counts * inside
-        trusted_count = np.bincount(numbers, own)[numbers] - own
-        other_count = np.bincount(numbers, counts - own)[numbers] - (counts - own)
+    def parts(target: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Occurrences in trusted documents and in all."""
+        return counts * target.astype(np.int64), counts
+
+    def value(trusted_count: np.ndarray, count: np.ndarray, target: np.ndarray, counts: np.ndarray, kind: np.ndarray) -> np.ndarray:
+        own = counts * target.astype(np.int64)
         added = np.where(kind, SMOOTHING, SMOOTHING * max(1, vocabulary))
-        loss = np.log(other_count + added) - np.log(trusted_count + added)
+        loss = np.log(count - trusted_count - (counts - own) + added) - np.log(trusted_count - own + added)
         return counts * np.where(kind, loss, -loss)
 
-    rows = sum_over_keys(marked(docs.select("doc_id", "text"), trusted), entries, value, fields, shards_for(2 * words))
+    totals = Totals(parts, ("sum", "sum"))
+    rows = sum_over_keys(marked(docs.select("doc_id", "text"), trusted), entries, totals, value, fields, shards_for(2 * words))
     return rows.select("doc_id", "n_words", "is_target", (F.col("total") / F.greatest(F.col("n_words") - 1, F.lit(1))).alias("score"))
