@@ -166,12 +166,12 @@ def _gradients(model: LanguageModel, windows: np.ndarray, target: np.ndarray) ->
     return [*tables, *weights, out, bias]
 
 
-def train_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, most_bytes: int = 4096) -> LanguageModel | None:
+def train_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, most_chars: int = 4096) -> LanguageModel | None:
     """Fit on about ``sample_rows`` documents of each language in ``labelled`` (doc_id, text, lang).
 
-    The documents are chosen by the hash of their id, and of each of them the
-    first ``most_bytes`` characters are used; only training reads samples.
-    None without labelled text.
+    The documents are chosen by the hash of their id, and of each longer one a
+    passage of ``most_chars`` characters at a place that the hash gives; only
+    training reads samples. None without labelled text.
     """
     known = labelled.where("lang IS NOT NULL AND length(text) > 0").select("doc_id", "text", "lang")
     counts = {row.lang: row["count"] for row in known.groupBy("lang").count().collect()}
@@ -179,7 +179,9 @@ def train_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, mo
         return None
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample_rows / n))])
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 20)) / (1 << 20)
-    rows = known.where(draw < F.element_at(share, F.col("lang"))).select("doc_id", F.substring("text", 1, most_bytes).alias("text"), "lang").collect()
+    places = F.greatest(F.length("text") - most_chars + 1, F.lit(1))
+    begin = (1 + F.pmod(F.xxhash64("doc_id", F.lit("passage")), places)).cast("int")
+    rows = known.where(draw < F.element_at(share, F.col("lang"))).select("doc_id", F.substring("text", begin, F.lit(most_chars)).alias("text"), "lang").collect()
     if not rows:
         return None
     rows.sort(key=lambda r: (str(r.doc_id), r.text))
