@@ -2,8 +2,9 @@
 
 Two multinomials over hashed word n-grams are counted over all documents,
 one of trusted text and one of the raw corpus. A document's mean log ratio
-tells whether it reads more like the one or the other; a fixed threshold
-decides. Plain rules on length and repetition come first.
+tells whether it reads more like the one or the other. The threshold comes
+from the trusted documents themselves: each is compared with the counts of
+all others. Plain rules on length and repetition come first.
 """
 
 from __future__ import annotations
@@ -16,12 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .ids import marked
+from .ids import having, marked
 from .words import WHITE_SPACE, Words, chain, find_words, slices
 
 BUCKETS = 1 << 14
-#: Least mean log ratio (nats per n-gram) of a document that is kept.
-MIN_RATIO = -0.25
+#: Share of trusted documents whose ratio may lie below the threshold's starting point.
+LOW_QUANTILE = 0.01
+#: How far below that quantile (nats per n-gram) a document is still kept.
+MARGIN = 0.02
 _SYMBOLS = b"#*$%&|<>"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -93,16 +96,22 @@ def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     return np.log((target + 1) / (target.sum() + BUCKETS)) - np.log((raw + 1) / (raw.sum() + BUCKETS))
 
 
-def apply_quality_rules(docs: DataFrame, trusted: DataFrame, min_ratio: float = MIN_RATIO) -> DataFrame:
-    """One row per document: its statistics, ``base_failed``, ``ratio`` and ``kept``.
+def left_out_ratio(buckets: np.ndarray, target: np.ndarray, raw: np.ndarray) -> float:
+    """Mean log ratio of a trusted document's n-grams, without their own share in the trusted counts."""
+    if not len(buckets):
+        return 0.0
+    used, counts = np.unique(buckets, return_counts=True)
+    trusted = np.log((target[used] - counts + 1) / (target.sum() - len(buckets) + BUCKETS))
+    return float(counts @ (trusted - np.log((raw[used] + 1) / (raw.sum() + BUCKETS))) / len(buckets))
 
-    A document fails the base rules with under 50 words or with more than
-    half of its words in repeated three-word windows. Of the others, those
-    with a mean log ratio of ``min_ratio`` or more are kept. ``trusted`` has
-    the doc_id of trusted documents. Null and empty texts have no words and
-    fail; repeated rows give repeated results.
+
+def measure_documents(docs: DataFrame, target: np.ndarray, raw: np.ndarray, left_out: bool = False) -> DataFrame:
+    """One row per document: its statistics, ``ratio`` and ``base_failed``.
+
+    With ``left_out``, all documents are trusted ones, and each is compared
+    with the counts of the others.
     """
-    ratios = log_ratios(*count_ngrams(docs, trusted))
+    ratios = log_ratios(target, raw)
     fields = [T.StructField(name, T.LongType()) for name in STATISTICS]
     schema = T.StructType([docs.schema["doc_id"], *fields, T.StructField("ratio", T.DoubleType())])
 
@@ -112,10 +121,38 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, min_ratio: float =
                 words = find_words(part.column("text"))
                 rows = [text_statistics(words.text(i), words.of(i)) for i in range(part.num_rows)]
                 single, double = _ngrams(words)
-                sums = np.diff(np.r_[0, np.cumsum(ratios[single] + np.where(double < 0, 0, ratios[double]))][words.bounds])
-                scores = sums / np.maximum(2 * np.diff(words.bounds) - 1, 1)
+                if left_out:
+                    both = [np.r_[single[a:b], double[a:b]] for a, b in zip(words.bounds, words.bounds[1:])]
+                    scores = [left_out_ratio(x[x >= 0], target, raw) for x in both]
+                else:
+                    sums = np.diff(np.r_[0, np.cumsum(ratios[single] + np.where(double < 0, 0, ratios[double]))][words.bounds])
+                    scores = sums / np.maximum(2 * np.diff(words.bounds) - 1, 1)
                 columns = [pa.array(x, pa.int64()) for x in zip(*rows)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns, pa.array(scores, pa.float64())], ["doc_id", *STATISTICS, "ratio"])
 
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return docs.select("doc_id", "text").mapInArrow(measure, schema).withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("ratio") >= min_ratio))
+    return docs.select("doc_id", "text").mapInArrow(measure, schema).withColumn("base_failed", failed)
+
+
+def least_ratio(docs: DataFrame, trusted: DataFrame, target: np.ndarray, raw: np.ndarray) -> float:
+    """Threshold that nearly all trusted documents would reach if they weren't known to be trusted.
+
+    Without trusted documents that pass the base rules there is none.
+    """
+    measured = measure_documents(having(docs.select("doc_id", "text"), trusted), target, raw, left_out=True)
+    low = measured.where("NOT base_failed").agg(F.percentile_approx("ratio", LOW_QUANTILE, 10_000)).first()[0]
+    return -np.inf if low is None else low - MARGIN
+
+
+def apply_quality_rules(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """One row per document: its statistics, ``ratio``, ``base_failed`` and ``kept``.
+
+    A document fails the base rules with under 50 words or with more than
+    half of its words in repeated three-word windows. Of the others, those
+    whose mean log ratio reaches ``least_ratio`` are kept. ``trusted`` has
+    the doc_id of trusted documents. Null and empty texts have no words and
+    fail; repeated rows give repeated results.
+    """
+    target, raw = count_ngrams(docs, trusted)
+    kept = ~F.col("base_failed") & (F.col("ratio") >= float(least_ratio(docs, trusted, target, raw)))
+    return measure_documents(docs, target, raw).withColumn("kept", kept)
