@@ -27,8 +27,10 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 #: Credential words with a value behind them, more widely than ``assign``: further names, any printable value.
+#: A value in quotes ends at the matching one, any other at white space or a quote.
 _CONTEXT = re.compile(
-    r"""(?:passw(?:or)?d|passphrase|passcode|pwd|secret|token|api[_-]?key|private[_-]?key|access[_-]?key|credentials?)["']?\x20*(?:[:=]|\bis\b)\x20*["']?([!-~]+)""",
+    r"""(?:passw(?:or)?d|passphrase|passcode|pwd|secret|token|api[_-]?key|private[_-]?key|access[_-]?key|credentials?)["']?\x20*(?:[:=]|\bis\b)\x20*"""
+    r"""(?:"(?!\s)((?:[^"\\\n]|\\.)+)(?<!\s)"|'(?!\s)((?:[^'\\\n]|\\.)+)(?<!\s)'|["']?([!#-&(-~]+))""",
     re.I | re.A,
 )
 #: One of these is in every text that the two patterns above match.
@@ -112,9 +114,9 @@ def find_secrets(text: str | None, min_bits: float = 40.0) -> list[tuple[str, in
     if any(word in lower for word in _NEEDED):
         found += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
         for m in _CONTEXT.finditer(text):
-            value = m[1].rstrip("\"'`,;.)]}>")
+            value = m[3].rstrip("`,;.)]}>") if m[3] else m[m.lastindex]
             if len(value) >= 6 and guess_bits(value) >= min_bits:
-                found.append(("guess", m.start(1), m.start(1) + len(value)))
+                found.append(("guess", m.start(m.lastindex), m.start(m.lastindex) + len(value)))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
