@@ -22,6 +22,8 @@ from trafficlens.llm.line_dedup import drop_lines, keep_bitmaps
 from trafficlens.llm.packing import pack_documents
 from trafficlens.llm.words import checkpoint_root
 
+#: Characters of a line that counts as a long passage, some 40 words.
+LONG_LINE = 250
 #: Least mean probability of a document's language.
 MIN_LANGUAGE_SCORE = 0.3
 
@@ -32,17 +34,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     return without(docs, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE)))
 
 
-def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without lines that ten or more share; the first document keeps them, and emptied ones go."""
-    kept = drop_lines(docs, keep_bitmaps(docs, min_docs=10, keep_first=True))
+def without_shared_lines(docs: DataFrame, min_docs: int, min_chars: int = 1) -> DataFrame:
+    """Documents without lines that ``min_docs`` or more share; the first document keeps them, and emptied ones go."""
+    kept = drop_lines(docs, keep_bitmaps(docs, min_docs, keep_first=True, min_chars=min_chars))
     kept = kept.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     changed = {"text": F.col("text"), "n_chars": F.when(F.col("n_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("doc.n_chars"))}
     return kept.select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Documents without lines that ten or more share."""
+    return without_shared_lines(docs, min_docs=10)
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    return without(docs, similar_groups(docs).where("component_id <> doc_id"))
+    """The document with the smallest id of each group of near-duplicates, without long passages that another one has.
+
+    The passages go last: without them, near-duplicates would no longer be
+    similar, and what differs in them by a word would stay twice.
+    """
+    kept = without(docs, similar_groups(docs).where("component_id <> doc_id"))
+    return without_shared_lines(kept, min_docs=2, min_chars=LONG_LINE)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
