@@ -17,21 +17,27 @@ from pyspark.sql import functions as F
 from trafficlens.llm.decontaminate import find_passages
 from trafficlens.llm.ids import without
 from trafficlens.llm.jaccard_join import similar_groups
-from trafficlens.llm.language import UNKNOWN, identify_language, train_language_model
+from trafficlens.llm.language import UNKNOWN, identify_language, score_limits, train_language_model
 from trafficlens.llm.line_dedup import drop_lines, keep_bitmaps
 from trafficlens.llm.packing import pack_documents
+from trafficlens.llm.queries import fold
 from trafficlens.llm.words import checkpoint_root
 
 #: Characters of a line that counts as a long passage, some 40 words.
 LONG_LINE = 250
-#: Least mean probability of a document's language.
-MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones have; texts without letters go."""
-    found = identify_language(docs, train_language_model(docs))
-    return without(docs, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE)))
+    """Documents in a language that the labelled ones have; texts without letters go.
+
+    A fifth of the documents is held out from training and tells which
+    scores texts in a known language have.
+    """
+    model = train_language_model(docs.where(fold(5) != 0))
+    rejected = F.col("lang_pred") == UNKNOWN
+    for lang, limit in score_limits(docs.where(fold(5) == 0), model).items():
+        rejected |= (F.col("lang_pred") == lang) & (F.col("score") < limit)
+    return without(docs, identify_language(docs, model).where(rejected))
 
 
 def without_shared_lines(docs: DataFrame, min_docs: int, min_chars: int = 1) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -30,3 +32,13 @@ def test_long_passages_stay_once(spark):
     found = {r.doc_id: (r.text, r.n_chars) for r in pipeline.keep_one_of_similar(spark, docs, "").collect()}
     expected = {1: f"{own[0]}\n{passage}", 2: own[1], 3: "\n".join(lines)}
     assert found == {i: (t, len(t)) for i, t in expected.items()}
+
+
+def test_languages_that_were_not_learned_go(spark, data_root):
+    """English documents without a label among labelled ones in three other languages."""
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").where("length(text) > 200")
+    known = docs.withColumn("lang", F.when(F.col("lang") != "en", F.col("lang")))
+    count = lambda df: {r.known: r["count"] for r in df.groupBy(F.col("lang").isNotNull().alias("known")).count().collect()}
+    before, after = count(known), count(pipeline.keep_known_languages(spark, known, ""))
+    assert after[True] > 0.98 * before[True]
+    assert after.get(False, 0) < 0.1 * before[False]

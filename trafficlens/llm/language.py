@@ -27,6 +27,10 @@ HIDDEN = 8
 #: Most documents of each language that are fetched for training.
 SAMPLE_ROWS = 800
 UNKNOWN = "und"
+#: Share of held-out documents whose score may lie below the limit's starting point.
+LOW_QUANTILE = 0.01
+#: How far the limit lies below that quantile, as a share of the way to the score of a text that is like all languages.
+MARGIN = 0.1
 #: Stands for the places of a window behind the end of its text.
 PAD = 256
 _LETTER = regex.compile(r"\p{L}")
@@ -216,3 +220,17 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(identify, schema)
+
+
+def score_limits(held_out: DataFrame, model: LanguageModel | None) -> dict[str, float]:
+    """The score that texts in each language reach, from labelled documents that the model hasn't learned.
+
+    The score is never below one divided by the number of languages, so the
+    limit is set between that and what the documents have. A model of a
+    single language gives every text the same score, and has no limit.
+    """
+    if model is None or len(model.languages) < 2:
+        return {}
+    found = identify_language(held_out.where("lang IS NOT NULL"), model).where(F.col("lang_pred") != UNKNOWN)
+    rows = found.groupBy("lang_pred").agg(F.percentile_approx("score", LOW_QUANTILE, 10_000).alias("low")).collect()
+    return {row.lang_pred: row.low - MARGIN * (row.low - 1 / len(model.languages)) for row in rows}
