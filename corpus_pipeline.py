@@ -4,7 +4,8 @@ Each stage takes (spark, docs, base_dir), works on all documents that the one
 before it kept, and returns them with the columns of ``documents``; the last
 one returns the pieces of packed sequences. ``run`` writes every stage as
 Parquet in the shared checkpoint folder and reads it again for the next one.
-Rows with equal doc_id count as one document.
+Rows are told apart by doc_id and text, so a row without an id is a document
+like any other; of equal rows one stays.
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm.decontaminate import find_passages
-from trafficlens.llm.ids import without
+from trafficlens.llm.ids import keyed, one_of_each, row_key, without
 from trafficlens.llm.jaccard_join import similar_groups
 from trafficlens.llm.language import UNKNOWN, identify_language, score_limits, train_language_model
 from trafficlens.llm.line_dedup import drop_lines, keep_bitmaps
 from trafficlens.llm.packing import pack_documents
 from trafficlens.llm.queries import fold
-from trafficlens.llm.words import checkpoint_root
+from trafficlens.llm.words import checkpoint_root, checkpointed
 
 #: Characters of a line that counts as a long passage, some 40 words.
 LONG_LINE = 250
@@ -37,7 +38,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     rejected = F.col("lang_pred") == UNKNOWN
     for lang, limit in score_limits(docs.where(fold(5) == 0), model).items():
         rejected |= (F.col("lang_pred") == lang) & (F.col("score") < limit)
-    return without(docs, identify_language(docs, model).where(rejected))
+    return without(docs, identify_language(keyed(docs), model).where(rejected))
 
 
 def without_shared_lines(docs: DataFrame, min_docs: int, min_chars: int = 1) -> DataFrame:
@@ -59,13 +60,19 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     The passages go last: without them, near-duplicates would no longer be
     similar, and what differs in them by a word would stay twice.
     """
-    kept = without(docs, similar_groups(docs).where("component_id <> doc_id"))
+    rows = docs.groupBy(row_key().alias("row_key")).agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
+    groups = similar_groups(keyed(docs)).select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    rows = checkpointed(rows.join(groups, "row_key"))
+    first = rows.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row_key")).alias("first")).select("first.row_key")
+    gone = rows.join(first, "row_key", "left_anti").select(F.col("row_key").alias("doc_id"))
+    repeated = rows.where("n > 1").join(first, "row_key", "left_semi").select(F.col("row_key").alias("doc_id"))
+    kept = without(docs, gone.union(repeated)).union(one_of_each(docs, repeated))
     return without_shared_lines(kept, min_docs=2, min_chars=LONG_LINE)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without a passage of an evaluation item."""
-    return without(docs, find_passages(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet")))
+    return without(docs, find_passages(keyed(docs), spark.read.parquet(f"{base_dir}/benchmark.parquet")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

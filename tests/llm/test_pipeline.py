@@ -42,3 +42,18 @@ def test_languages_that_were_not_learned_go(spark, data_root):
     before, after = count(known), count(pipeline.keep_known_languages(spark, known, ""))
     assert after[True] > 0.98 * before[True]
     assert after.get(False, 0) < 0.1 * before[False]
+
+
+def test_rows_without_id_and_equal_rows(spark, tmp_path):
+    """Rows without an id are judged one by one, and of equal rows one stays."""
+    rnd = random.Random(43)
+    a, b, c, item = (sentence(rnd, 60) for _ in range(4))
+    docs = table(spark, [(None, a), (7, a), (None, b), (None, b), (5, c), (5, c), (5, item)])
+    found = sorted(((r.doc_id, r.text) for r in pipeline.keep_one_of_similar(spark, docs, "").collect()), key=str)
+    assert found == sorted([(7, a), (None, b), (5, c), (5, item)], key=str)
+    spark.createDataFrame([(1, a)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = [r.text for r in pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()]
+    assert sorted(left) == sorted([b, b, c, c, item])
+    labelled = table(spark, [(i, sentence(rnd, 20)) for i in range(40)])
+    letterless = table(spark, [(None, "123 456"), (None, "some words")])
+    assert [r.text for r in pipeline.keep_known_languages(spark, labelled.union(letterless), "").where("doc_id IS NULL").collect()] == ["some words"]

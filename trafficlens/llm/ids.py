@@ -1,8 +1,8 @@
-"""Joins of documents with a list of document ids."""
+"""Joins of documents with a list of document ids or of row keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .words import checkpointed
@@ -24,9 +24,25 @@ def marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(found, "doc_id", "left").withColumn("is_marked", F.coalesce("is_marked", F.lit(False)))
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id isn't in the list."""
-    return docs.join(_distinct(ids.where("doc_id IS NOT NULL")), "doc_id", "left_anti")
+def row_key() -> Column:
+    """Hash of a document's id and text: never null, and equal for equal rows only."""
+    return F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """The texts with their row keys as ``doc_id``, so that results tell rows apart that have no id or the same one."""
+    return docs.select(row_key().alias("doc_id"), "text")
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose row key isn't in the list, a table with the keys as ``doc_id``."""
+    return docs.withColumn("row_key", row_key()).join(_distinct(keys).withColumnRenamed("doc_id", "row_key"), "row_key", "left_anti").select(*docs.columns)
+
+
+def one_of_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One document for each row key in the list."""
+    found = docs.withColumn("row_key", row_key()).join(_distinct(keys).withColumnRenamed("doc_id", "row_key"), "row_key", "left_semi")
+    return found.dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def having(docs: DataFrame, ids: DataFrame) -> DataFrame:
