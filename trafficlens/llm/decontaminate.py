@@ -35,13 +35,14 @@ def fingerprint(hashes: np.ndarray) -> np.ndarray:
 class ItemIndex:
     """Fingerprints and shingles of evaluation items."""
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, texts: list[str], total: int, shared: tuple[np.ndarray, np.ndarray]):
+        """Index of some of ``total`` items; ``shared`` are the sorted shingles that several of all items have, and how many."""
         words = find_words(pa.array(texts, pa.string()), lower=True)
         sets = [np.unique(chain(words.of(i), SHINGLE_WORDS)) for i in range(len(texts))]
         self.sizes = np.diff(words.bounds)
-        self.shingles, counts = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_counts=True)
-        self.rare = np.log1p(len(texts))
-        self.weights = np.log1p(len(texts) / counts)
+        self.shingles, counts = shared
+        self.rare = np.log1p(total)
+        self.weights = np.log1p(total / counts)
         self.sets = sets
         flat = [chain(words.of(i), SHINGLE_WORDS) for i in range(len(texts))]
         places = np.concatenate([np.arange(len(x)) for x in flat] or [np.empty(0, np.int64)])
@@ -74,6 +75,8 @@ class ItemIndex:
 
     def weight(self, shingles: np.ndarray) -> float:
         """Sum of weights; shingles that few items have weigh more."""
+        if not len(self.shingles):
+            return float(self.rare * len(shingles))
         at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
         return float(np.where(self.shingles[at] == shingles, self.weights[at], self.rare).sum())
 
@@ -101,6 +104,22 @@ class ItemIndex:
         return set(zip(text[inside].tolist(), begin[inside].tolist(), end[inside].tolist()))
 
 
+def shared_shingles(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted shingles that two or more items have, and how many have each. All others weigh the same."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                words = find_words(part.column("text"), lower=True)
+                sets = [np.unique(chain(words.of(i), SHINGLE_WORDS)) for i in range(part.num_rows)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], ["shingle"])
+
+    counts = items.select("text").mapInArrow(split, "shingle long").groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").toArrow()
+    keys = counts["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], counts["n"].to_numpy()[order]
+
+
 def find_passages(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """One row per document and item found in it: doc_id, item_id, start_word, n_words, similarity.
 
@@ -110,13 +129,16 @@ def find_passages(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8
     words have no shingle and are never found, null texts hold nothing, and
     repeated rows give repeated results.
     """
-    blocks = -(-items.count() // BLOCK_ITEMS)
+    items = items.where("text IS NOT NULL")
+    total = items.count()
+    blocks = -(-total // BLOCK_ITEMS)
+    shared = shared_shingles(items)
     schema = T.StructType([docs.schema["doc_id"], items.schema["item_id"], T.StructField("start_word", T.LongType()), T.StructField("n_words", T.LongType()), T.StructField("similarity", T.DoubleType())])
     found = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
-        rows = items.where("text IS NOT NULL").where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text").collect()
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text").collect()
         if rows:
-            part = _search(docs, [r.item_id for r in rows], ItemIndex([r.text for r in rows]), schema, min_similarity)
+            part = _search(docs, [r.item_id for r in rows], ItemIndex([r.text for r in rows], total, shared), schema, min_similarity)
             found = part if blocks == 1 else found.union(part)
     return found
 
