@@ -13,7 +13,7 @@ from trafficlens.plans import outputs
 from trafficlens.plans.pages import session_rollup_table
 from trafficlens.sources import storage
 from trafficlens.sources.schemas import PAGEVIEWS_SCHEMA
-from trafficlens.sources.tables import SchemaMismatch, read_table
+from trafficlens.sources.tables import SchemaMismatch, read_checked, read_table
 from trafficlens.streaming.sources import read_stream
 
 
@@ -23,6 +23,7 @@ def rows(df):
 
 def test_versions_never_overwrite(spark, out_root):
     root = f"{out_root}/t"
+    assert storage.latest_path(spark, root) is None
     first = storage.write_version(spark.range(3), root)
     second = storage.write_version(spark.range(5), root)
     assert first != second
@@ -30,17 +31,22 @@ def test_versions_never_overwrite(spark, out_root):
     assert spark.read.parquet(first).count() == 3
 
 
-def test_commits_are_found_by_label(spark, out_root):
-    assert not storage.is_committed(spark, out_root, "b1")
-    path = storage.write_version(spark.range(1), out_root, storage.new_version("b1"))
-    assert storage.is_committed(spark, out_root, "b1")
-    assert not storage.is_committed(spark, out_root, "b10")
-    assert storage.committed_paths(spark, out_root) == [path]
+def test_incomplete_folders_are_not_read(spark, out_root):
+    """A folder without its success mark is what a job that died leaves."""
+    done = storage.write_version(spark.range(3), f"{out_root}/b1")
+    died = storage.write_version(spark.range(5), f"{out_root}/b10")
+    os.remove(f"{died}/_SUCCESS")
+    assert {label: path.removeprefix("file:") for label, path in storage.batches(spark, out_root).items()} == {"b1": done}
+    assert storage.read_latest(spark, f"{out_root}/b10") is None
+    # A second attempt at a batch doesn't replace the first one, which others may have read.
+    storage.write_version(spark.range(9), f"{out_root}/b1")
+    assert storage.batches(spark, out_root)["b1"].endswith(done)
 
 
 def test_upsert_merges_batches_idempotently(spark, out_root):
     store = f"{out_root}/rollup"
     pv = spark.createDataFrame(PAGEVIEWS, PAGEVIEWS_SCHEMA)
+    assert outputs.read_stored_rollup(spark, store).count() == 0
     # Pageview 7 (session 5's lowest id) arrives late; pageview 5 comes twice.
     late = pv.where(F.col("website_pageview_id").isin(7, 5))
     rest = pv.where(~F.col("website_pageview_id").isin(7))
@@ -56,15 +62,17 @@ def test_upsert_merges_batches_idempotently(spark, out_root):
 
 def test_upsert_resumes_after_stop(spark, out_root):
     store = f"{out_root}/rollup"
+    # Made-up second month, so that there are two batches.
     pv = spark.createDataFrame(PAGEVIEWS, PAGEVIEWS_SCHEMA)
-    batches = outputs.monthly_batches(pv.where(F.col("website_pageview_id") <= 6)) + [
-        ("late", pv.where(F.col("website_pageview_id") > 6))
-    ]
-    label, batch = batches[0]
-    outputs.merge_pageview_batch(spark, store, batch, label)
-    # A rerun of the whole list skips the merged batch and merges the rest.
-    result = outputs.upsert_session_rollup(spark, batches, store)
-    assert rows(result) == rows(session_rollup_table(pv))
+    july = pv.selectExpr("website_pageview_id + 100 AS website_pageview_id", "created_at + INTERVAL 30 DAYS AS created_at", "website_session_id", "pageview_url")
+    both = pv.unionByName(july)
+    first = outputs.pageview_months(both)[0]
+    outputs.merge_pageview_batch(spark, store, first.pageviews, first.contents)
+    before = storage.batches(spark, store)
+    # A rerun of the whole table skips the merged month and merges the other.
+    result = outputs.upsert_session_rollup(both, store)
+    assert rows(result) == rows(session_rollup_table(both))
+    assert before.items() < storage.batches(spark, store).items()
 
 
 def test_clean_and_validate(spark, out_root):
@@ -94,15 +102,6 @@ def test_partition_by_date_layout_and_rerun(spark, out_root):
     assert pruned.count() == 4
 
 
-def test_schema_mismatch_fails(spark, tmp_path):
-    base = str(tmp_path)
-    spark.createDataFrame([(1, "x")], "website_pageview_id string, pageview_url string").write.parquet(
-        f"{base}/web_pageviews.parquet"
-    )
-    with pytest.raises(SchemaMismatch):
-        read_table(spark, base, "web_pageviews")
-
-
 def test_report_writes_every_analysis(spark, data_root, out_root):
     from trafficlens import jobs
     from trafficlens.plans.report import report_analyses
@@ -128,87 +127,77 @@ def test_cli_lists_jobs(capsys):
     assert "bounce_rate" in listed and "stream_top_pages" in listed
 
 
-def test_upsert_reads_only_the_batch_days_of_seen_ids(spark, out_root):
-    """Seen ids are laid out by day; a repeat in a later batch is still
-    skipped, and an id of another day does not need to be read."""
-    import os
-
+def test_stored_rows_hold_bounded_days_of_a_session(spark, out_root, monkeypatch):
+    """A day of one session takes several rows once it has many pageviews."""
+    monkeypatch.setattr(outputs, "ROW_IDS", 4)
     store = f"{out_root}/rollup"
     pv = spark.createDataFrame(PAGEVIEWS, PAGEVIEWS_SCHEMA)
-    first = pv.where(F.col("website_pageview_id") <= 8)
-    # The second batch repeats pageviews 7 and 8 (same day as the first
-    # delivery) and brings the rest.
-    second = pv.where(F.col("website_pageview_id") >= 7)
-    assert outputs.merge_pageview_batch(spark, store, first, "a")
-    seen_root = [p for p in storage.committed_paths(spark, store)][0] + "/seen"
-    days = sorted(d for d in os.listdir(seen_root.removeprefix("file:")) if d.startswith("day="))
-    assert days == ["day=2012-06-02", "day=2012-06-03", "day=2012-06-04", "day=2012-06-06"]
-    assert outputs.merge_pageview_batch(spark, store, second, "b")
-    assert rows(outputs.read_stored_rollup(spark, store)) == rows(session_rollup_table(pv))
-
-
-def test_stored_rollup_compaction(spark, out_root, monkeypatch):
-    """Batches write only their deltas; once more than the set number of
-    deltas await merging a full rollup is written, and reads over a full
-    rollup plus later deltas equal the rollup of all pageviews."""
-    monkeypatch.setattr(outputs, "COMPACT_AFTER_DELTAS", 2)
-    store = f"{out_root}/rollup"
-    pv = spark.createDataFrame(PAGEVIEWS, PAGEVIEWS_SCHEMA)
-    # One pageview per batch, in an order that lowers session 5's first id late.
-    ids = [r[0] for r in PAGEVIEWS if r[0] != 7] + [7]
-    for n, pvid in enumerate(ids, start=1):
-        batch = pv.where(F.col("website_pageview_id") == pvid)
-        assert outputs.merge_pageview_batch(spark, store, batch, f"b{n:02d}")
-        full, covered = outputs._newest_full(spark, store)
-        assert n - len(covered) <= 2
-        upto = pv.where(F.col("website_pageview_id").isin(ids[:n]))
-        if n in (3, 8, len(ids)):
-            assert rows(outputs.read_stored_rollup(spark, store)) == rows(session_rollup_table(upto))
-    assert covered
-    assert outputs.compact_stored_rollup(spark, store) is not None
-    assert outputs._newest_full(spark, store)[1] == set(storage.committed_paths(spark, store))
+    # The second batch repeats pageviews 7 and 8 and brings the rest.
+    assert outputs.merge_pageview_batch(spark, store, pv.where("website_pageview_id <= 8"), "a")
+    stored = spark.read.parquet(storage.batches(spark, store)["a"])
+    assert rows(stored.where("website_session_id = 2").selectExpr("string(day)", "pageview_ids")) == [
+        ("2012-06-03", [2, 3]),
+        ("2012-06-03", [4, 5]),
+    ]
+    assert outputs.merge_pageview_batch(spark, store, pv.where("website_pageview_id >= 7"), "b")
     assert rows(outputs.read_stored_rollup(spark, store)) == rows(session_rollup_table(pv))
 
 
 def test_upsert_merges_rows_that_a_merged_month_gained(spark, out_root):
     store = f"{out_root}/rollup"
     pv = spark.createDataFrame(PAGEVIEWS, PAGEVIEWS_SCHEMA)
-    outputs.upsert_session_rollup(spark, outputs.monthly_batches(pv.where("website_pageview_id % 2 = 0")), store)
-    result = outputs.upsert_session_rollup(spark, outputs.monthly_batches(pv), store)
+    outputs.upsert_session_rollup(pv.where("website_pageview_id % 2 = 0"), store)
+    result = outputs.upsert_session_rollup(pv, store)
     assert rows(result) == rows(session_rollup_table(pv))
-    before = storage.committed_paths(spark, store)
-    outputs.upsert_session_rollup(spark, outputs.monthly_batches(pv), store)
-    assert storage.committed_paths(spark, store) == before
+    before = storage.batches(spark, store)
+    outputs.upsert_session_rollup(pv, store)
+    assert storage.batches(spark, store) == before and len(before) == 2
 
 
-def test_stored_rollup_when_the_clock_steps_back(spark, out_root, monkeypatch):
-    """A full rollup names the batches it covers, so their order in time doesn't matter."""
-    monkeypatch.setattr(outputs, "COMPACT_AFTER_DELTAS", 2)
-    now = storage.time.time()
-    hours = iter(range(0, -10_000, -1))
-    monkeypatch.setattr(storage.time, "time", lambda: now + 3600 * next(hours))
-    store = f"{out_root}/rollup"
-    pv = spark.createDataFrame(PAGEVIEWS, PAGEVIEWS_SCHEMA)
-    for k in range(5):
-        assert outputs.merge_pageview_batch(spark, store, pv.where(F.col("website_pageview_id") % 5 == k), f"b{k}")
-    assert rows(outputs.read_stored_rollup(spark, store)) == rows(session_rollup_table(pv))
+def test_intake_fails_when_one_file_lacks_a_column(spark, sf001, out_root):
+    """A report reads one footer; the intake checks every file."""
+    base = f"{out_root}/in"
+    for name in ("web_sessions", "web_orders"):
+        read_table(spark, sf001, name).write.parquet(f"{base}/{name}.parquet")
+    path = f"{base}/web_pageviews.parquet"
+    pv = spark.createDataFrame(PAGEVIEWS, PAGEVIEWS_SCHEMA).coalesce(1)
+    pv.write.parquet(path)
+    assert {r["table_name"]: r["row_count"] for r in outputs.ingest_web_tables(spark, base, f"{out_root}/a").table.collect()}["web_pageviews"] == len(PAGEVIEWS)
+    pv.drop("pageview_url").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="missing column pageview_url"):
+        outputs.ingest_web_tables(spark, base, f"{out_root}/b")
+    assert storage.latest_path(spark, f"{out_root}/b/web_pageviews") is None
 
 
-def test_missing_column_fails_in_any_file(spark, out_root):
-    """In one part file of several, in a table that was replaced, and in a stream."""
+def test_intake_fails_when_one_file_has_another_type(spark, out_root):
     path = f"{out_root}/web_pageviews.parquet"
     pv = spark.createDataFrame(PAGEVIEWS, PAGEVIEWS_SCHEMA).coalesce(1)
     pv.write.parquet(path)
-    assert read_table(spark, out_root, "web_pageviews").count() == len(PAGEVIEWS)
-    pv.drop("pageview_url").write.mode("append").parquet(path)
-    with pytest.raises(SchemaMismatch, match="missing column pageview_url"):
-        read_table(spark, out_root, "web_pageviews")
-    pv.drop("pageview_url").write.mode("overwrite").parquet(path)
+    pv.withColumn("website_session_id", F.col("website_session_id").cast("int")).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="different types"):
+        read_checked(spark, out_root, "web_pageviews")
+
+
+def test_reports_and_streams_fail_on_another_schema(spark, out_root):
+    pv = spark.createDataFrame(PAGEVIEWS, PAGEVIEWS_SCHEMA)
+    pv.drop("pageview_url").write.parquet(f"{out_root}/web_pageviews.parquet")
     for read in (read_table, read_stream):
-        with pytest.raises(SchemaMismatch):
+        with pytest.raises(SchemaMismatch, match="missing column pageview_url"):
             read(spark, out_root, "web_pageviews")
 
 
+def test_opening_a_table_takes_the_same_jobs_for_many_files(spark, out_root):
+    pv = spark.createDataFrame(PAGEVIEWS * 8, PAGEVIEWS_SCHEMA)
+    jobs = {}
+    for files in (1, 60):
+        pv.repartition(files).write.parquet(f"{out_root}/{files}/web_pageviews.parquet")
+        spark.sparkContext.setJobGroup(f"open-{files}", "open a table")
+        assert read_table(spark, f"{out_root}/{files}", "web_pageviews").columns == pv.columns
+        jobs[files] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"open-{files}"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] == jobs[60]
+
+
 def test_large_day_is_written_by_several_tasks(spark, out_root):
     """Made-up pageviews of one day; the counts stay with the result."""
     day = spark.range(60_000).selectExpr("id AS website_pageview_id", "TIMESTAMP_NTZ'2012-06-02 10:00:00' AS created_at", "id % 3 AS website_session_id", "repeat(sha2(string(id), 256), 3) AS pageview_url")

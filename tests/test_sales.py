@@ -3,6 +3,7 @@ All rows are made up for the tests."""
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -13,6 +14,7 @@ from trafficlens.functions.urls import page_of, query_of
 from trafficlens.plans import outputs, pages, sales
 from trafficlens.sources import storage
 from trafficlens.sources.schemas import ORDER_ITEMS_SCHEMA, PAGEVIEWS_SCHEMA
+from trafficlens.sources.tables import read_table
 
 # Order 1 holds product 7 twice and a free gift, order 3 an item of unknown cost, order 9 is unknown.
 ITEMS = [
@@ -96,17 +98,31 @@ def test_page_spelling(spark):
     assert df.where(~page_of(F.col("page")).eqNullSafe(F.col("page"))).count() == 0
 
 
-def test_expire_keeps_the_newest_versions(spark, out_root):
-    versions = storage.RunVersions(spark, out_root)
-    for n in (1, 2, 3):
-        versions.write(spark.range(n))
-    other = storage.write_version(spark.range(9), out_root)
-    assert versions.expire(keep=2) == [1]
-    assert versions.expire(keep=2) == []
-    assert {n: spark.read.parquet(p).count() for n, p in versions.readable().items()} == {2: 2, 3: 3}
-    assert not os.path.exists(versions.written[0]) and os.path.exists(other)
+def test_only_folders_of_this_run_are_removed(spark, out_root):
+    folders = storage.OwnFolders(spark)
+    own, other = folders.write(spark.range(1), out_root, "a"), storage.write_version(spark.range(9), out_root)
+    assert folders.remove(own) and not folders.remove(own) and not folders.remove(other)
+    assert not os.path.exists(own) and os.path.exists(other)
+
+
+def _stored(root):
+    return sorted(os.path.dirname(path) for path in glob.glob(f"{root}/*/*/_SUCCESS"))
+
+
+def test_repeated_runs_leave_the_newest_versions(spark, sf001, out_root):
+    """Five runs leave what one leaves, and a table that grows goes on from there."""
+    pv = read_table(spark, sf001, "web_pageviews").where("website_session_id % 50 = 0")
+    runs = [sorted(map(tuple, outputs.expire_stored_versions(pv.where("created_at < '2012-08-01'"), out_root).collect())) for _ in range(5)]
+    assert runs[0] == runs[4] and [r[0] for r in runs[0]] == [4, 5]
+    before = _stored(out_root)
+    assert len(before) == 2 and outputs.superseded_versions(pv.where("created_at < '2012-08-01'"), out_root) == []
+    assert [spark.read.parquet(path).count() for path in before] == [r[2] for r in runs[0]]
+    grown = outputs.expire_stored_versions(pv.where("created_at < '2012-09-01'"), out_root).collect()
+    assert [r[0] for r in grown] == [5, 6] and set(before) < set(_stored(out_root)) and len(_stored(out_root)) == 3
+    left = outputs.superseded_versions(pv.where("created_at < '2012-09-01'"), out_root)
+    assert [path.removeprefix("file:") for path in left] == before[:1]
     with pytest.raises(ValueError):
-        versions.expire(keep=0)
+        outputs.expire_stored_versions(pv, out_root, keep=0)
 
 
 def test_stored_versions_of_few_and_no_months(spark, out_root):

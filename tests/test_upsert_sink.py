@@ -1,5 +1,5 @@
-"""The upsert sink keeps the newest row per key across batches, replays
-and compactions: compared with a plain dictionary updated batch by batch."""
+"""The upsert sink keeps the newest row per key across batches and
+replays: compared with a plain dictionary updated batch by batch."""
 
 from __future__ import annotations
 
@@ -28,41 +28,18 @@ def _read(spark, sink):
     return sorted((tuple(r) for r in sink.read(spark).select("url", "views", "last_id").collect()), key=repr)
 
 
-def test_newest_row_per_key_with_compaction_and_replay(spark, tmp_path):
+def test_newest_row_per_key_with_replay(spark, tmp_path):
     sink = UpsertSink(str(tmp_path / "sink"), ["url"])
     assert sink.read(spark) is None
-    assert sink.compact(spark) is None
     for i, batch in enumerate(BATCHES[:2]):
         sink(spark.createDataFrame(batch, SCHEMA), i)
     assert _read(spark, sink) == _expected(2)
 
-    assert sink.compact(spark) is not None
-    assert _read(spark, sink) == _expected(2)
-
-    # A replay of an already committed batch is ignored.
+    # A replay of a stored batch is ignored.
     sink(spark.createDataFrame([("/home", 99, 99)], SCHEMA), 1)
     assert _read(spark, sink) == _expected(2)
 
-    for i, batch in enumerate(BATCHES[2:], start=2):
-        sink(spark.createDataFrame(batch, SCHEMA), i)
-    assert _read(spark, sink) == _expected(4)
-
-    # A second compaction covers the first one and the later batches.
-    sink.compact(spark)
-    assert _read(spark, sink) == _expected(4)
-    sink(spark.createDataFrame([("/cart", 7, 50)], SCHEMA), 4)
-    want = {r[0]: r for r in _expected(4)}
-    want["/cart"] = ("/cart", 7, 50)
-    assert _read(spark, sink) == sorted(want.values(), key=repr)
-
-
-def test_pending_batches_counts_what_compaction_has_not_covered(spark, tmp_path):
-    sink = UpsertSink(str(tmp_path / "sink"), ["url"])
-    for i, batch in enumerate(BATCHES[:3]):
+    # Batch 10 is newer than batch 9, also where names are compared as text.
+    for i, batch in enumerate(BATCHES[2:], start=9):
         sink(spark.createDataFrame(batch, SCHEMA), i)
-    assert sink.pending_batches(spark) == 3
-    sink.compact(spark)
-    assert sink.pending_batches(spark) == 0
-    sink(spark.createDataFrame(BATCHES[3], SCHEMA), 3)
-    assert sink.pending_batches(spark) == 1
     assert _read(spark, sink) == _expected(4)

@@ -337,8 +337,7 @@ def upsert_session_rollup(
     spark: SparkSession, base_dir: str, output_root: str | None = None
 ) -> DataFrame:
     store = _root(spark, "upsert_session_rollup", base_dir, output_root)
-    batches = outputs.monthly_batches(_pageviews(spark, base_dir))
-    return outputs.upsert_session_rollup(spark, batches, store)
+    return outputs.upsert_session_rollup(_pageviews(spark, base_dir), store)
 
 
 def standardize_pageviews(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:

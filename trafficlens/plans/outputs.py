@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from trafficlens.plans.pages import session_rollup_table
 from trafficlens.plans.sales import order_facts
 from trafficlens.sources import storage
 from trafficlens.sources.schemas import TABLE_SCHEMAS
-from trafficlens.sources.tables import read_table
+from trafficlens.sources.tables import SchemaMismatch, read_checked
 
 SID = "website_session_id"
 PVID = "website_pageview_id"
@@ -111,20 +110,26 @@ def partition_pageviews_by_date(pageviews: DataFrame, root: str) -> Written:
 
 def ingest_web_tables(spark: SparkSession, base_dir: str, root: str) -> Written:
     """Read the three raw tables with their declared schemas, fail on a
-    missing or retyped column, write each as a table and summarise them.
+    column that any file lacks or stores with another type, write each as a
+    table and summarise them.
 
     Returns, per table, the rows read, the distinct values of its id column
     and the rows whose id is NULL.
     """
     summaries = []
     version = storage.new_version()
+    folders = storage.OwnFolders(spark)
     for name in INGESTED_TABLES:
-        declared = TABLE_SCHEMAS[name]
-        df = read_table(spark, base_dir, name).select(*declared.fieldNames())
-        written = storage.write_version(df, f"{root}/{name}", version)
+        df, check = read_checked(spark, base_dir, name)
+        written = folders.write(df, f"{root}/{name}", version)
+        try:
+            check()
+        except SchemaMismatch:
+            folders.remove(written)
+            raise
         stored = spark.read.parquet(written)
         stored.createOrReplaceTempView(name)
-        id_col = declared.fieldNames()[0]
+        id_col = df.columns[0]
         per_id = stored.groupBy(id_col).agg(F.count(F.lit(1)).alias("n"))
         null_ids = F.sum(F.when(F.col(id_col).isNull(), F.col("n")).otherwise(0))
         summaries.append(
@@ -180,21 +185,26 @@ ROLLUP_COLUMNS = [
     "last_pageview_at",
     "pageview_count",
 ]
+ROLLUP_SCHEMA = (
+    f"{SID} bigint, first_pageview_id bigint, landing_page string, "
+    "first_pageview_at timestamp_ntz, last_pageview_at timestamp_ntz, pageview_count bigint"
+)
+#: Stored batches also keep the ids of their pageviews and their calendar day.
+DAY = "day"
+BATCH_SCHEMA = f"{ROLLUP_SCHEMA}, pageview_ids array<bigint>, {DAY} date"
+#: Pageview ids that share a row of a stored batch, at most.
+ROW_IDS = 4096
 
 
-def merge_rollups(parts: list[DataFrame]) -> DataFrame:
-    """Merge per-session rollups of disjoint pageview sets by session id.
+def merge_rollups(rows: DataFrame) -> DataFrame:
+    """One row per session from rollup rows of disjoint pageview sets.
 
     The first pageview is the lowest id (its URL comes with it), times take
-    the earliest and latest value and counts add up.  Each part holds one
-    row per session, so a session has at most one row per part and no
-    session is hot.  The URL is taken by joining the merged rows back on
-    (session, lowest id), which is one row of one part because the parts'
-    pageviews are disjoint; the aggregate itself stays a hash aggregate.
+    the earliest and latest value and counts add up.  The URL is taken by
+    joining the merged rows back on (session, lowest id), which is one row
+    because the pageviews are disjoint; the aggregate itself stays a hash
+    aggregate.
     """
-    rows = reduce(DataFrame.unionByName, [p.select(*ROLLUP_COLUMNS) for p in parts])
-    if len(parts) == 1:
-        return rows
     merged = rows.groupBy(SID).agg(
         F.min("first_pageview_id").alias("first_pageview_id"),
         F.min("first_pageview_at").alias("first_pageview_at"),
@@ -205,111 +215,61 @@ def merge_rollups(parts: list[DataFrame]) -> DataFrame:
     return merged.join(landing, [SID, "first_pageview_id"], "inner").select(*ROLLUP_COLUMNS)
 
 
-# Seen pageview ids of the rollup store are laid out by this day column.
-SEEN_DAY = "day"
-SEEN_SCHEMA = f"{PVID} bigint, {SEEN_DAY} date"
-ROLLUP_SCHEMA = (
-    f"{SID} bigint, first_pageview_id bigint, landing_page string, "
-    "first_pageview_at timestamp_ntz, last_pageview_at timestamp_ntz, pageview_count bigint"
-)
-# A full rollup is written once more batch deltas than this await merging.
-COMPACT_AFTER_DELTAS = 16
-
-
-def _seen_ids(spark: SparkSession, paths: list[str], days: list) -> DataFrame:
-    """Seen pageview ids of the given days, over every committed batch.
-    Each batch's ids are their own day-partitioned folder, read with its
-    known schema and the day filter so that only those days' files are
-    read."""
-    parts = []
-    for path in paths:
-        seen = spark.read.schema(SEEN_SCHEMA).parquet(path)
-        parts.append(seen.where(F.col(SEEN_DAY).isin(days)).select(PVID))
-    return reduce(DataFrame.unionByName, parts)
+def _stored_batches(spark: SparkSession, store: str) -> DataFrame:
+    """Rows of all merged batches, read as one table."""
+    paths = list(storage.batches(spark, store).values())
+    return spark.read.schema(BATCH_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], BATCH_SCHEMA)
 
 
 def merge_pageview_batch(spark: SparkSession, store: str, batch: DataFrame, label: str) -> bool:
     """Merge one batch of pageviews into the stored session rollup.
 
-    The store keeps, per committed batch, the ids of the pageviews it
-    added and their per-session rollup (the batch's delta), so a batch
-    writes only its own sessions; a read merges the deltas (see
-    ``read_stored_rollup``).  A pageview already merged by an
-    earlier batch is skipped, so repeats across batches count once and
-    merging the same batch again changes nothing.  A batch whose label is
-    already committed is not merged again, which is how a stopped run
-    resumes.  Returns whether the batch was merged.
-
-    Seen ids are stored by calendar day of the pageview.  Copies of a
-    pageview are identical, time included, so a repeat can only match an
-    id of its own day: a batch reads the seen ids of its days only (the
-    list of days is fetched; it is bounded by the calendar), not every id
-    merged so far.
+    A batch is stored as rollup rows of its new pageviews, in a folder of
+    its own; ``read_stored_rollup`` groups the rows of all batches by
+    session.  A pageview that an earlier batch brought is skipped, so
+    repeats across batches count once.  A batch whose label is stored is
+    not merged again, which is how a stopped run resumes.  Returns whether
+    the batch was merged.
+
+    The rows also carry the ids of their pageviews, in order of the calendar
+    day.  Copies of a pageview are identical, time included, so a batch
+    looks up the ids of its own days only, however much is stored: Parquet
+    skips the others by its statistics (the list of days is fetched; it is
+    bounded by the calendar).  A row holds the
+    pageviews of one session, day and range of ids, so that a crawler's are
+    many rows.
     """
-    if storage.is_committed(spark, store, label):
+    if label in storage.batches(spark, store):
         return False
-    # Stored seen ids and deltas are read back with fixed schemas, so the
-    # batch is cast to the declared pageview columns first.
     batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS["web_pageviews"].fields])
-    fresh = distinct_pageviews(batch)
-    seen_paths = [f"{p}/seen" for p in storage.committed_paths(spark, store)]
-    if seen_paths:
-        days = [r["d"] for r in batch.select(calendar_date("created_at").alias("d")).distinct().collect()]
-        fresh = fresh.join(_seen_ids(spark, seen_paths, days), PVID, "left_anti")
-    # The new pageviews feed both the seen ids and the rollup delta; the
-    # checkpoint computes them once and ends their lineage.
-    fresh = fresh.checkpoint()
-    delta = session_rollup(fresh, deduplicated=True)
-    version = storage.new_version(label)
-    path = f"{store}/{version}"
-    seen_ids = fresh.select(PVID, calendar_date("created_at").alias(SEEN_DAY))
-    seen_ids.hint("rebalance", SEEN_DAY).write.mode("errorifexists").partitionBy(
-        SEEN_DAY
-    ).parquet(f"{path}/seen")
-    delta.select(*ROLLUP_COLUMNS).write.mode("errorifexists").parquet(f"{path}/delta")
-    storage.write_version_record(spark, store, version, path)
-    _, covered = _newest_full(spark, store)
-    if len(set(storage.committed_paths(spark, store)) - covered) > COMPACT_AFTER_DELTAS:
-        compact_stored_rollup(spark, store)
+    days = [r["d"] for r in batch.select(calendar_date("created_at").alias("d")).distinct().collect()]
+    seen = _stored_batches(spark, store).where(F.col(DAY).isin(days)).select(F.explode("pageview_ids").alias(PVID))
+    fresh = distinct_pageviews(batch).join(seen, PVID, "left_anti")
+    views = F.array_sort(F.collect_list(F.struct(PVID, "pageview_url")))
+    rows = (
+        fresh.groupBy(SID, calendar_date("created_at").alias(DAY), F.floor(F.col(PVID) / ROW_IDS).alias("_range"))
+        .agg(
+            views.alias("_views"),
+            F.min("created_at").alias("first_pageview_at"),
+            F.max("created_at").alias("last_pageview_at"),
+        )
+        .withColumns(
+            {
+                "first_pageview_id": F.col("_views")[0][PVID],
+                "landing_page": F.col("_views")[0]["pageview_url"],
+                "pageview_count": F.size("_views").cast("long"),
+                "pageview_ids": F.col(f"_views.{PVID}"),
+            }
+        )
+        .select(*ROLLUP_COLUMNS, "pageview_ids", DAY)
+    )
+    storage.write_version(rows.hint("rebalance", DAY).sortWithinPartitions(DAY), f"{store}/{label}")
     return True
 
 
-def _newest_full(spark: SparkSession, store: str) -> tuple[str | None, set[str]]:
-    """The newest full rollup and the batch folders that it covers, which are listed beside it."""
-    full = storage.latest_path(spark, f"{store}/_full")
-    if full is None:
-        return None, set()
-    return f"{full}/rollup", {r["path"] for r in spark.read.schema("path string").parquet(f"{full}/covers").collect()}
-
-
-def _rollup_parts(spark: SparkSession, store: str, batches: list[str]) -> list[DataFrame]:
-    """The newest full rollup and the deltas of the ``batches`` (committed
-    batch folders) that it does not cover."""
-    full, covered = _newest_full(spark, store)
-    read = spark.read.schema(ROLLUP_SCHEMA)
-    return ([read.parquet(full)] if full else []) + [read.parquet(f"{p}/delta") for p in batches if p not in covered]
-
-
-def read_stored_rollup(spark: SparkSession, store: str) -> DataFrame | None:
-    """The stored rollup: the newest full rollup merged with the deltas of
-    the batches that it does not cover, or None before the first batch."""
-    parts = _rollup_parts(spark, store, storage.committed_paths(spark, store))
-    return merge_rollups(parts) if parts else None
-
-
-def compact_stored_rollup(spark: SparkSession, store: str) -> str | None:
-    """Write the merged rollup as a full rollup with the list of batches it
-    covers; later reads start from it.  Nothing is deleted.  Returns its
-    folder, or None before the first batch."""
-    batches = storage.committed_paths(spark, store)
-    if not batches:
-        return None
-    version = storage.new_version()
-    path = f"{store}/_full/{version}"
-    merge_rollups(_rollup_parts(spark, store, batches)).write.mode("errorifexists").parquet(f"{path}/rollup")
-    spark.createDataFrame([(b,) for b in batches], "path string").coalesce(1).write.parquet(f"{path}/covers")
-    storage.write_version_record(spark, f"{store}/_full", version, path)
-    return path
+def read_stored_rollup(spark: SparkSession, store: str) -> DataFrame:
+    """The stored rollup: the rows of all merged batches, grouped by session."""
+    return merge_rollups(_stored_batches(spark, store).select(*ROLLUP_COLUMNS))
 
 
 def _month(created_at: str):
@@ -323,66 +283,89 @@ def _in_month(pageviews: DataFrame, month: dt.date) -> DataFrame:
     return pageviews.where((F.col("created_at") >= start) & (F.col("created_at") < end))
 
 
-def pageview_months(pageviews: DataFrame) -> list[tuple[dt.date, DataFrame]]:
-    """The calendar months that have pageviews, in order, each with its pageviews."""
-    found = pageviews.select(_month("created_at").alias("m")).distinct().where("m IS NOT NULL").orderBy("m").collect()
-    return [(r["m"], _in_month(pageviews, r["m"])) for r in found]
+@dataclass(frozen=True)
+class Month:
+    """The pageviews of a calendar month, and a name that changes with them."""
+
+    start: dt.date
+    contents: str
+    pageviews: DataFrame
+
 
+def pageview_months(pageviews: DataFrame) -> list[Month]:
+    """The calendar months of ``created_at`` that have pageviews, in order: the
+    way a monthly feed arrives.  Only one row per month is fetched."""
+    contents = F.bit_xor(F.xxhash64(*TABLE_SCHEMAS["web_pageviews"].fieldNames()))
+    found = pageviews.groupBy(_month("created_at").alias("m")).agg(F.count(F.lit(1)).alias("n"), contents.alias("h"))
+    return [
+        Month(r["m"], f"m{r['m']:%Y%m}n{r['n']}h{r['h'] % (1 << 64):016x}", _in_month(pageviews, r["m"]))
+        for r in found.where("m IS NOT NULL").orderBy("m").collect()
+    ]
 
-def monthly_batches(pageviews: DataFrame) -> list[tuple[str, DataFrame]]:
-    """Split pageviews into incremental loads by calendar month of
-    ``created_at``: the way a daily or monthly feed arrives.
 
-    A batch is labelled by its month and a fingerprint of the pageviews in
-    it, so a month that has grown since it was merged is a new batch; the
-    merge skips what it has seen of it. Only one row per month is fetched.
+def upsert_session_rollup(pageviews: DataFrame, store: str) -> DataFrame:
+    """Merge the pageviews into the stored rollup month by month, and return
+    the stored table.
+
+    A month that has grown since it was merged is a new batch; the merge
+    skips what it has seen of it.
     """
-    contents = F.bit_xor(F.xxhash64(PVID, "created_at"))
-    found = pageviews.groupBy(_month("created_at").alias("m")).agg(F.count(F.lit(1)).alias("n"), contents.alias("h")).where("m IS NOT NULL").orderBy("m").collect()
-    batches = []
-    for r in found:
-        label = f"m{r['m']:%Y%m}n{r['n']}h{r['h'] % (1 << 64):016x}"
-        batches.append((label, _in_month(pageviews, r["m"])))
-    return batches
-
-
-def upsert_session_rollup(
-    spark: SparkSession, batches: list[tuple[str, DataFrame]], store: str
-) -> DataFrame:
-    """Merge every batch into the stored rollup, skipping merged ones, and
-    return the stored table."""
-    for label, batch in batches:
-        merge_pageview_batch(spark, store, batch, label)
-    result = read_stored_rollup(spark, store)
-    if result is None:
-        raise ValueError("no batch to merge")
-    return result
+    spark = pageviews.sparkSession
+    for month in pageview_months(pageviews):
+        merge_pageview_batch(spark, store, month.pageviews, month.contents)
+    return read_stored_rollup(spark, store)
 
 
 def expire_stored_versions(pageviews: DataFrame, root: str, keep: int = 2) -> DataFrame:
     """Store the session rollup once per calendar month, each version
-    covering all pageviews up to the end of its month, then release all but
+    covering all pageviews up to the end of its month, and remove all but
     the newest ``keep`` versions.
 
     A version is the one before merged with the month's own rollup, so a
-    month's pageviews are read once.  Returns, per version still stored, its
+    month's pageviews are read once.  Its folder is named for the pageviews
+    in it: a further run over the same ones finds the newest versions
+    stored and writes nothing, and a run over a table that has grown goes on
+    from the newest version that still holds.  Only versions that this run
+    wrote are removed; ``superseded_versions`` lists what a grown table
+    leaves of earlier runs.  Returns, for each of the newest versions, its
     number, last month, sessions and pageviews.
     """
+    if keep < 1:
+        raise ValueError("keep at least the newest version")
     spark = pageviews.sparkSession
-    versions = storage.RunVersions(spark, root)
-    stored, months = None, []
-    for month, batch in pageview_months(pageviews):
-        rollup = session_rollup(batch).select(*ROLLUP_COLUMNS)
-        stored = versions.write(merge_rollups([stored, rollup] if stored else [rollup]))
-        months.append(month)
-    versions.expire(keep)
+    months = pageview_months(pageviews)
+    names = _version_names(months)
+    stored = storage.batches(spark, root)
+    newest = range(max(0, len(months) - keep), len(months))
+    if not all(names[k] in stored for k in newest):
+        folders = storage.OwnFolders(spark)
+        first = next((k + 1 for k in reversed(range(newest[0] + 1)) if names[k] in stored), 0)
+        for k in range(first, len(months)):
+            rows = session_rollup(months[k].pageviews).select(*ROLLUP_COLUMNS)
+            if k:
+                rows = rows.unionByName(spark.read.schema(ROLLUP_SCHEMA).parquet(stored[names[k - 1]]))
+            stored[names[k]] = folders.write(merge_rollups(rows), f"{root}/{names[k]}", storage.new_version())
+            if k >= keep:
+                folders.remove(stored[names[k - keep]])
     result = spark.createDataFrame([], "version int, through_month date, sessions bigint, pageviews bigint")
-    for number, path in versions.readable().items():
-        counts = spark.read.schema(ROLLUP_SCHEMA).parquet(path).agg(
-            F.lit(number).alias("version"),
-            F.lit(months[number - 1]).alias("through_month"),
+    for k in newest:
+        counts = spark.read.schema(ROLLUP_SCHEMA).parquet(stored[names[k]]).agg(
+            F.lit(k + 1).alias("version"),
+            F.lit(months[k].start).alias("through_month"),
             F.count(F.lit(1)).alias("sessions"),
             F.sum("pageview_count").alias("pageviews"),
         )
         result = result.unionByName(counts)
     return result
+
+
+def _version_names(months: list[Month]) -> list[str]:
+    """A name for each version that depends on all pageviews in it."""
+    return [f"v{k:05d}-{input_fingerprint(*[m.contents for m in months[:k]])}" for k in range(1, len(months) + 1)]
+
+
+def superseded_versions(pageviews: DataFrame, root: str, keep: int = 2) -> list[str]:
+    """Folders of versions that earlier runs left and that are no longer among
+    the newest ``keep``, for whoever looks after the storage."""
+    newest = _version_names(pageview_months(pageviews))[-keep:]
+    return [path for name, path in storage.batches(pageviews.sparkSession, root).items() if name not in newest]

@@ -1,12 +1,10 @@
-"""Versioned output tables in a shared folder.
+"""Output tables in a shared folder: one new folder per write.
 
-Results are written as immutable versions: every write goes to a folder
-that did not exist before, and a one-line record in the table's ``_log``
-commits it.  Records lie in a folder per label (a batch id, say), so one
-batch can be looked up without reading the whole log.  Readers take the newest committed version, so a
-rerun replaces what readers see without deleting or overwriting anything,
-a job that dies half-way leaves no visible partial result, and a retried
-step can find out whether it already committed.
+A write never overwrites: it goes to a folder that did not exist before, and
+Spark's own ``_SUCCESS`` file marks it as complete.  Readers take the newest
+complete folder, or all of them for tables that arrive in batches.  So a
+rerun replaces what readers see, a job that dies half-way leaves nothing
+visible, and a retried batch can find out whether it is already there.
 
 The default root is ``<spark.checkpoint.dir>/trafficlens``: the folder the
 cluster names for checkpoints is shared by all executors, unlike a
@@ -19,16 +17,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("committed_at_ms", T.LongType()),
-    ]
-)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -51,11 +39,21 @@ def table_root(spark: SparkSession, name: str, output_root: str | None = None) -
     return f"{(output_root or shared_root(spark)).rstrip('/')}/{name}"
 
 
-def new_version(label: str | None = None) -> str:
-    """A sortable, unique version name; ``label`` (a batch id, say) first."""
-    stamp = f"{int(time.time() * 1000):015d}"
-    head = f"{label}-" if label is not None else ""
-    return f"{head}{stamp}-{uuid.uuid4().hex[:8]}"
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a single file rather than a folder."""
+    file_system, hadoop_path = _file_system(spark, path)
+    return file_system.getFileStatus(hadoop_path).isFile()
+
+
+def new_version() -> str:
+    """A unique folder name that sorts by time."""
+    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_version(
@@ -64,115 +62,63 @@ def write_version(
     version: str | None = None,
     partition_by: list[str] | None = None,
 ) -> str:
-    """Write ``df`` as a new version of the table at ``root`` and commit it.
-
-    Returns the version's folder.  The folder is new, so the write never
-    overwrites; the commit record is appended after the data is complete.
-    """
-    version = version or new_version()
-    path = f"{root.rstrip('/')}/{version}"
+    """Write ``df`` to a new folder of the table at ``root`` and return the folder."""
+    path = f"{root.rstrip('/')}/{version or new_version()}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    write_version_record(df.sparkSession, root, version, path)
     return path
 
 
-def write_version_record(spark: SparkSession, root: str, version: str, path: str) -> None:
-    """Commit a version whose data is complete at ``path``."""
-    record = spark.createDataFrame(
-        [(version, path, int(time.time() * 1000))], schema=LOG_SCHEMA
-    ).coalesce(1)
-    record.write.mode("append").json(_log_path(root, version.split("-")[0]))
-
-
-def _log_path(root: str, label: str = "") -> str:
-    return f"{root.rstrip('/')}/_log/{label}".rstrip("/")
-
-
-def committed_versions(spark: SparkSession, root: str, label: str = "") -> DataFrame | None:
-    """The commit log of a table, or of one label, or None when nothing was committed."""
-    try:
-        reader = spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", True)
-        return reader.json(_log_path(root, label))
-    except Exception as err:  # a missing log folder means no commits
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
+def _complete(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """Complete folders that match a pattern under ``root``, by name; one listing, whatever the number of files."""
+    file_system, marks = _file_system(spark, f"{root.rstrip('/')}/{pattern}/_SUCCESS")
+    return sorted(str(status.getPath().getParent()) for status in file_system.globStatus(marks) or [])
 
 
 def latest_path(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest committed version, or None."""
-    log = committed_versions(spark, root)
-    if log is None:
-        return None
-    row = log.agg(F.max_by("path", F.struct("committed_at_ms", "version")).alias("p")).first()
-    return row["p"] if row else None
-
+    """The newest complete version of a table, or None."""
+    found = _complete(spark, root, "*")
+    return found[-1] if found else None
 
-def is_committed(spark: SparkSession, root: str, label: str) -> bool:
-    """Whether a version with this label (the text before the first ``-``) was
-    committed; reads only that label's records."""
-    log = committed_versions(spark, root, label)
-    return log is not None and not log.isEmpty()
 
+def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest version of a table, or None."""
+    path = latest_path(spark, root)
+    return None if path is None else spark.read.parquet(path)
 
-def committed_paths(spark: SparkSession, root: str) -> list[str]:
-    """Folders of all committed versions, oldest first."""
-    log = committed_versions(spark, root)
-    if log is None:
-        return []
-    return [r["path"] for r in log.orderBy("committed_at_ms", "version").select("path").collect()]
 
+def batches(spark: SparkSession, root: str) -> dict[str, str]:
+    """Label and folder of every complete batch of a table that arrives in batches.
 
-def read_latest(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The newest committed version of a table, or None."""
-    path = latest_path(spark, root)
-    if path is None:
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    A batch is written as a version of ``<root>/<label>``; of two attempts
+    that both ended, the first one counts.
+    """
+    found = _complete(spark, root, "*/*")
+    return {path.rsplit("/", 2)[1]: path for path in reversed(found)}
 
 
-class RunVersions:
-    """Versions of a table that one run writes, so that it can release them.
+class OwnFolders:
+    """Folders that one run writes, so that it can remove those it no longer needs.
 
-    Storage that other runs wrote is never removed: ``expire`` only knows
-    the folders that this object created.
+    It knows no others, so what other runs or programs wrote is safe.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.root = f"{root.rstrip('/')}/{new_version('run')}"
         self.written: list[str] = []
 
-    def write(self, df: DataFrame) -> DataFrame:
-        """Commit ``df`` as the newest version and return the stored table."""
-        self.written.append(write_version(df, self.root))
-        return self.spark.read.schema(df.schema).parquet(self.written[-1])
-
-    def _file_system(self, path: str):
-        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-    def readable(self) -> dict[int, str]:
-        """Number (from 1) and folder of every version that storage still holds."""
-        found = {}
-        for number, path in enumerate(self.written, start=1):
-            file_system, folder = self._file_system(path)
-            if file_system.exists(folder):
-                found[number] = path
-        return found
-
-    def expire(self, keep: int) -> list[int]:
-        """Remove all but the newest ``keep`` versions; returns the numbers of
-        those removed, none when it is called again."""
-        if keep < 1:
-            raise ValueError("keep at least the newest version")
-        superseded = [n for n in self.readable() if n <= len(self.written) - keep]
-        for number in superseded:
-            file_system, folder = self._file_system(self.written[number - 1])
-            if not file_system.delete(folder, True):
-                raise OSError(f"could not remove {folder}")
-        return superseded
+    def write(self, df: DataFrame, root: str, version: str) -> str:
+        self.written.append(write_version(df, root, version))
+        return self.written[-1]
+
+    def remove(self, path: str) -> bool:
+        """Remove a folder of this run; False, and nothing happens, if it isn't one."""
+        if path not in self.written:
+            return False
+        file_system, folder = _file_system(self.spark, path)
+        if not file_system.delete(folder, True):
+            raise OSError(f"could not remove {path}")
+        self.written.remove(path)
+        return True

@@ -1,16 +1,19 @@
 """Reading the web tables from a folder of Parquet files.
 
 A table ``name`` lives at ``<base_dir>/<name>.parquet`` (a file or a
-folder of part files).  Tables are read with their declared schema, so a
-file whose columns drifted fails loudly instead of yielding NULLs.
+folder of part files).  Reading a table compares one footer with the
+declared schema, however many files there are; ``read_checked`` compares
+all of them and is meant for the job that takes new files in.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficlens.sources.schemas import TABLE_SCHEMAS
@@ -42,44 +45,63 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
 
 
 DATE_PARTITION = "created_date"
-#: Footers that are read at the same time.
-FOOTER_READERS = 16
 
 
-def stored_schema(spark: SparkSession, path: str, declared: T.StructType | None = None) -> T.StructType:
-    """Schema of the Parquet files at ``path``.
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The declared columns of one web table.
 
-    With ``declared``, the schema of every part file is compared with it, so
-    that a column missing from one file alone isn't read as NULL. Only
-    footers are read.
+    Spark takes the schema from the footer of one file, which is compared
+    with the declaration.  A table laid out in ``created_date=...`` folders
+    keeps that column, so time-bounded reports can prune folders (see
+    ``trafficlens.functions.bounds.restrict_time``).
     """
+    path = table_path(base_dir, name)
     table = spark.read.parquet(path)
-    if declared is not None:
-        files = table.inputFiles()
-        schemas = [table.schema]
-        if len(files) > 1:
-            with ThreadPoolExecutor(FOOTER_READERS) as pool:
-                schemas = pool.map(lambda file: spark.read.parquet(file).schema, files)
-        for file, schema in zip(files or [path], schemas):
-            check_schema(schema, declared, file)
-    return table.schema
+    check_schema(table.schema, TABLE_SCHEMAS[name], path)
+    dated = [DATE_PARTITION] if DATE_PARTITION in table.columns else []
+    return table.select(*TABLE_SCHEMAS[name].fieldNames(), *dated)
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, check: bool = True) -> DataFrame:
-    """Read one web table with its declared schema.
+def _absent_value(data_type: T.DataType) -> str:
+    """SQL for a value of a declared type that no row holds."""
+    if isinstance(data_type, T.StringType):
+        return f"'{uuid.uuid4().hex}'"
+    if isinstance(data_type, T.LongType):
+        return "CAST('-9223372036854775808' AS BIGINT)"
+    return "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
 
-    With ``check`` every file's own schema is compared with the declaration
-    on each read, since a table can be replaced between two reads.
 
-    A table laid out in ``created_date=...`` folders keeps that column, so
-    time-bounded reports can prune folders (see
-    ``trafficlens.functions.bounds.restrict_time``).
+def read_checked(spark: SparkSession, base_dir: str, name: str) -> tuple[DataFrame, Callable[[], None]]:
+    """One web table for a job that writes it, and a check to call after the write.
+
+    Both parts of the check are distributed.  Spark merges the schemas of
+    all footers in one job, which finds columns of another type.  A column
+    that one file lacks would be read as NULL; a default value that stands
+    in for it is counted while the rows are written, and the check raises
+    ``SchemaMismatch`` if there was any.
     """
-    declared = TABLE_SCHEMAS[name]
-    path = table_path(base_dir, name)
-    if DATE_PARTITION in stored_schema(spark, path, declared if check else None).fieldNames():
-        declared = T.StructType(declared.fields + [T.StructField(DATE_PARTITION, T.DateType())])
-    return spark.read.schema(declared).parquet(path)
+    path, declared = table_path(base_dir, name), TABLE_SCHEMAS[name]
+    try:
+        found = spark.read.option("mergeSchema", True).parquet(path).schema
+    except Exception as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise SchemaMismatch(f"{path}: files store a column with different types") from error
+    check_schema(found, declared, path)
+    marked, absent = T.StructType(), {}
+    for field in declared.fields:
+        value = _absent_value(field.dataType)
+        marked.add(field.name, field.dataType, True, {"CURRENT_DEFAULT": value, "EXISTS_DEFAULT": value})
+        absent[field.name] = F.count_if(F.col(field.name) == F.expr(value))
+    counts = Observation()
+    table = spark.read.schema(marked).parquet(path).observe(counts, *[n.alias(c) for c, n in absent.items()])
+
+    def check() -> None:
+        missing = [c for c, n in counts.get.items() if n]
+        if missing:
+            raise SchemaMismatch(f"{path}: a file has missing column " + ", ".join(missing))
+
+    return table.select(*[F.col(c).alias(c, metadata={}) for c in declared.fieldNames()]), check
 
 
 @dataclass(frozen=True)
@@ -91,19 +113,19 @@ class WebTables:
     orders: DataFrame
 
 
-def read_web_tables(spark: SparkSession, base_dir: str, check: bool = True) -> WebTables:
+def read_web_tables(spark: SparkSession, base_dir: str) -> WebTables:
     """Read ``web_sessions``, ``web_pageviews`` and ``web_orders``."""
     return WebTables(
-        sessions=read_table(spark, base_dir, "web_sessions", check),
-        pageviews=read_table(spark, base_dir, "web_pageviews", check),
-        orders=read_table(spark, base_dir, "web_orders", check),
+        sessions=read_table(spark, base_dir, "web_sessions"),
+        pageviews=read_table(spark, base_dir, "web_pageviews"),
+        orders=read_table(spark, base_dir, "web_orders"),
     )
 
 
-def register_web_tables(spark: SparkSession, base_dir: str, check: bool = True) -> WebTables:
+def register_web_tables(spark: SparkSession, base_dir: str) -> WebTables:
     """Read the three tables and register them as temporary views named
     ``web_sessions``, ``web_pageviews`` and ``web_orders`` for SQL."""
-    tables = read_web_tables(spark, base_dir, check)
+    tables = read_web_tables(spark, base_dir)
     tables.sessions.createOrReplaceTempView("web_sessions")
     tables.pageviews.createOrReplaceTempView("web_pageviews")
     tables.orders.createOrReplaceTempView("web_orders")

@@ -25,9 +25,6 @@ from trafficlens.streaming.sources import read_stream
 SID = "website_session_id"
 PVID = "website_pageview_id"
 
-# Compact a report's sink once more batch versions than this await merging.
-COMPACT_AFTER_BATCHES = 32
-
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -51,8 +48,6 @@ def _run(
         .start()
     )
     query.awaitTermination()
-    if sink.pending_batches(aggregated.sparkSession) > COMPACT_AFTER_BATCHES:
-        sink.compact(aggregated.sparkSession)
     return StreamRun(f"{home}/checkpoint", sink)
 
 

@@ -1,10 +1,8 @@
-"""An idempotent, merge-on-read upsert sink for ``foreachBatch``."""
+"""An idempotent upsert sink for ``foreachBatch``."""
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.sources import storage
@@ -15,90 +13,30 @@ BATCH = "_batch"
 class UpsertSink:
     """Keep the newest row per key from update-mode micro-batches.
 
-    A micro-batch carries the new values of the groups it changed.  The
-    sink commits each batch's rows as their own version, labelled with the
-    batch id, so writing costs only the changed rows, never a rewrite of
-    the table.  Reading takes, per key, the row of the highest batch: one
-    shuffle on the key.  A batch id that is already committed is skipped:
-    Spark replays the last batch after a restart and it must not be
-    applied twice.  Keys are compared NULL-safely by the grouping, so a
-    NULL group is one key.
-
-    ``compact`` writes the current table as one version covering every
-    batch so far; later reads start from it and only add the batches
-    committed after it, so a long-running stream's reads do not grow with
-    its number of batches.  Compaction deletes nothing: the batch versions
-    it covers stay where they are and are simply no longer read.
+    A micro-batch carries the new values of the groups it changed and is
+    stored as it is, in a folder named for its id, so writing costs only the
+    changed rows.  Reading takes, per key, the row of the highest batch: one
+    read of all folders and one shuffle on the key.  A batch that is already
+    stored is skipped: Spark replays the last batch after a restart and it
+    must not be applied twice.  Keys are compared NULL-safely by the
+    grouping, so a NULL group is one key.
     """
 
     def __init__(self, root: str, keys: list[str]):
         self.root = root
         self.keys = keys
-        self.compacted_root = f"{root.rstrip('/')}/_compacted"
-
-    @staticmethod
-    def label(batch_id: int) -> str:
-        return f"b{batch_id:012d}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        label = self.label(batch_id)
-        if storage.is_committed(batch.sparkSession, self.root, label):
-            return
-        storage.write_version(batch, self.root, storage.new_version(label))
-
-    @staticmethod
-    def _label_of(path: str) -> str:
-        return os.path.basename(path.rstrip("/")).split("-")[0]
-
-    def _tagged_rows(self, spark, committed: list[str]) -> DataFrame | None:
-        """The newest compacted version and the ``committed`` batch versions
-        after it, each row with the label of its batch."""
-        base_path = storage.latest_path(spark, self.compacted_root)
-        covered = self._label_of(base_path) if base_path else ""
-        paths = [p for p in committed if self._label_of(p) > covered]
-        parts = []
-        if base_path:
-            parts.append(spark.read.parquet(base_path))
-        if paths:
-            rows = spark.read.parquet(*paths)
-            label = F.regexp_extract(F.col("_metadata.file_path"), r"/(b\d{12})-", 1)
-            parts.append(rows.withColumn(BATCH, label))
-        if not parts:
-            return None
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        if str(batch_id) not in storage.batches(batch.sparkSession, self.root):
+            storage.write_version(batch, f"{self.root}/{batch_id}")
 
-    def _merged(self, spark, committed: list[str]) -> DataFrame | None:
-        rows = self._tagged_rows(spark, committed)
-        if rows is None:
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """The current table, or None before the first batch."""
+        paths = storage.batches(spark, self.root).values()
+        if not paths:
             return None
+        folder = F.element_at(F.split("_metadata.file_path", "/"), -3)
+        rows = spark.read.parquet(*paths).withColumn(BATCH, folder.cast("long"))
         values = [c for c in rows.columns if c not in self.keys and c != BATCH]
-        newest = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values]))
-        return rows.groupBy(*self.keys).agg(newest.alias("_v")).select(
-            *self.keys, F.col(f"_v.{BATCH}").alias(BATCH), *[F.col(f"_v.{c}").alias(c) for c in values]
-        )
-
-    def read(self, spark) -> DataFrame | None:
-        """The current table: newest row per key over committed batches."""
-        merged = self._merged(spark, storage.committed_paths(spark, self.root))
-        return None if merged is None else merged.drop(BATCH)
-
-    def pending_batches(self, spark) -> int:
-        """Committed batch versions not yet covered by a compaction."""
-        base_path = storage.latest_path(spark, self.compacted_root)
-        covered = self._label_of(base_path) if base_path else ""
-        return sum(self._label_of(p) > covered for p in storage.committed_paths(spark, self.root))
-
-    def compact(self, spark) -> str | None:
-        """Commit the current table as one version labelled with the newest
-        batch it covers; returns its folder, or None when there is nothing
-        to compact.  The batches it covers are fixed when it starts, so a
-        batch committed meanwhile is read after the compacted version."""
-        committed = storage.committed_paths(spark, self.root)
-        merged = self._merged(spark, committed)
-        if merged is None or not committed:
-            return None
-        newest = max(self._label_of(p) for p in committed)
-        return storage.write_version(merged, self.compacted_root, storage.new_version(newest))
+        newest = rows.groupBy(*self.keys).agg(F.max(F.struct(BATCH, *values)).alias(BATCH))
+        return newest.select(*self.keys, *[F.col(f"{BATCH}.{c}").alias(c) for c in values])
