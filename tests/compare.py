@@ -30,6 +30,8 @@ def _norm(value):
         return round(value, 4)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
+    if isinstance(value, list):
+        return tuple(map(_norm, value))
     return value
 
 

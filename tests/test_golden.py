@@ -132,14 +132,6 @@ def test_funnel_counts_and_rates(tables):
     assert rows(funnel.funnel_rates(s, p, SEG, LO, HI, STEPS)) == [(0.4, 0.4, 0.4, 0.2, 0.4)]
 
 
-def test_funnel_hot_session_joined_by_broadcast(tables):
-    s, p, _ = tables
-    normal = rows(funnel.funnel_page_flags(s, p, SEG, LO, HI, STEPS))
-    # A threshold of one row marks every multi-pageview session as hot.
-    split = rows(funnel.funnel_page_flags(s, p, SEG, LO, HI, STEPS))
-    assert split == normal
-
-
 def test_funnel_by_landing_page_test(tables):
     # Sessions 1 and 7 land on /home (7 goes on to products and cart);
     # 2 and 3 land on /lander-1 (2 goes on to products, detail and cart);

@@ -3,6 +3,7 @@ cleaning, validation, date layout and schema checks."""
 
 from __future__ import annotations
 
+import inspect
 import os
 
 import pytest
@@ -110,7 +111,11 @@ def test_report_writes_every_analysis(spark, data_root, out_root):
     base = f"{data_root}/sf0.001"
     summary = {r["analysis"]: (r["rows"], r["path"]) for r in jobs.traffic_analysis_report(spark, base, out_root).collect()}
     analyses = report_analyses(read_web_tables(spark, base))  # computed without the stored rollup
-    assert set(summary) == set(analyses) | {"session_rollup"}
+    # Every job that takes a folder and writes nothing, but for sales reports, estimates and forecasts.
+    others = ("approx_", "revenue_", "monthly_product", "product", "frequent_baskets", "order_likelihood")
+    own = {n: f for n, f in vars(jobs).items() if inspect.isfunction(f) and f.__module__ == jobs.__name__}
+    plain = {n for n, f in own.items() if list(inspect.signature(f).parameters) == ["spark", "base_dir"]}
+    assert set(summary) == {n for n in plain if not n.startswith(("_", *others))} | {"session_rollup"}
     for name, build in analyses.items():
         rows_written, path = summary[name]
         assert rows_written == build().count()

@@ -35,6 +35,12 @@ ANALYSES = [
     "product_page_conversion",
     "products_bought_together",
     "page_transitions",
+    "ordered_funnel",
+    "visit_segments",
+    "order_last_page",
+    "traffic_anomalies",
+    "conversion_change_drivers",
+    "landing_page_confidence",
 ]
 
 

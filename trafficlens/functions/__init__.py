@@ -13,6 +13,7 @@ from trafficlens.functions.bounds import (
 from trafficlens.functions.calendar import (
     calendar_date,
     hour_of_day,
+    local_seconds,
     sunday_week,
     time_of_day,
     year_of,
@@ -34,6 +35,7 @@ __all__ = [
     "hour_of_day",
     "in_bounds",
     "in_segment",
+    "local_seconds",
     "open_range",
     "register_sql_functions",
     "safe_ratio",

@@ -36,6 +36,16 @@ def hour_of_day(ts: Column | str) -> Column:
     return F.hour(_col(ts)).cast("int")
 
 
+def local_seconds(ts: Column | str) -> Column:
+    """Whole seconds from the start of 1970 in local time, as ``long``.
+
+    Built from the date and the time of day, so no time-zone rule can move it.
+    """
+    c = _col(ts)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+
 def time_of_day(ts: Column | str) -> Column:
     """Time of day as ``HH:mm:ss`` text, fractions of a second dropped.
 

@@ -13,7 +13,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trafficlens.plans import approx, bounce, funnel, outputs, pages, quality, report, sales, traffic
+from trafficlens.plans import (
+    approx,
+    bounce,
+    changes,
+    funnel,
+    journeys,
+    likelihood,
+    outputs,
+    pages,
+    quality,
+    reach,
+    report,
+    sales,
+    traffic,
+)
 from trafficlens.sources import storage
 from trafficlens.sources.tables import read_table, read_web_tables
 from trafficlens import streaming
@@ -356,6 +370,22 @@ def order_facts(spark: SparkSession, base_dir: str, output_root: str | None = No
     return outputs.write_order_facts(t.sessions, t.pageviews, t.orders, _items(spark, base_dir), root).table
 
 
+def separate_crawlers(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
+    root = _root(spark, "separate_crawlers", base_dir, output_root)
+    return outputs.separate_crawlers(_pageviews(spark, base_dir), root).table
+
+
+def traffic_subtotals(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
+    root = _root(spark, "traffic_subtotals", base_dir, output_root)
+    t = read_web_tables(spark, base_dir)
+    return outputs.write_traffic_subtotals(t.sessions, t.pageviews, t.orders, _items(spark, base_dir), root).table
+
+
+def stored_reach(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
+    root = _root(spark, "stored_reach", base_dir, output_root)
+    return reach.rolling_reach(outputs.store_daily_sketches(_pageviews(spark, base_dir), root).table)
+
+
 def traffic_analysis_report(
     spark: SparkSession, base_dir: str, output_root: str | None = None
 ) -> DataFrame:
@@ -384,10 +414,56 @@ def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.products_bought_together(_items(spark, base_dir))
 
 
+def frequent_baskets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.frequent_baskets(_items(spark, base_dir))
+
+
 def page_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     return pages.page_transitions(_pageviews(spark, base_dir))
 
 
+# Journeys
+
+
+def ordered_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    return journeys.ordered_funnel(_pageviews(spark, base_dir))
+
+
+def visit_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return journeys.visit_segments(_pageviews(spark, base_dir))
+
+
+def frequent_page_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    return journeys.frequent_page_paths(_pageviews(spark, base_dir), _orders(spark, base_dir))
+
+
+def page_removal_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    return journeys.page_removal_effect(_pageviews(spark, base_dir), _orders(spark, base_dir))
+
+
+def order_last_page(spark: SparkSession, base_dir: str) -> DataFrame:
+    return journeys.order_last_page(_pageviews(spark, base_dir), _orders(spark, base_dir))
+
+
+# Changes and forecasts
+
+
+def traffic_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.traffic_anomalies(_sessions(spark, base_dir))
+
+
+def conversion_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.conversion_change_drivers(_sessions(spark, base_dir), _orders(spark, base_dir))
+
+
+def landing_page_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.landing_page_confidence(_pageviews(spark, base_dir), _orders(spark, base_dir))
+
+
+def order_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
+    return likelihood.order_likelihood(_sessions(spark, base_dir), _orders(spark, base_dir))
+
+
 # Streaming reports
 
 

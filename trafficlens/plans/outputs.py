@@ -20,7 +20,8 @@ from trafficlens.functions.urls import page_of, query_of
 from trafficlens.operators.pageviews import distinct_pageviews
 from trafficlens.operators.sessions import session_rollup
 from trafficlens.plans.pages import session_rollup_table
-from trafficlens.plans.sales import order_facts
+from trafficlens.plans.reach import daily_sketches
+from trafficlens.plans.sales import order_facts, traffic_subtotals
 from trafficlens.sources import storage
 from trafficlens.sources.schemas import TABLE_SCHEMAS
 from trafficlens.sources.tables import SchemaMismatch, read_checked
@@ -91,6 +92,38 @@ def validate_pageviews(sessions: DataFrame, pageviews: DataFrame, root: str) ->
     return Written(valid_path, table, counts | {"quarantine_path": orphan_path})
 
 
+def separate_crawlers(pageviews: DataFrame, root: str, max_pageviews: int = 200) -> Written:
+    """Write the pageviews of visitors and of crawlers, sessions with more
+    than ``max_pageviews`` distinct pageviews, as two tables at
+    ``<version>/crawler=false`` and ``<version>/crawler=true``.
+
+    One write makes both, so readers never see one without the other.  The
+    few crawlers are joined to the pageviews, which stay where they are.
+    """
+    views = distinct_pageviews(pageviews.select(*TABLE_SCHEMAS["web_pageviews"].fieldNames()))
+    busy = views.groupBy(SID).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_pageviews)
+    split = views.join(busy.select(SID, F.lit(True).alias("crawler")), SID, "left")
+    split = split.select(*views.columns, F.coalesce("crawler", F.lit(False)).alias("crawler"))
+    path = storage.write_version(split, root, partition_by=["crawler"])
+    read = pageviews.sparkSession.read.schema(split.schema).parquet(path)
+    visitors, crawlers = (read.where(F.col("crawler") == kind).drop("crawler") for kind in (False, True))
+    return Written(path, visitors, {"crawlers": crawlers})
+
+
+def write_traffic_subtotals(
+    sessions: DataFrame, pageviews: DataFrame, orders: DataFrame, items: DataFrame, root: str
+) -> Written:
+    """Write the table of totals that dashboards read (see ``sales.traffic_subtotals``)."""
+    path = storage.write_version(traffic_subtotals(sessions, pageviews, orders, items), root)
+    return Written(path, _read_back(orders, path), {})
+
+
+def store_daily_sketches(pageviews: DataFrame, root: str) -> Written:
+    """Write a sketch of the sessions of each day (see ``reach``)."""
+    path = storage.write_version(daily_sketches(pageviews), root)
+    return Written(path, _read_back(pageviews, path), {})
+
+
 def partition_pageviews_by_date(pageviews: DataFrame, root: str) -> Written:
     """Write every distinct pageview once, laid out in ``created_date=...``
     folders so that a date-bounded read lists only the days it needs.

@@ -1,13 +1,12 @@
 """The full traffic analysis report over one snapshot of the tables.
 
-Runs every traffic, page, bounce, trend and funnel analysis with its
-default parameters and writes each result as a table under one report
-version, then returns one row per analysis: its name, row count and
-folder.  The per-session rollup of the whole pageview table is written
-first; the analyses built on it (weekly bounce rates, landing-page test
-and trend, the pageviews-per-session histogram) read that stored table
-instead of shuffling the pageviews again, and its lineage ends at the
-written files.  Each analysis is its own Spark job whose result is
+Runs every analysis of sessions, pageviews and orders with its default
+parameters and writes each result as a table under one report version,
+then returns one row per analysis: its name, row count and folder.  The
+pageviews are written without repeated deliveries first, so no analysis
+shuffles them by id again, and so is the per-session rollup, which those
+built on it (weekly bounce rates, landing-page test and trend, the
+pageviews-per-session histogram) read.  Each analysis is its own Spark job whose result is
 committed before the next starts, so a failure costs at most the analysis
 that was running.
 """
@@ -15,13 +14,16 @@ that was running.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trafficlens.operators.orders import session_order_counts
+from trafficlens.operators.pageviews import distinct_pageviews, marked_distinct
 from trafficlens.operators.sessions import session_rollup
-from trafficlens.plans import approx, bounce, funnel, pages, quality, traffic
+from trafficlens.plans import bounce, changes, funnel, journeys, pages, quality, traffic
 from trafficlens.sources import storage
 from trafficlens.sources.tables import WebTables
 
@@ -53,6 +55,10 @@ def report_analyses(t: WebTables, rollup: DataFrame | None = None) -> dict[str,
         "weekly_source_share": lambda: traffic.weekly_source_share(s),
         "daily_sessions_by_device": lambda: traffic.daily_sessions_by_device(s),
         "sessions_by_hour": lambda: traffic.sessions_by_hour(s),
+        "session_calendar_keys": lambda: traffic.session_calendar_keys(s),
+        "segment_sessions": lambda: traffic.segment_sessions(s),
+        "session_order_counts": lambda: session_order_counts(s, o),
+        "multi_order_sessions": lambda: traffic.multi_order_sessions(o),
         "weekly_sessions": lambda: traffic.weekly_sessions(s),
         "weekly_sessions_by_device": lambda: traffic.weekly_sessions_by_device(s),
         "weekly_sessions_by_source": lambda: traffic.weekly_sessions_by_source(s),
@@ -60,12 +66,19 @@ def report_analyses(t: WebTables, rollup: DataFrame | None = None) -> dict[str,
         "device_mix_by_week": lambda: traffic.device_mix_by_week(s),
         "top_pages": lambda: pages.top_pages(p),
         "weekly_top_pages": lambda: pages.weekly_top_pages(p),
+        "first_pageview": lambda: pages.first_pageview(p),
+        "session_landing_page": lambda: pages.session_landing_page(p),
+        "landing_id_time_mismatch": lambda: pages.landing_id_time_mismatch(p),
+        "page_transitions": lambda: pages.page_transitions(p),
         "entry_pages": lambda: pages.entry_pages(p),
         "entry_pages_by_source": lambda: bounce.entry_pages_by_source(s, p),
         "exit_pages": lambda: pages.exit_pages(p),
         "page_reach": lambda: pages.page_reach(p),
         "pageviews_per_session_histogram": lambda: pages.pageviews_per_session_histogram(p, r),
         "bounce_rate": lambda: bounce.bounce_rate(p),
+        "bounced_sessions": lambda: bounce.bounced_sessions(p),
+        "session_pageview_stats": lambda: bounce.session_pageview_stats(s, p),
+        "session_landing_profile": lambda: bounce.session_landing_profile(s, p),
         "bounce_rate_by_landing_page": lambda: bounce.bounce_rate_by_landing_page(p),
         "bounce_rate_by_device": lambda: bounce.bounce_rate_by_device(s, p),
         "bounce_rate_by_source": lambda: bounce.bounce_rate_by_source(s, p),
@@ -86,19 +99,27 @@ def report_analyses(t: WebTables, rollup: DataFrame | None = None) -> dict[str,
         "funnel_clickthrough_by_landing_page_test": lambda: funnel.funnel_clickthrough_by_landing_page_test(s, p),
         "daily_traffic_summary": lambda: quality.daily_traffic_summary(s, p, o),
         "orphan_reference_counts": lambda: quality.orphan_reference_counts(s, p, o),
-        "approx_top_pages": lambda: approx.approx_top_pages(p),
+        "distinct_entity_counts": lambda: quality.distinct_entity_counts(s, p, o),
+        "ordered_funnel": lambda: journeys.ordered_funnel(p),
+        "visit_segments": lambda: journeys.visit_segments(p),
+        "frequent_page_paths": lambda: journeys.frequent_page_paths(p, o),
+        "page_removal_effect": lambda: journeys.page_removal_effect(p, o),
+        "order_last_page": lambda: journeys.order_last_page(p, o),
+        "traffic_anomalies": lambda: changes.traffic_anomalies(s),
+        "conversion_change_drivers": lambda: changes.conversion_change_drivers(s, o),
+        "landing_page_confidence": lambda: changes.landing_page_confidence(p, o),
     }
 
 
 def traffic_analysis_report(spark: SparkSession, tables: WebTables, root: str) -> DataFrame:
     """Write every analysis of the report and return the summary rows."""
     version = storage.new_version()
-    rollup_path = storage.write_version(
-        session_rollup(tables.pageviews), f"{root}/session_rollup", version
-    )
+    clean = storage.write_version(distinct_pageviews(tables.pageviews), f"{root}/pageviews", version)
+    pageviews = marked_distinct(spark.read.parquet(clean))
+    rollup_path = storage.write_version(session_rollup(pageviews), f"{root}/session_rollup", version)
     rollup = spark.read.parquet(rollup_path)
     rows = [("session_rollup", rollup.count(), rollup_path)]
-    for name, build in report_analyses(tables, rollup).items():
+    for name, build in report_analyses(replace(tables, pageviews=pageviews), rollup).items():
         path = storage.write_version(build(), f"{root}/{name}", version)
         rows.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(rows, SUMMARY_SCHEMA).orderBy(F.col("analysis"))

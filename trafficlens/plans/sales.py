@@ -8,6 +8,7 @@ the join, and an order's value is never multiplied.  Money is in cents.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -182,3 +183,60 @@ def products_bought_together(items: DataFrame) -> DataFrame:
             safe_ratio("orders", "n_b").alias("share_of_b"),
         )
     )
+
+
+def frequent_baskets(items: DataFrame, min_share: float = 0.001, min_products: int = 3) -> DataFrame:
+    """Sets of ``min_products`` or more products that at least ``min_share``
+    of all orders with items hold together, with the number of such orders
+    and their share.
+
+    Sets are found by growing prefix trees (FP-growth), which doesn't list
+    the sets of an order: a bulk order with hundreds of products is one path
+    in a tree.  Orders with fewer products only count towards the shares.
+    """
+    held = items.select("order_id", "product_id").distinct()
+    baskets = held.groupBy("order_id").agg(F.collect_list("product_id").alias("items"))
+    orders = baskets.count()
+    if not orders:
+        return items.sparkSession.createDataFrame([], "products array<bigint>, orders bigint, order_share double")
+    # Of the orders, only those that are large enough can hold such a set.
+    large = baskets.where(F.size("items") >= min_products)
+    support = min(1.0, min_share * orders / max(1, large.count())) * (1 - 1e-9)
+    found = FPGrowth(minSupport=support).fit(large).freqItemsets
+    return found.where((F.size("items") >= min_products) & (F.col("freq") >= min_share * orders)).select(
+        F.array_sort("items").alias("products"),
+        F.col("freq").alias("orders"),
+        safe_ratio(F.col("freq"), F.lit(orders)).alias("order_share"),
+    )
+
+
+def traffic_subtotals(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Sessions, ordering sessions, orders and revenue by source, device and
+    landing page, with every subtotal up to the grand total.
+
+    ``all_sources``, ``all_devices`` and ``all_pages`` tell a subtotal from a
+    missing value.  Sessions are summed by all three columns first, so that
+    only those few rows are repeated for the eight groupings.
+    """
+    landing = session_rollup(pageviews, counted=False).select(SID, "landing_page")
+    bought = (
+        _order_values(orders, items)
+        .groupBy(SID)
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue_cents").alias("revenue_cents"))
+    )
+    keys = {"utm_source": "all_sources", "device_type": "all_devices", "landing_page": "all_pages"}
+    finest = (
+        sessions.select(SID, "utm_source", "device_type")
+        .join(landing, SID, "left")
+        .join(bought, SID, "left")
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count("orders").alias("ordering_sessions"),
+            F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+            F.coalesce(F.sum("revenue_cents"), F.lit(0)).alias("revenue_cents"),
+        )
+    )
+    numbers = ["sessions", "ordering_sessions", "orders", "revenue_cents"]
+    flags = [(F.grouping(key) == 1).alias(flag) for key, flag in keys.items()]
+    return finest.cube(*keys).agg(*flags, *[F.sum(c).alias(c) for c in numbers])
