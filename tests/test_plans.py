@@ -40,7 +40,6 @@ ANALYSES = [
     "order_last_page",
     "traffic_anomalies",
     "conversion_change_drivers",
-    "landing_page_confidence",
 ]
 
 

@@ -14,7 +14,6 @@ that was running.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +35,17 @@ SUMMARY_SCHEMA = T.StructType(
 )
 
 
-def report_analyses(t: WebTables, rollup: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
+def report_analyses(
+    t: WebTables, rollup: DataFrame | None = None, clean: DataFrame | None = None
+) -> dict[str, Callable[[], DataFrame]]:
     """Every analysis of the report, by name, with default parameters.
 
     ``rollup`` is the stored whole-table session rollup; the analyses built
-    on it read it instead of re-shuffling the pageviews.
+    on it read it instead of re-shuffling the pageviews.  ``clean`` are the
+    stored pageviews without repeated deliveries; only the counts of what is
+    wrong with the tables look at the pageviews as delivered.
     """
-    s, p, o = t.sessions, t.pageviews, t.orders
+    s, p, o = t.sessions, clean or t.pageviews, t.orders
     r = rollup
     return {
         "traffic_sources": lambda: traffic.traffic_sources(s),
@@ -98,7 +101,7 @@ def report_analyses(t: WebTables, rollup: DataFrame | None = None) -> dict[str,
         "funnel_by_landing_page_test": lambda: funnel.funnel_by_landing_page_test(s, p),
         "funnel_clickthrough_by_landing_page_test": lambda: funnel.funnel_clickthrough_by_landing_page_test(s, p),
         "daily_traffic_summary": lambda: quality.daily_traffic_summary(s, p, o),
-        "orphan_reference_counts": lambda: quality.orphan_reference_counts(s, p, o),
+        "orphan_reference_counts": lambda: quality.orphan_reference_counts(s, t.pageviews, o),
         "distinct_entity_counts": lambda: quality.distinct_entity_counts(s, p, o),
         "ordered_funnel": lambda: journeys.ordered_funnel(p),
         "visit_segments": lambda: journeys.visit_segments(p),
@@ -119,7 +122,7 @@ def traffic_analysis_report(spark: SparkSession, tables: WebTables, root: str) -
     rollup_path = storage.write_version(session_rollup(pageviews), f"{root}/session_rollup", version)
     rollup = spark.read.parquet(rollup_path)
     rows = [("session_rollup", rollup.count(), rollup_path)]
-    for name, build in report_analyses(replace(tables, pageviews=pageviews), rollup).items():
+    for name, build in report_analyses(tables, rollup, pageviews).items():
         path = storage.write_version(build(), f"{root}/{name}", version)
         rows.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(rows, SUMMARY_SCHEMA).orderBy(F.col("analysis"))
