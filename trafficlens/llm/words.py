@@ -7,7 +7,7 @@ process, so partial results of different tasks meet on equal keys.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -69,15 +69,18 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> _FOLD)
 
 
-def find_words(column: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = False) -> Words:
-    """Words of each text in a string column; ``lower`` makes A-Z equal to a-z. Null is an empty text."""
+def find_words(column: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = False, letters: Callable[[np.ndarray], np.ndarray] | None = None) -> Words:
+    """Words of each text in a string column; ``lower`` makes A-Z equal to a-z. Null is an empty text.
+
+    ``letters`` tells which bytes belong to words, where a list of separators can't.
+    """
     column = pa.concat_arrays([pc.fill_null(column.cast(pa.large_binary()), b"")])
     texts = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[texts[0] : texts[-1]]
     texts = texts - texts[0]
     inside = np.ones(256, bool)
     inside[list(separators)] = False
-    solid = inside[data]
+    solid = letters(data) if letters else inside[data]
     edges = texts[(texts > 0) & (texts < len(data))]
     joined = solid[1:] & solid[:-1]
     joined[edges - 1] = False
