@@ -7,12 +7,15 @@ digests in place of long results.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .decontaminate import find_passages
 from .jaccard_join import similar_groups
 from .language import identify_language, train_language_model
+from .lexical_search import rank_documents
 from .line_dedup import drop_lines, keep_bitmaps
 from .lm_score import score_cross_entropy
 from .ngram_ratio import apply_quality_rules
@@ -20,6 +23,8 @@ from .packing import pack_documents
 from .quality_pu import score_quality, train_quality_model
 from .secrets import scan_secrets
 from .token_counts import count_tokens
+from .web_archive import read_archives, write_archives
+from .words import checkpoint_root
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -95,3 +100,15 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much more a document reads like the trusted ones than like the rest."""
     return score_cross_entropy(read(spark, base_dir, "documents"), trusted_ids(spark, base_dir))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages as web archives give them back after writing: size and digest of each payload, and which record holds it."""
+    archives = write_archives(read(spark, base_dir, "pages"), f"{checkpoint_root(spark)}/archives-{uuid.uuid4().hex}")
+    page_id = lambda column: F.substring_index(column, ":", -1).try_cast("long")
+    return read_archives(archives).select(page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_id("refers_to").alias("refers_to"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
