@@ -179,8 +179,9 @@ def _search_block(docs: DataFrame, table: pa.Table, keep: int, schema: T.StructT
     size = F.expr(f"10 + 90 * n_terms * {n_docs} div {n_terms}")
     squares = F.aggregate("counts", F.lit(0.0), lambda total, c: total + F.pow(1e9 * c / (1000 * c + 8 * size), F.lit(2.0)))
     vectors = vectors.where(F.size("terms") > 0).withColumn("length", F.sqrt(squares))
-    first = vectors.orderBy(F.desc("length")).limit(FIRST_DOCS).toArrow()
-    search.run(iter(first.combine_chunks().to_batches()))
+    longest = vectors.select("length").orderBy(F.desc("length")).limit(FIRST_DOCS).agg(F.min("length")).first()[0] or 0.0
+    first = vectors.where(F.col("length") >= longest).limit(FIRST_DOCS).toArrow()
+    search.run(iter(first.sort_by([("length", "descending")]).combine_chunks().to_batches()))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item, ids, scores = search.run(batches)
