@@ -34,8 +34,8 @@ from .words import checkpointed
 
 #: A task starts another archive after so many bytes or records.
 ARCHIVE_BYTES, ARCHIVE_RECORDS = 1 << 30, 200_000
-#: Bytes of neighbouring records that are read at once.
-RANGE_BYTES = 4 << 20
+#: Bytes of neighbouring records that are read at once, and bytes that a task reads in all.
+RANGE_BYTES, TASK_BYTES = 1 << 20, 64 << 20
 #: Bytes of payloads that are handed on at once.
 BATCH_BYTES = 16 << 20
 #: Repeated payloads of so many bytes or more are stored once.
@@ -94,10 +94,6 @@ class ArchiveWriter:
         self.lines.append(f"{url or '-'} {re.sub('[^0-9]', '', date)} {json.dumps(place)}\n")
         self.size += len(data)
 
-    @property
-    def full(self) -> bool:
-        return self.size >= ARCHIVE_BYTES or len(self.lines) >= ARCHIVE_RECORDS
-
     def close(self) -> None:
         self.member.close()
         with self.zip.open(INDEX_NAME, "w") as index:
@@ -106,7 +102,7 @@ class ArchiveWriter:
         self.file.close()
 
 
-def write_archives(pages: DataFrame, folder: str) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, max_records: int = ARCHIVE_RECORDS) -> DataFrame:
     """Write a record per page to archives in ``folder`` and return their paths.
 
     The payload is ``html`` in UTF-8, empty for null. Of pages with equal
@@ -134,7 +130,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 url = url.as_py() and quote(url.as_py(), safe="".join(map(chr, range(33, 127))))
                 refers_to = name(other.as_py()) if other.is_valid else None
                 archive.add(warc_record(name(page_id.as_py()), url, date, digest.as_py(), payload.as_py(), refers_to), url, date)
-                if archive.full:
+                if archive.size >= ARCHIVE_BYTES or len(archive.lines) >= max_records:
                     archive = archive.close()
         if archive:
             archive.close()
@@ -304,5 +300,6 @@ def read_archives(archives: DataFrame) -> DataFrame:
         if rows:
             yield pack(rows)
 
-    ranges = archives.select("path").where("path IS NOT NULL").mapInArrow(locate, "path string, start long, size long")
-    return ranges.repartition("path", "start").mapInArrow(read, RECORD_FIELDS)
+    ranges = checkpointed(archives.select("path").where("path IS NOT NULL").mapInArrow(locate, "path string, start long, size long"))
+    tasks = -(-(ranges.agg(F.sum("size")).first()[0] or 1) // TASK_BYTES)
+    return ranges.repartition(max(tasks, archives.sparkSession.sparkContext.defaultParallelism), "path", "start").mapInArrow(read, RECORD_FIELDS)
