@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from trafficlens.plans import likelihood, outputs, reach, sales
@@ -33,6 +34,14 @@ def test_order_likelihood_on_later_sessions(spark, data_root):
     assert (ranks[y == 1].sum() - n * (n + 1) / 2) / (n * (len(y) - n)) > 0.57
 
 
+def test_order_likelihood_in_a_session_that_has_observed_rows(spark, sf001):
+    counts = Observation()
+    spark.range(3).observe(counts, F.count("*").alias("n")).collect()
+    assert counts.get == {"n": 3}
+    scores = likelihood.order_likelihood(read_table(spark, sf001, "web_sessions"), read_table(spark, sf001, "web_orders"))
+    assert scores.where("order_probability BETWEEN 0 AND 1").count() == scores.count() > 0
+
+
 def test_order_likelihood_ignores_later_orders_and_scores_new_values(spark, sf001):
     sessions, orders = read_table(spark, sf001, "web_sessions"), read_table(spark, sf001, "web_orders")
     late = F.col("created_at") >= "2012-12-01"

@@ -49,5 +49,7 @@ def order_likelihood(sessions: DataFrame, orders: DataFrame, split: Bound = "201
     if known.isEmpty():
         return scored.select(SID, F.lit(0.5).alias("order_probability"))
     model = LogisticRegression(weightCol="sessions", regParam=1e-4).fit(hasher.transform(known))
+    # The training summary holds the session, which can't be sent to tasks once any job has used an Observation.
+    model._java_obj.setSummary(sessions.sparkSession._jvm.scala.Option.empty())
     probability = vector_to_array("probability")[1].alias("order_probability")
     return model.transform(hasher.transform(scored)).select(SID, probability)
