@@ -22,6 +22,8 @@ from .words import SHINGLE_WORDS, Words, chain, find_words, slices
 RADIUS = 15
 #: Items that are sent to the tasks at once; more are searched for in turn.
 BLOCK_ITEMS = 20_000
+#: Windows that are placed in one step.
+STEP_WINDOWS = 1 << 18
 _BLOCKS = RADIUS + 1
 _BLOCK_BITS = 64 // _BLOCKS
 
@@ -47,8 +49,12 @@ class ItemIndex:
         flat = [chain(words.of(i), SHINGLE_WORDS) for i in range(len(texts))]
         places = np.concatenate([np.arange(len(x)) for x in flat] or [np.empty(0, np.int64)])
         owners, keys = np.repeat(np.arange(len(flat)), [len(x) for x in flat]), np.concatenate([*flat, np.empty(0, np.uint64)])
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.owners, self.places = keys[order], owners[order], places[order]
+        #: Where a shingle stands in an item and how long that is; items that agree in both place the same windows.
+        widths = self.sizes[owners]
+        order = np.lexsort((widths, places, keys))
+        keys, places, widths = keys[order], places[order], widths[order]
+        new = np.r_[True, (keys[1:] != keys[:-1]) | (places[1:] != places[:-1]) | (widths[1:] != widths[:-1])][: len(keys)]
+        self.keys, self.places, self.widths = keys[new], places[new], widths[new]
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.keys >> np.uint64(44)] = True
         used = [i for i in range(len(texts)) if len(flat[i])]
@@ -85,7 +91,7 @@ class ItemIndex:
         common = self.weight(np.intersect1d(shingles, self.sets[item], assume_unique=True))
         return common / (self.weight(shingles) + self.weight(self.sets[item]) - common)
 
-    def windows(self, words: Words) -> set[tuple[int, int, int]]:
+    def windows(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """(text, begin, end) of item-sized windows that could match.
 
         A window without any shingle of an item has no similarity to it, so
@@ -94,14 +100,21 @@ class ItemIndex:
         shingles = chain(words.hashes, SHINGLE_WORDS)
         hits = np.flatnonzero(self.maybe[shingles >> np.uint64(44)])
         low, high = np.searchsorted(self.keys, shingles[hits], "left"), np.searchsorted(self.keys, shingles[hits], "right")
-        counts = high - low
-        hits = np.repeat(hits, counts)
-        at = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(len(hits))
         text = np.searchsorted(words.bounds, hits, "right") - 1
-        inside = hits + SHINGLE_WORDS <= words.bounds[text + 1]
-        begin = np.maximum(words.bounds[text], hits - self.places[at])
-        end = np.minimum(words.bounds[text + 1], hits - self.places[at] + self.sizes[self.owners[at]])
-        return set(zip(text[inside].tolist(), begin[inside].tolist(), end[inside].tolist()))
+        inside = (high > low) & (hits + SHINGLE_WORDS <= words.bounds[text + 1])
+        hits, text, low, counts = hits[inside], text[inside], low[inside], (high - low)[inside]
+        ends, first = np.cumsum(counts), 0
+        spans, most = np.empty(0, np.int64), int(self.widths.max(initial=0)) + 1
+        while first < len(hits):
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] - counts[first] + STEP_WINDOWS, "right")))
+            hit = np.repeat(np.arange(first, last), counts[first:last])
+            at = low[hit] + np.arange(len(hit)) - (ends[hit] - counts[hit] - ends[first] + counts[first])
+            begin = np.maximum(words.bounds[text[hit]], hits[hit] - self.places[at])
+            end = np.minimum(words.bounds[text[hit] + 1], hits[hit] - self.places[at] + self.widths[at])
+            spans = np.unique(np.r_[spans, begin * most + end - begin])
+            first = last
+        begin, end = spans // most, spans // most + spans % most
+        return zip((np.searchsorted(words.bounds, begin, "right") - 1).tolist(), begin.tolist(), end.tolist())
 
 
 def shared_shingles(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:

@@ -34,15 +34,20 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("doc_id"), "text")
 
 
+def _joined(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """(row_key, doc) of the documents that a join with the list leaves; ``doc`` has their own columns."""
+    rows = docs.select(row_key().alias("row_key"), F.struct("*").alias("doc"))
+    return rows.join(_distinct(keys).withColumnRenamed("doc_id", "row_key"), "row_key", how)
+
+
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose row key isn't in the list, a table with the keys as ``doc_id``."""
-    return docs.withColumn("row_key", row_key()).join(_distinct(keys).withColumnRenamed("doc_id", "row_key"), "row_key", "left_anti").select(*docs.columns)
+    return _joined(docs, keys, "left_anti").select("doc.*")
 
 
 def one_of_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One document for each row key in the list."""
-    found = docs.withColumn("row_key", row_key()).join(_distinct(keys).withColumnRenamed("doc_id", "row_key"), "row_key", "left_semi")
-    return found.dropDuplicates(["row_key"]).select(*docs.columns)
+    return _joined(docs, keys, "left_semi").dropDuplicates(["row_key"]).select("doc.*")
 
 
 def having(docs: DataFrame, ids: DataFrame) -> DataFrame:

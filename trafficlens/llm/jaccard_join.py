@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from .exchange import Totals, shards_for, sum_over_keys
 from .graph import connected_components
-from .ids import having
+from .ids import having, keyed, row_key
 from .words import checkpointed, shingle_sets, slices
 
 #: Least similarity of linked documents, in hundredths.
@@ -65,13 +65,13 @@ def _class_of(shingles: np.ndarray) -> int:
 
 
 def profile(docs: DataFrame, shards: int) -> DataFrame:
-    """doc_id, n_shingles, class (null without words) and ``total``, a bound on how many shingles it shares.
+    """doc_id, row_key, n_shingles, class (null without words) and ``total``, a bound on how many shingles it shares.
 
     By a fixed order of shingles, the first ones of two linked sets overlap
     (``differing`` of them may be missing, each further one counts). So only
     about two fifths of the shingles are looked up in other documents.
     """
-    fields = T.StructType([docs.schema["doc_id"], T.StructField("n_shingles", T.LongType()), T.StructField("class", T.LongType())])
+    fields = T.StructType([docs.schema["doc_id"], *(T.StructField(name, T.LongType()) for name in ("row_key", "n_shingles", "class"))])
 
     def entries(part: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]:
         sets = list(shingle_sets(part.column("text")))
@@ -79,7 +79,7 @@ def profile(docs: DataFrame, shards: int) -> DataFrame:
         sizes = np.array([len(s) for s in sets], np.int64)
         first = [s[: 2 * differing(len(s)) + 1] for s in sets]
         owner = np.repeat(np.arange(len(sets)), [len(x) for x in first])
-        columns = [part.column("doc_id"), pa.array(sizes), pa.array(classes, mask=sizes == 0)]
+        columns = [part.column("doc_id"), part.column("row_key"), pa.array(sizes), pa.array(classes, mask=sizes == 0)]
         return pa.RecordBatch.from_arrays(columns, fields.names), owner, np.concatenate([*first, np.empty(0, np.uint64)]), classes.view(np.uint64)
 
     def value(least: np.ndarray, most: np.ndarray, *_: np.ndarray) -> np.ndarray:
@@ -87,11 +87,11 @@ def profile(docs: DataFrame, shards: int) -> DataFrame:
         return (least != most).astype(np.float64)
 
     totals = Totals(lambda classes, counts: (classes.view(np.int64),) * 2, ("min", "max"))
-    return sum_over_keys(docs.select("doc_id", "text"), entries, totals, value, fields, shards)
+    return sum_over_keys(docs.select("doc_id", row_key().alias("row_key"), "text"), entries, totals, value, fields, shards)
 
 
 def _sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """class, n and the sorted shingles of one document of each class."""
+    """class, n and the sorted shingles of one document of each class (class, row_key)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,7 +99,7 @@ def _sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
                 sets = [s for s in shingle_sets(part.column("text")) if len(s)]
                 yield pa.RecordBatch.from_arrays([pa.array([_class_of(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["class", "n", "shingles"])
 
-    sets = having(docs.select("doc_id", "text"), classes).select("text").mapInArrow(read, "class long, n long, shingles binary")
+    sets = having(keyed(docs), classes.select(F.col("row_key").alias("doc_id"))).select("text").mapInArrow(read, "class long, n long, shingles binary")
     return sets.join(classes.select("class"), "class", "left_semi").dropDuplicates(["class"])
 
 
@@ -248,15 +248,16 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     ``component_id`` is the smallest doc_id that links reach, itself
     included. Texts without words, null ones among them, are linked with
-    nothing; repeated rows and exact copies are linked. Null ids don't count
-    as smallest, so component_id is null only where no other id is in reach.
+    nothing; repeated rows and exact copies are linked. Rows without an id
+    link others like any row, but null doesn't count as the smallest id, so
+    component_id is null only where no other id is in reach.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     documents = checkpointed(profile(docs, shards_for(size // 8)))
     # A partner can be smaller, and then fewer of its first shingles are sure to overlap.
     least = F.floor(F.ceil(F.col("n_shingles") * SIMILARITY / 100) * (100 - SIMILARITY) / 100) + 1
-    classes = documents.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.max(F.col("total") >= least).alias("open"))
-    sets = checkpointed(_sets(docs, classes.where("open AND doc_id IS NOT NULL")))
+    classes = documents.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.max(F.col("total") >= least).alias("open"))
+    sets = checkpointed(_sets(docs, classes.where("open")))
     table = frequency_table(sets)
     boundary = choose_boundary(table)
     large = sets.where(F.col("n") >= -(-SIMILARITY * (boundary + 1) // 100))

@@ -14,18 +14,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .words import slices
+from .words import slices, utf8
 
 WINDOW = 48
 HIDDEN = 8
 #: Most documents of each language that are fetched for training.
 SAMPLE_ROWS = 800
+#: Windows that are labelled in one step.
+STEP_WINDOWS = 4096
 UNKNOWN = "und"
 #: Share of held-out documents whose score may lie below the limit's starting point.
 LOW_QUANTILE = 0.01
@@ -80,31 +81,28 @@ class LanguageModel:
         return logits.sum(0)
 
 
-def cut_windows(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Windows over all bytes of each text, the last of a text padded, and the text of each."""
-    sizes = np.diff(bounds)
-    counts = -(-sizes // WINDOW)
-    owner = np.repeat(np.arange(len(sizes)), counts)
-    starts = bounds[:-1][owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)) * WINDOW
-    places = starts[:, None] + np.arange(WINDOW)
-    beyond = places >= bounds[1:][owner][:, None]
-    windows = np.r_[data, np.zeros(WINDOW, np.uint8)][np.minimum(places, len(data))].astype(np.int32)
-    windows[beyond] = PAD
-    return windows, owner
+def cut_windows(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Windows over all bytes of each text, the last of a text padded, and the text of each, some thousand at a time."""
+    before = np.r_[0, np.cumsum(-(-np.diff(bounds) // WINDOW))]
+    for first in range(0, int(before[-1]), STEP_WINDOWS):
+        numbers = np.arange(first, min(first + STEP_WINDOWS, before[-1]))
+        owner = np.searchsorted(before, numbers, "right") - 1
+        places = (bounds[owner] + (numbers - before[owner]) * WINDOW)[:, None] + np.arange(WINDOW)
+        windows = data[np.minimum(places, len(data) - 1)].astype(np.int32)
+        windows[places >= bounds[owner + 1][:, None]] = PAD
+        yield windows, owner
 
 
-def train(texts: list[bytes], labels: list[str], epochs: int = 6, windows_per_text: int = 4, batch: int = 192) -> LanguageModel:
-    """Fit the network to every place of some windows of each text."""
+def train(texts: list[bytes], labels: list[str], steps: int = 400, batch: int = 192) -> LanguageModel:
+    """Fit the network to every place of all windows of the texts.
+
+    All windows are used once, and again until there were ``steps`` batches.
+    """
     languages = sorted(set(labels))
     bounds = np.cumsum([0, *map(len, texts)])
-    windows, owner = cut_windows(np.frombuffer(b"".join(texts), np.uint8), bounds)
+    parts = [(windows.astype(np.uint16), owner) for windows, owner in cut_windows(np.frombuffer(b"".join(texts), np.uint8), bounds)]
+    windows, owner = (np.concatenate(x) for x in zip(*parts))
     rng = np.random.default_rng(1)
-    order = rng.permutation(len(windows))
-    rank = np.empty(len(windows), np.int64)
-    shuffled = order[np.argsort(owner[order], kind="stable")]
-    rank[shuffled] = np.arange(len(windows)) - np.searchsorted(owner, owner[shuffled])
-    chosen = rank < windows_per_text
-    windows, owner = windows[chosen], owner[chosen]
     target = np.array([languages.index(x) for x in labels])[owner]
     short = rng.random(len(windows)) < 0.3  # short texts have to be told apart as well
     cut = rng.integers(6, WINDOW, len(windows))
@@ -114,6 +112,7 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 6, windows_per_te
     model = LanguageModel(languages, [[small(PAD + 1, HIDDEN) + c for c in (0.3, 0.6, 0)] for _ in (0, 1)], [[small(HIDDEN, HIDDEN) for _ in range(3)] for _ in (0, 1)], small(2 * HIDDEN, len(languages)), np.zeros(len(languages), np.float32))
     parameters = [*model.tables[0], *model.tables[1], *model.weights[0], *model.weights[1], model.out, model.bias]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
+    epochs = -(-steps * batch // len(windows))
     step, steps = 0, epochs * -(-len(windows) // batch)
     for _ in range(epochs):
         order = rng.permutation(len(windows))
@@ -170,12 +169,11 @@ def _gradients(model: LanguageModel, windows: np.ndarray, target: np.ndarray) ->
     return [*tables, *weights, out, bias]
 
 
-def train_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, most_chars: int = 4096) -> LanguageModel | None:
-    """Fit on about ``sample_rows`` documents of each language in ``labelled`` (doc_id, text, lang).
+def train_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None:
+    """Fit on the whole texts of about ``sample_rows`` documents of each language in ``labelled`` (doc_id, text, lang).
 
-    The documents are chosen by the hash of their id, and of each longer one a
-    passage of ``most_chars`` characters at a place that the hash gives; only
-    training reads samples. None without labelled text.
+    The documents are chosen by the hash of their id; only training reads a
+    sample. None without labelled text.
     """
     known = labelled.where("lang IS NOT NULL AND length(text) > 0").select("doc_id", "text", "lang")
     counts = {row.lang: row["count"] for row in known.groupBy("lang").count().collect()}
@@ -183,9 +181,7 @@ def train_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, mo
         return None
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample_rows / n))])
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 20)) / (1 << 20)
-    places = F.greatest(F.length("text") - most_chars + 1, F.lit(1))
-    begin = (1 + F.pmod(F.xxhash64("doc_id", F.lit("passage")), places)).cast("int")
-    rows = known.where(draw < F.element_at(share, F.col("lang"))).select("doc_id", F.substring("text", begin, F.lit(most_chars)).alias("text"), "lang").collect()
+    rows = known.where(draw < F.element_at(share, F.col("lang"))).collect()
     if not rows:
         return None
     rows.sort(key=lambda r: (str(r.doc_id), r.text))
@@ -204,19 +200,16 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1 << 19):
-                column = part.column("text")
-                texts = pc.fill_null(column, "").to_pylist()
-                sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
-                names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+                data, bounds = utf8(part.column("text"))
+                names, scores = [UNKNOWN] * part.num_rows, np.zeros(part.num_rows)
                 if model:
-                    windows, owner = cut_windows(np.frombuffer("".join(texts).encode(), np.uint8), np.r_[0, np.cumsum(sizes, dtype=np.int64)])
-                    sums = np.zeros((len(texts), len(model.languages)))
-                    for at in range(0, len(windows), 4096):
-                        np.add.at(sums, owner[at : at + 4096], model.label(windows[at : at + 4096]))
+                    sums = np.zeros((part.num_rows, len(model.languages)))
+                    for windows, owner in cut_windows(data, bounds):
+                        np.add.at(sums, owner, model.label(windows))
                     best = sums.argmax(1)
-                    for i, text in enumerate(texts):
-                        if _LETTER.search(text):
-                            names[i], scores[i] = model.languages[best[i]], min(1.0, sums[i, best[i]] / sizes[i])
+                    for i, text in enumerate(part.column("text")):
+                        if text.is_valid and _LETTER.search(text.as_py()):
+                            names[i], scores[i] = model.languages[best[i]], min(1.0, sums[i, best[i]] / (bounds[i + 1] - bounds[i]))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(identify, schema)

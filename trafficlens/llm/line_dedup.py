@@ -58,23 +58,19 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        hashes, ids = batch.column("line_hash").to_numpy(), batch.column("doc_id").to_pandas().to_numpy()
-        new = np.r_[True, (hashes[1:] != hashes[:-1]) | ~_same(ids[1:], ids[:-1])]
-        new[0] = before is None or before[0] != hashes[0] or not _same(ids[:1], np.array([before[1]], ids.dtype))[0]
+        hashes, ids = batch.column("line_hash").to_numpy(), batch.column("doc_id")
+        codes = ids.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        new = np.r_[True, (hashes[1:] != hashes[:-1]) | (codes[1:] != codes[:-1])]
+        new[0] = before != (hashes[0], ids[0].as_py())
         first = hashes[0] if first is None else first
         for h in {first, hashes[-1]}:
             docs[h] = docs.get(h, 0) + int(new[hashes == h].sum())
         docs = {h: docs[h] for h in {first, hashes[-1]}}
-        before = (hashes[-1], ids[-1])
+        before = (hashes[-1], ids[-1].as_py())
     part = TaskContext.get().partitionId()
     yield pa.RecordBatch.from_arrays([pa.array([part] * len(docs), pa.int32()), pa.array(list(docs), pa.int64()), pa.array(list(docs.values()), pa.int64())], ["part", "line_hash", "docs"])
 
 
-def _same(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether ids are equal, where a missing id equals another one."""
-    return (a == b) | ((a != a) & (b != b)) | (np.equal(a, None) & np.equal(b, None))
-
-
 def keep_bitmaps(docs: DataFrame, min_docs: int = 10, keep_first: bool = False, min_chars: int = 1) -> DataFrame:
     """One row per document that loses lines: doc_id, text_hash, n_lines, n_dropped, keep.
 

@@ -137,11 +137,16 @@ def measure_documents(docs: DataFrame, target: np.ndarray, raw: np.ndarray, left
 def least_ratio(docs: DataFrame, trusted: DataFrame, target: np.ndarray, raw: np.ndarray) -> float:
     """Threshold that nearly all trusted documents would reach if they weren't known to be trusted.
 
-    Without trusted documents that pass the base rules there is none.
+    Without trusted documents that pass the base rules there is none. The
+    quantile is taken from counts of ratios cut to four places, so it is the
+    same in every run.
     """
     measured = measure_documents(having(docs.select("doc_id", "text"), trusted), target, raw, left_out=True)
-    low = measured.where("NOT base_failed").agg(F.percentile_approx("ratio", LOW_QUANTILE, 10_000)).first()[0]
-    return -np.inf if low is None else low - MARGIN
+    counts = measured.where("NOT base_failed").groupBy(F.floor(F.col("ratio") * 10_000).alias("cut")).count().toPandas().sort_values("cut")
+    if counts.empty:
+        return -np.inf
+    below = counts["count"].cumsum().to_numpy()
+    return counts["cut"].iloc[np.searchsorted(below, LOW_QUANTILE * below[-1])] / 10_000 - MARGIN
 
 
 def apply_quality_rules(docs: DataFrame, trusted: DataFrame) -> DataFrame:

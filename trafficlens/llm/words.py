@@ -69,15 +69,19 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> _FOLD)
 
 
+def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a string column, and where each begins and the last one ends. Null is an empty text."""
+    column = pa.concat_arrays([pc.fill_null(column.cast(pa.large_binary()), b"")])
+    bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def find_words(column: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = False, letters: Callable[[np.ndarray], np.ndarray] | None = None) -> Words:
     """Words of each text in a string column; ``lower`` makes A-Z equal to a-z. Null is an empty text.
 
     ``letters`` tells which bytes belong to words, where a list of separators can't.
     """
-    column = pa.concat_arrays([pc.fill_null(column.cast(pa.large_binary()), b"")])
-    texts = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
-    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[texts[0] : texts[-1]]
-    texts = texts - texts[0]
+    data, texts = utf8(column)
     inside = np.ones(256, bool)
     inside[list(separators)] = False
     solid = letters(data) if letters else inside[data]
