@@ -4,20 +4,23 @@ Three patterns find keys by their form. A fourth kind, ``guess``, looks at
 every value that stands after a credential word and keeps those that are
 expensive to guess: the value is cut into words, dates, repeats, keyboard
 walks and brute-force spans so that the product of the parts' guesses is
-smallest, which is what a good guesser would try first.
+smallest, which is what a good guesser would try first. The words are those
+that people put into passwords and those that are frequent in the corpus.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from math import log2
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .spelling import count_words
 from .words import slices
 
 #: Kinds in the order in which spans that start together are listed.
@@ -47,10 +50,12 @@ whatever cheese coffee cookie pepper ginger hunter ranger killer soccer hockey t
 orange silver golden diamond star money magic lucky happy angel baby xxx abc""".split()
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 _RANKS = {word: rank for rank, word in enumerate(WORDS, 2)}
+#: Words of the corpus that a guesser knows: so many of the most frequent, of at most so many letters.
+CORPUS_WORDS, LONGEST_WORD = 30_000, 20
 _PLAIN = str.maketrans("@4301!$5+7", "aaeoiisstt")
 _WALKS = {a + b for row in KEY_ROWS for a, b in zip(row, row[1:])} | {b + a for row in KEY_ROWS for a, b in zip(row, row[1:])}
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:19|20)\d\d")
-_LONGEST_WORD = max(map(len, WORDS))
+_BEHIND_IS = re.compile(r"\bis\x20*$", re.I)
 
 
 def _character_bits(value: str) -> float:
@@ -59,9 +64,30 @@ def _character_bits(value: str) -> float:
     return log2(max(10, size + 10 * any(c.isdigit() for c in value) + 33 * any(not c.isalnum() for c in value)))
 
 
-@lru_cache(10_000)
-def guess_bits(value: str) -> float:
-    """Base-two logarithm of the guesses that the cheapest segmentation needs.
+def known_words(docs: DataFrame, size: int = CORPUS_WORDS) -> dict[str, int]:
+    """Rank of each word that a guesser tries: ``WORDS`` first, then the most frequent ones of all texts.
+
+    Values behind credential words don't count, so a secret that stands in
+    many documents doesn't become a word.
+    """
+
+    def without_values(column: pa.Array) -> pa.Array:
+        texts = column.to_pylist()
+        return pa.array([_CONTEXT.sub(" ", t) if t and _may_hold(t) else t for t in texts], pa.string())
+
+    counts = count_words(docs, without_values).where(F.length("word").between(3, LONGEST_WORD) & (F.col("n") > 1))
+    rows = counts.orderBy(F.desc("n"), "word").limit(size).collect()
+    return {row.word: rank for rank, row in enumerate(rows, len(WORDS) + 2)} | _RANKS
+
+
+def _may_hold(text: str) -> bool:
+    """Whether a credential word can be in a text."""
+    lower = text.lower()
+    return any(word in lower for word in _NEEDED)
+
+
+def guess_bits(value: str, ranks: dict[str, int] = _RANKS) -> float:
+    """Base-two logarithm of the guesses that the cheapest segmentation needs; ``ranks`` has the known words.
 
     ``best[i]`` is the least cost of the first ``i`` characters. A part
     costs the logarithm of its guesses, and one bit for being a part of its
@@ -78,11 +104,11 @@ def guess_bits(value: str) -> float:
     run = walk = 0  # where the repeat and the keyboard walk that reach the last character began
     for i in range(1, n + 1):
         cost = best[i - 1] + bits
-        for k in range(3, min(i, _LONGEST_WORD) + 1):
+        for k in range(3, min(i, LONGEST_WORD) + 1):
             part = plain[i - k : i]
-            if part in _RANKS:
+            if part in ranks:
                 changed = (lower[i - k : i] != part) + (value[i - k : i] != lower[i - k : i])
-                cost = min(cost, best[i - k] + 1 + log2(_RANKS[part]) + 2 * changed)
+                cost = min(cost, best[i - k] + 1 + log2(ranks[part]) + 2 * changed)
         if i > 1 and value[i - 1] != value[i - 2]:
             run = i - 1
         if i > 1 and lower[i - 2 : i] not in _WALKS:
@@ -97,25 +123,26 @@ def guess_bits(value: str) -> float:
     return best[n]
 
 
-def find_secrets(text: str | None, min_bits: float = 40.0) -> list[tuple[str, int, int]]:
+def find_secrets(text: str | None, min_bits: float = 40.0, bits: Callable[[str], float] = guess_bits) -> list[tuple[str, int, int]]:
     """(kind, start, end) of each credential in a text, in code points, by start and then kind.
 
     ``assign``: credential word, sign and a value of 12 or more characters;
     ``access``: access key ids of 18 or more; ``hex``: 16 or more lower-case
     hexadecimal digits; ``guess``: the value behind a credential word where
-    guessing it takes 2**min_bits tries or more. None for null.
+    guessing it takes 2**min_bits tries or more; ``bits`` tells how many. A
+    word of letters alone behind "is" is prose. None for null.
     """
     if not text:
         return []
     found = [("hex", *m.span()) for m in _HEX.finditer(text)]
     if "AKIA" in text:
         found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
-    lower = text.lower()
-    if any(word in lower for word in _NEEDED):
+    if _may_hold(text):
         found += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
         for m in _CONTEXT.finditer(text):
             value = m[3].rstrip("`,;.)]}>") if m[3] else m[m.lastindex]
-            if len(value) >= 6 and guess_bits(value) >= min_bits:
+            prose = m[3] and value.isalpha() and _BEHIND_IS.search(text, m.start(), m.start(3))
+            if len(value) >= 6 and not prose and bits(value) >= min_bits:
                 found.append(("guess", m.start(m.lastindex), m.start(m.lastindex) + len(value)))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
@@ -123,17 +150,20 @@ def find_secrets(text: str | None, min_bits: float = 40.0) -> list[tuple[str, in
 def scan_secrets(docs: DataFrame, min_bits: float = 40.0) -> DataFrame:
     """One row per document: doc_id and ``secrets``, an array of (kind, start, end).
 
-    Every whole text is read in one pass without a shuffle. Null and empty
-    texts have an empty array; repeated rows give repeated results.
+    Every whole text is read twice: for the frequent words of the corpus, and
+    for credentials. Null and empty texts have an empty array; repeated rows
+    give repeated results.
     """
+    ranks = known_words(docs)
     span = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("secrets", T.ArrayType(span))])
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = lru_cache(10_000)(lambda value: guess_bits(value, ranks))
         for batch in batches:
             for part in slices(batch):
-                found = [[dict(zip(("kind", "start", "end"), x)) for x in find_secrets(t, min_bits)] for t in part.column("text").to_pylist()]
+                found = [[dict(zip(("kind", "start", "end"), x)) for x in find_secrets(t, min_bits, bits)] for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, kind)], ["doc_id", "secrets"])
 
     return docs.select("doc_id", "text").mapInArrow(scan, schema)

@@ -10,8 +10,7 @@ together reach the longer length minus one.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +33,11 @@ def latin_letters(data: np.ndarray) -> np.ndarray:
     return ((lower >= 97) & (lower <= 122)) | lead | np.r_[False, lead][: len(data)]
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """(word, n): runs of Latin letters in all texts, A-Z lower-cased, and how often each occurs."""
+def count_words(docs: DataFrame, prepare: Callable[[pa.Array], pa.Array] | None = None) -> DataFrame:
+    """(word, n): runs of Latin letters in all texts, A-Z lower-cased, and how often each occurs.
+
+    ``prepare`` can take out what isn't to be counted.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, texts, counts = KnownWords(), [], np.zeros(0, np.int64)
@@ -45,7 +47,8 @@ def count_words(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             for part in slices(batch):
-                words = find_words(part.column("text"), lower=True, letters=latin_letters)
+                texts_in = part.column("text")
+                words = find_words(prepare(texts_in) if prepare else texts_in, lower=True, letters=latin_letters)
                 numbers, new = known.number(words.hashes)
                 texts += [words.word(i).lower() for i in new.tolist()]
                 counts = np.r_[counts, np.zeros(len(new), np.int64)] + np.bincount(numbers, minlength=len(texts))
