@@ -57,3 +57,26 @@ def test_rows_without_id_and_equal_rows(spark, tmp_path):
     labelled = table(spark, [(i, sentence(rnd, 20)) for i in range(40)])
     letterless = table(spark, [(None, "123 456"), (None, "some words")])
     assert [r.text for r in pipeline.keep_known_languages(spark, labelled.union(letterless), "").where("doc_id IS NULL").collect()] == ["some words"]
+
+
+def test_all_stages(spark, tmp_path):
+    """From documents to sequences: null and letterless texts, copies and benchmark passages go, all others stay whole."""
+    rnd = random.Random(67)
+    texts = [sentence(rnd, 80) for _ in range(60)]
+    rows = [*enumerate(texts), (100, texts[3]), (101, texts[4] + " changed"), (102, None), (103, ""), (104, "123 456"), (105, texts[5])]
+    docs = spark.createDataFrame([(i, t, "en", "x", len(t or "")) for i, t in rows], SCHEMA)
+    docs.withColumn("row_key", F.lit(77)).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, texts[7])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    pieces = pipeline.run(spark, str(tmp_path)).collect()
+    assert {p.doc_id for p in pieces} == set(range(60)) - {7}
+    for i in {p.doc_id for p in pieces}:
+        own = [p for p in pieces if p.doc_id == i]
+        assert sum(p.length for p in own) == own[0].doc_tokens
+    kept = pipeline.drop_benchmark_leaks(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    assert kept.columns[-1] == "row_key" and kept.where("row_key <> 77").count() == 0
+
+
+def test_all_stages_on_an_empty_table(spark, tmp_path):
+    table(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert pipeline.run(spark, str(tmp_path)).count() == 0
