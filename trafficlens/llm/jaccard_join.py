@@ -7,7 +7,8 @@ Jaccard similarity of ``SIMILARITY`` or more. The join treats sets by size:
   share. Documents with an equal subset are linked without a comparison.
 * Large sets are put into inverted lists by their rarest shingles. Documents
   that meet in a list form families, within which lists of all shingles are
-  scanned to find the links.
+  scanned to find the links. A large family that hangs together by short
+  lists is scanned list by list instead.
 
 The boundary is the size at which listing subsets costs more than scanning.
 Equal sets are one class from the start, and documents most of whose shingles
@@ -168,8 +169,8 @@ def subset_links(sets: DataFrame, boundary: int) -> DataFrame:
     return rows.join(first, "key").where("class <> first").select(F.col("class").alias("a"), F.col("first").alias("b")).distinct()
 
 
-def list_families(sets: DataFrame, table: np.ndarray) -> DataFrame:
-    """(node, component): sets that are connected by inverted lists of their rarest shingles.
+def list_families(sets: DataFrame, table: np.ndarray) -> tuple[DataFrame, DataFrame]:
+    """Inverted lists (key, class) of the sets' rarest shingles, and (node, component) of the sets that they connect.
 
     Of two linked sets, the first ``differing`` + 1 shingles of each overlap in
     any common order; rare ones come first, so that lists are short.
@@ -186,9 +187,10 @@ def list_families(sets: DataFrame, table: np.ndarray) -> DataFrame:
                 classes.append(np.full(len(keys[-1]), name))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(classes).astype(np.int64))], ["key", "class"])
 
-    lists = sets.select("class", "shingles").mapInArrow(post, "key long, class long")
-    first = lists.groupBy("key").agg(F.min("class").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return connected_components(lists.join(first, "key").select(F.col("class").alias("a"), F.col("first").alias("b")).distinct())
+    entries = sets.select("class", "shingles").mapInArrow(post, "key long, class long")
+    first = entries.groupBy("key").agg(F.min("class").alias("first"), F.count("*").alias("n")).where("n > 1")
+    lists = checkpointed(entries.join(first, "key").select("key", "class", "first"))
+    return lists.select("key", "class"), connected_components(lists.select(F.col("class").alias("a"), F.col("first").alias("b")).distinct())
 
 
 def scan_lists(names: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -228,11 +230,36 @@ def scan_lists(names: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int
     return links
 
 
-def family_links(sets: DataFrame, families: DataFrame) -> DataFrame:
-    """Links (a, b) within families. A large family is cut into blocks, and each pair of blocks is a task of its own."""
-    members = sets.join(families.withColumnRenamed("node", "class"), "class")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / FAMILY_SHINGLES).alias("blocks"))
-    members = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("class"), "blocks"))
+def _blocks(rows: DataFrame, *group: str) -> DataFrame:
+    """Size of each group in shingles, and the number of blocks it is compared in."""
+    return rows.groupBy(*group).agg(F.sum("n").alias("size"), F.ceil(F.sum("n") / FAMILY_SHINGLES).alias("blocks"))
+
+
+def loose_families(members: DataFrame, lists: DataFrame) -> DataFrame:
+    """Components of several blocks in which comparing list by list sends fewer shingles than comparing all blocks.
+
+    A block is sent once for every other one. Sets that are all alike share
+    nearly all lists, so their family is better compared as a whole; a family
+    that hangs together by short lists is not.
+    """
+    large = _blocks(members, "component").where("blocks > 1").select("component", (F.col("size") * F.col("blocks")).alias("whole"))
+    parts = _blocks(members.join(large, "component").join(lists, "class"), "component", "whole", "key")
+    return parts.groupBy("component", "whole").agg(F.sum(F.col("size") * F.col("blocks")).alias("listed")).where("listed < whole").select("component")
+
+
+def family_links(sets: DataFrame, lists: DataFrame, families: DataFrame) -> DataFrame:
+    """Links (a, b) within families, or within each list of a large family where that is cheaper."""
+    families = families.withColumnRenamed("node", "class")
+    loose = checkpointed(loose_families(sets.select("class", "n").join(families, "class"), lists))
+    if not loose.isEmpty():
+        by_list = lists.join(families.join(loose, "component", "left_semi"), "class").select("class", F.col("key").alias("component"))
+        families = checkpointed(families.join(loose, "component", "left_anti").select("class", "component").union(by_list))
+    return group_links(sets.join(families, "class"))
+
+
+def group_links(members: DataFrame) -> DataFrame:
+    """Links (a, b) within each ``component``. A large one is cut into blocks, and each pair of blocks is a task of its own."""
+    members = members.join(_blocks(members, "component").drop("size"), "component").withColumn("block", F.pmod(F.xxhash64("class"), "blocks"))
     other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.array_except(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.array("block"))))
     pairs = members.withColumn("other", other).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
@@ -261,7 +288,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     table = frequency_table(sets)
     boundary = choose_boundary(table)
     large = sets.where(F.col("n") >= -(-SIMILARITY * (boundary + 1) // 100))
-    links = subset_links(sets, boundary).union(family_links(large, list_families(large, table)))
+    links = subset_links(sets, boundary).union(family_links(large, *list_families(large, table)))
     found = connected_components(links).withColumnRenamed("node", "class")
     joined = classes.select("class", "doc_id").join(found, "class", "left").withColumn("component", F.coalesce("component", "class"))
     smallest = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
