@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import accumulate
 from math import log2
 
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .spelling import count_words
-from .words import slices
+from .words import checkpointed, slices
 
 #: Kinds in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "guess")
@@ -65,7 +66,7 @@ def _character_bits(value: str) -> float:
 
 
 def known_words(docs: DataFrame, size: int = CORPUS_WORDS) -> dict[str, int]:
-    """Rank of each word that a guesser tries: ``WORDS`` first, then the most frequent ones of all texts.
+    """Rank of each word that a guesser tries: ``WORDS`` first, then the most frequent ones of all texts, at most ``size``.
 
     Values behind credential words don't count, so a secret that stands in
     many documents doesn't become a word.
@@ -76,8 +77,12 @@ def known_words(docs: DataFrame, size: int = CORPUS_WORDS) -> dict[str, int]:
         return pa.array([_CONTEXT.sub(" ", t) if t and _may_hold(t) else t for t in texts], pa.string())
 
     counts = count_words(docs, without_values).where(F.length("word").between(3, LONGEST_WORD) & (F.col("n") > 1))
-    rows = counts.orderBy(F.desc("n"), "word").limit(size).collect()
-    return {row.word: rank for rank, row in enumerate(rows, len(WORDS) + 2)} | _RANKS
+    counts = checkpointed(counts.withColumn("level", F.floor(16 * F.log2("n"))))
+    # Only levels that fit in as a whole are fetched, so the tasks never send more words than are used.
+    levels = sorted(((row.level, row["count"]) for row in counts.groupBy("level").count().collect()), reverse=True)
+    whole = [level for (level, _), total in zip(levels, accumulate(n for _, n in levels)) if total <= size]
+    rows = counts.where(F.col("level") >= whole[-1]).select("word", "n").collect() if whole else []
+    return {row.word: rank for rank, row in enumerate(sorted(rows, key=lambda r: (-r.n, r.word)), len(WORDS) + 2)} | _RANKS
 
 
 def _may_hold(text: str) -> bool:
