@@ -31,7 +31,7 @@ CHUNK_DOCS = 1 << 12
 _KEY_BITS = np.uint64(52)
 _PART = np.uint64(32)
 #: Keys that one shard should hold.
-SHARD_KEYS = 3_000_000
+SHARD_KEYS = 1_000_000
 #: Documents in which frequent keys are looked for, and how many of them must have such a key.
 SAMPLE_DOCS = 10_000
 FREQUENT_DOCS = 20
@@ -209,5 +209,7 @@ def sum_over_keys(
         return out
 
     packed = docs.mapInArrow(pack, packed_schema)
+    if shards > int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        packed = packed.repartition(shards, "shard")
     sums = packed.groupBy("shard").applyInPandas(weigh, "chunk long, fields binary, owners binary, sums binary")
     return sums.groupBy("chunk").applyInPandas(gather, T.StructType([*fields.fields, T.StructField("total", T.DoubleType())]))
