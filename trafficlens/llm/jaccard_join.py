@@ -250,8 +250,9 @@ def loose_families(members: DataFrame, lists: DataFrame) -> DataFrame:
 def family_links(sets: DataFrame, lists: DataFrame, families: DataFrame) -> DataFrame:
     """Links (a, b) within families, or within each list of a large family where that is cheaper."""
     families = families.withColumnRenamed("node", "class")
-    loose = checkpointed(loose_families(sets.select("class", "n").join(families, "class"), lists))
-    if not loose.isEmpty():
+    members = sets.select("class", "n").join(families, "class")
+    if not _blocks(members, "component").where("blocks > 1").isEmpty():
+        loose = checkpointed(loose_families(members, lists))
         by_list = lists.join(families.join(loose, "component", "left_semi"), "class").select("class", F.col("key").alias("component"))
         families = checkpointed(families.join(loose, "component", "left_anti").select("class", "component").union(by_list))
     return group_links(sets.join(families, "class"))
