@@ -10,7 +10,6 @@ Jaccard similarity of ``SIMILARITY`` or more. The join treats sets by size:
   scanned to find the links. A large family that hangs together by short
   lists is scanned list by list instead.
 
-The boundary is the size at which listing subsets costs more than scanning.
 Equal sets are one class from the start, and documents most of whose shingles
 stand nowhere else are left out before the join.
 """
@@ -19,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
-from math import comb
 
 import numpy as np
 import pandas as pd
@@ -36,11 +34,10 @@ from .words import checkpointed, shingle_sets, slices
 
 #: Least similarity of linked documents, in hundredths.
 SIMILARITY = 80
-#: Counters of the table that orders shingles by frequency.
-COUNTERS = 1 << 20
-_SEGMENTS = 64
-#: Largest size at which subsets are listed at all.
-MOST_SMALL = 20
+#: Shingles that one task counts to order them by frequency.
+SHARD_SHINGLES = 4_000_000
+#: Largest size of a small set: up to it a set lists 20 subsets at most, soon after it hundreds.
+MOST_SMALL = 9
 #: Shingles that one task holds to compare documents.
 FAMILY_SHINGLES = 1_500_000
 
@@ -104,47 +101,57 @@ def _sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return sets.join(classes.select("class"), "class", "left_semi").dropDuplicates(["class"])
 
 
-def _bucket(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(20)) % np.uint64(COUNTERS)
+def rarest_shingles(sets: DataFrame) -> DataFrame:
+    """Entries (key, class) of the inverted lists: of each set, the first ``differing`` + 1 shingles by frequency.
 
+    Shingles are dealt to shards that count them exactly, so the lists of a
+    large corpus are as short as those of a small one. A shingle of one set
+    takes its place in the order, but needs no list. Within a shard 32 bits
+    tell shingles apart; two with the same bits share a list.
+    """
+    shards = -(-(sets.agg(F.sum("n")).first()[0] or 1) // SHARD_SHINGLES)
 
-def frequency_table(sets: DataFrame) -> np.ndarray:
-    """How many sets have a shingle of each of COUNTERS buckets. Each task sends its sums, in segments."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(COUNTERS, np.int64)
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shingles in batch.column("shingles").to_pylist():
-                np.add.at(table, _bucket(np.frombuffer(shingles, np.uint64)).astype(np.int64), 1)
-        if table.any():
-            yield pa.RecordBatch.from_arrays([pa.array(range(_SEGMENTS), pa.int32()), pa.array([x.tobytes() for x in table.reshape(_SEGMENTS, -1)], pa.binary())], ["segment", "counts"])
-
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = np.sum([np.frombuffer(x, np.int64) for x in rows["counts"]], axis=0)
-        return pd.DataFrame({"segment": rows["segment"][:1], "counts": [total.tobytes()]})
-
-    rows = sets.select("shingles").mapInArrow(count, "segment int, counts binary").groupBy("segment").applyInPandas(add, "segment int, counts binary").collect()
-    return np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(rows, key=lambda r: r.segment)] or [np.zeros(COUNTERS, np.int64)]).astype(np.int32)
-
-
-def choose_boundary(table: np.ndarray) -> int:
-    """Largest size for which listing subsets costs no more than scanning lists of mean length.
+            for at in range(0, batch.num_rows, 1024):
+                names, sizes, raw = (batch.slice(at, 1024).column(c) for c in ("class", "n", "shingles"))
+                flat, owner = np.frombuffer(b"".join(raw.to_pylist()), np.uint64), np.repeat(np.arange(len(raw)), sizes.to_numpy())
+                place = owner * shards + ((flat >> np.uint64(32)) % np.uint64(shards)).astype(np.int64)
+                order = np.argsort(place, kind="stable")
+                keys, place = flat[order].astype(np.uint32), place[order]
+                starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
+                owner, shard = np.divmod(place[starts], shards)
+                parts = [keys[a:b].tobytes() for a, b in zip(starts, np.r_[starts[1:], len(keys)])]
+                yield pa.RecordBatch.from_arrays([pa.array(shard), names.take(pa.array(owner)), sizes.take(pa.array(owner)), pa.array(parts, pa.binary())], ["shard", "class", "n", "keys"])
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        """The shingles that several sets have, below their counts."""
+        keys = np.frombuffer(b"".join(rows["keys"]), np.uint32)
+        numbers, counts = np.unique(keys, return_inverse=True, return_counts=True)[1:]
+        ranks = (counts[numbers].astype(np.uint64) << np.uint64(32)) | keys
+        parts = np.split(ranks, np.cumsum([len(x) // 4 for x in rows["keys"]])[:-1])
+        rows["ranks"] = [x[x >> np.uint64(32) > 1].tobytes() for x in parts]
+        return rows.loc[rows["ranks"] != b"", ["shard", "class", "n", "ranks"]]
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, classes = [np.empty(0, np.int64)], []
+            for name, n, parts in zip(*(batch.column(c).to_pylist() for c in ("class", "n", "parts"))):
+                ranks = np.frombuffer(b"".join(x["ranks"] for x in parts), np.uint64)
+                shard = np.repeat([x["shard"] for x in parts], [len(x["ranks"]) // 8 for x in parts])
+                names = (shard << 32) | (ranks & np.uint64(0xFFFFFFFF)).astype(np.int64)
+                needed = max(0, differing(n) + 1 - (n - len(ranks)))
+                keys.append(np.unique(names[np.lexsort((names, ranks >> np.uint64(32)))[:needed]]))
+                classes += [name] * len(keys[-1])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(classes, pa.int64())], ["key", "class"])
 
-    Long lists don't weigh more: most of their sets are linked early, and a
-    scan passes over those.
-    """
-    length = float(table.sum(dtype=np.float64) / max(1, np.count_nonzero(table)))
-    boundary = 0
-    for n in range(1, MOST_SMALL + 1):
-        subsets = sum(comb(n, shared_needed(n, m)) for m in partner_sizes(n))
-        if subsets > (differing(n) + 1 + n) * max(1.0, length):
-            break
-        boundary = n
-    return boundary
+    dealt = sets.select("class", "n", "shingles").mapInArrow(deal, "shard long, class long, n long, keys binary")
+    shared = dealt.groupBy("shard").applyInPandas(count, "shard long, class long, n long, ranks binary")
+    return shared.groupBy("class", "n").agg(F.collect_list(F.struct("shard", "ranks")).alias("parts")).mapInArrow(first, "key long, class long")
 
 
-def subset_links(sets: DataFrame, boundary: int) -> DataFrame:
-    """Links (a, b) of sets of at most ``boundary`` shingles.
+def subset_links(sets: DataFrame) -> DataFrame:
+    """Links (a, b) of sets of at most ``MOST_SMALL`` shingles.
 
     A pair of sizes (n, m), n <= m, must share so many shingles; sets that
     share a subset of that size with one of size n are linked with it.
@@ -164,30 +171,18 @@ def subset_links(sets: DataFrame, boundary: int) -> DataFrame:
                             least.append(n <= m)
                 yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(classes, pa.int64()), pa.array(least, pa.bool_())], ["key", "class", "least"])
 
-    rows = sets.where(F.col("n") <= boundary).mapInArrow(listed, "key long, class long, least boolean")
+    rows = sets.where(F.col("n") <= MOST_SMALL).mapInArrow(listed, "key long, class long, least boolean")
     first = rows.groupBy("key").agg(F.min(F.when(F.col("least"), F.col("class"))).alias("first"), F.count("*").alias("n")).where("n > 1 AND first IS NOT NULL")
     return rows.join(first, "key").where("class <> first").select(F.col("class").alias("a"), F.col("first").alias("b")).distinct()
 
 
-def list_families(sets: DataFrame, table: np.ndarray) -> tuple[DataFrame, DataFrame]:
+def list_families(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Inverted lists (key, class) of the sets' rarest shingles, and (node, component) of the sets that they connect.
 
     Of two linked sets, the first ``differing`` + 1 shingles of each overlap in
     any common order; rare ones come first, so that lists are short.
     """
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, classes = [], []
-            for name, raw in zip(batch.column("class").to_pylist(), batch.column("shingles").to_pylist()):
-                shingles = np.frombuffer(raw, np.uint64)
-                counts = table[_bucket(shingles).astype(np.int64)]
-                first = np.lexsort((shingles, counts))[: differing(len(shingles)) + 1]
-                keys.append(shingles[first][counts[first] > 1])  # a count of one: no other set has it
-                classes.append(np.full(len(keys[-1]), name))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(classes).astype(np.int64))], ["key", "class"])
-
-    entries = sets.select("class", "shingles").mapInArrow(post, "key long, class long")
+    entries = rarest_shingles(sets)
     first = entries.groupBy("key").agg(F.min("class").alias("first"), F.count("*").alias("n")).where("n > 1")
     lists = checkpointed(entries.join(first, "key").select("key", "class", "first"))
     return lists.select("key", "class"), connected_components(lists.select(F.col("class").alias("a"), F.col("first").alias("b")).distinct())
@@ -286,10 +281,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     least = F.floor(F.ceil(F.col("n_shingles") * SIMILARITY / 100) * (100 - SIMILARITY) / 100) + 1
     classes = documents.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.max(F.col("total") >= least).alias("open"))
     sets = checkpointed(_sets(docs, classes.where("open")))
-    table = frequency_table(sets)
-    boundary = choose_boundary(table)
-    large = sets.where(F.col("n") >= -(-SIMILARITY * (boundary + 1) // 100))
-    links = subset_links(sets, boundary).union(family_links(large, *list_families(large, table)))
+    large = sets.where(F.col("n") >= partner_sizes(MOST_SMALL + 1).start)
+    links = subset_links(sets).union(family_links(large, *list_families(large)))
     found = connected_components(links).withColumnRenamed("node", "class")
     joined = classes.select("class", "doc_id").join(found, "class", "left").withColumn("component", F.coalesce("component", "class"))
     smallest = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
