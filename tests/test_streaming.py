@@ -4,6 +4,8 @@ nor double-counts rows."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from tests.fixtures import ORDERS, PAGEVIEWS, SESSIONS
 from trafficlens import streaming
 from trafficlens.sources.schemas import ORDERS_SCHEMA, PAGEVIEWS_SCHEMA, SESSIONS_SCHEMA
@@ -76,3 +78,13 @@ def test_traffic_sources_and_weekly_sessions(spark, tmp_path):
     assert rows(streaming.stream_weekly_sessions(spark, base, root)) == sorted(
         [(dt.date(2012, 6, 2), 1), (dt.date(2012, 6, 3), 4), (dt.date(2012, 6, 10), 1)], key=repr
     )
+
+
+def test_state_is_kept_on_disk(spark, sf001, out_root):
+    """The stream's checkpoint names the state store it uses; the session keeps its own setting."""
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    streaming.stream_bounce_rate(spark, sf001, out_root).collect()
+    (offsets,) = Path(out_root).glob("*/checkpoint/offsets/0")
+    assert "RocksDBStateStoreProvider" in offsets.read_text()
+    assert spark.conf.get(provider, None) == before

@@ -10,6 +10,8 @@ state.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,28 @@ SID = "website_session_id"
 PVID = "website_pageview_id"
 
 
+#: State grows with the stream, so it is kept on disk with a bounded cache, not in the executors' heap.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """The session with some settings, which it has back as they were afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Where a streaming report keeps its checkpoint and sink."""
@@ -39,15 +63,16 @@ def _run(
 ) -> StreamRun:
     home = f"{root.rstrip('/')}/{name}-{input_fingerprint(base_dir)}"
     sink = UpsertSink(f"{home}/sink", keys)
-    query = (
-        aggregated.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{home}/checkpoint")
-        .trigger(availableNow=True)
-        .foreachBatch(sink)
-        .queryName(f"{name}_{input_fingerprint(base_dir)}")
-        .start()
-    )
-    query.awaitTermination()
+    with _settings(aggregated.sparkSession, STATE_STORE):
+        query = (
+            aggregated.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{home}/checkpoint")
+            .trigger(availableNow=True)
+            .foreachBatch(sink)
+            .queryName(f"{name}_{input_fingerprint(base_dir)}")
+            .start()
+        )
+        query.awaitTermination()
     return StreamRun(f"{home}/checkpoint", sink)
 
 
