@@ -72,15 +72,16 @@ def validate_pageviews(sessions: DataFrame, pageviews: DataFrame, root: str) ->
     """Write the distinct pageviews whose session exists, and quarantine the
     others with reason ``unknown_session``.
 
-    A left join against the session ids marks each pageview as valid or
-    not; the marked rows are computed once and feed both tables. The counts
+    The distinct pageviews are computed once and feed both tables.  Both
+    joins read the session ids as they are, without a grouping: that lets
+    adaptive execution split the partition of a busy session.  The counts
     are kept at ``<root>/counts``.
     """
-    known = sessions.select(SID).distinct().withColumn("_known", F.lit(True))
-    tagged = distinct_pageviews(pageviews).join(known, SID, "left").checkpoint()
+    known = sessions.select(SID)
+    views = distinct_pageviews(pageviews).checkpoint()
     columns = list(TABLE_SCHEMAS["web_pageviews"].fieldNames())
-    valid = tagged.where(F.col("_known").isNotNull()).select(*columns)
-    orphans = tagged.where(F.col("_known").isNull()).select(
+    valid = views.join(known, SID, "left_semi").select(*columns)
+    orphans = views.join(known, SID, "left_anti").select(
         *columns, F.lit("unknown_session").alias("reason")
     )
     version = storage.new_version()
@@ -102,7 +103,7 @@ def separate_crawlers(pageviews: DataFrame, root: str, max_pageviews: int = 200)
     """
     views = distinct_pageviews(pageviews.select(*TABLE_SCHEMAS["web_pageviews"].fieldNames()))
     busy = views.groupBy(SID).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_pageviews)
-    split = views.join(busy.select(SID, F.lit(True).alias("crawler")), SID, "left")
+    split = views.join(F.broadcast(busy.select(SID, F.lit(True).alias("crawler"))), SID, "left")
     split = split.select(*views.columns, F.coalesce("crawler", F.lit(False)).alias("crawler"))
     path = storage.write_version(split, root, partition_by=["crawler"])
     read = pageviews.sparkSession.read.schema(split.schema).parquet(path)
