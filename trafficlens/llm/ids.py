@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +13,45 @@ from .words import checkpointed
 
 #: Ids that are sent to every executor, some ten megabytes at most; longer lists are joined by a shuffle.
 BROADCAST_IDS = 500_000
+#: Bits for each key of a long list, and most bits for a list: 32 MB.
+KEY_BITS, MOST_BITS = 64, 1 << 28
+
+
+def _is_short(ids: DataFrame) -> bool:
+    return ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
 
 
 def _distinct(ids: DataFrame) -> DataFrame:
     """The ids, computed once and marked for a broadcast where there are few enough of them."""
     ids = checkpointed(ids.select("doc_id").distinct())
-    few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
-    return F.broadcast(ids) if few else ids
+    return F.broadcast(ids) if _is_short(ids) else ids
+
+
+def may_be_in(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test that is true for all keys of a list (its only column), and for few others.
+
+    Each key sets a bit. Documents that fail the test need no join with the
+    list, so their texts aren't shuffled. In a list so long that most bits are
+    set, the test only spares fewer of them.
+    """
+    size = min(MOST_BITS, 1 << max(15, (KEY_BITS * keys.count()).bit_length()))
+
+    def place(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(size))
+
+    number = place(F.col(keys.columns[0])) + 1  # Spark counts places from 1
+    parts = keys.groupBy(F.bitmap_bucket_number(number).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")).toArrow()
+    bits = np.zeros((size >> 15, 1 << 12), np.uint8)
+    for part, row in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
+        bits[part - 1] = np.frombuffer(row, np.uint8)
+    bits = bits.reshape(-1)
+
+    @F.pandas_udf("boolean")
+    def is_set(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((bits[at >> 3] >> (at & 7)) & 1 == 1)
+
+    return lambda key: is_set(place(key))
 
 
 def marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -36,8 +72,13 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def _joined(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """(row_key, doc) of the documents that a join with the list leaves; ``doc`` has their own columns."""
-    rows = docs.select(row_key().alias("row_key"), F.struct("*").alias("doc"))
-    return rows.join(_distinct(keys).withColumnRenamed("doc_id", "row_key"), "row_key", how)
+    rows, keys = docs.select(row_key().alias("row_key"), F.struct("*").alias("doc")), _distinct(keys)
+    listed = keys.withColumnRenamed("doc_id", "row_key")
+    if _is_short(keys):
+        return rows.join(listed, "row_key", how)
+    possible = may_be_in(keys)(F.col("row_key"))
+    found = rows.where(possible).join(listed, "row_key", how)
+    return found.union(rows.where(~possible)) if how == "left_anti" else found
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -52,4 +93,6 @@ def one_of_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 def having(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose id is in the list."""
-    return docs.join(_distinct(ids.where("doc_id IS NOT NULL")), "doc_id", "left_semi")
+    ids = _distinct(ids.where("doc_id IS NOT NULL"))
+    possible = docs if _is_short(ids) else docs.where(may_be_in(ids)(F.col("doc_id")))
+    return possible.join(ids, "doc_id", "left_semi")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .ids import may_be_in
 from .words import WHITE_SPACE, checkpointed, slices, texts_of
 
 
@@ -130,10 +131,15 @@ def drop_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """The documents with the lines that stay, and ``n_lines`` (before) and ``n_dropped``.
 
     All columns of ``docs`` are in ``doc``, but for the text, which is in ``text``.
+    Only texts that can lose lines are joined with the bitmaps; the others stay
+    where they are.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("doc"), "text")
-    maps = bitmaps.select(F.col("doc_id").alias("map_id"), "text_hash", "n_dropped", "keep")
-    joined = rows.join(maps, rows["doc.doc_id"].eqNullSafe(maps.map_id) & (F.xxhash64(rows.text) == maps.text_hash), "left").select("doc", "text", "n_dropped", "keep")
+    maps = checkpointed(bitmaps.select(F.col("doc_id").alias("map_id"), "text_hash", "n_dropped", "keep"))
+    loses = may_be_in(maps.select("text_hash"))(F.xxhash64("text"))
+    some, others = rows.where(loses), rows.where(~loses)
+    joined = some.join(maps, some["doc.doc_id"].eqNullSafe(maps.map_id) & (F.xxhash64(some.text) == maps.text_hash), "left").select("doc", "text", "n_dropped", "keep")
+    joined = joined.union(others.select("doc", "text", *[F.lit(None).cast(maps.schema[c].dataType).alias(c) for c in ("n_dropped", "keep")]))
     schema = T.StructType([*rows.schema.fields, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
