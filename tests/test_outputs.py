@@ -221,3 +221,13 @@ def test_counts_are_kept_beside_the_result(spark, out_root):
     outputs.clean_pageviews(p, out_root)
     counts = {r["name"]: r["value"] for r in storage.read_latest(spark, f"{out_root}/counts").collect()}
     assert counts == {"rows_read": 2 * len(PAGEVIEWS), "rows_written": len(PAGEVIEWS), "copies_removed": len(PAGEVIEWS)}
+
+
+def test_merging_rollups_shuffles_a_row_once(spark):
+    stored = spark.createDataFrame(
+        [(7, 20, "/b", 1), (7, 10, None, 2), (8, 5, "/a", 1)],
+        f"{outputs.SID} bigint, first_pageview_id bigint, landing_page string, pageview_count bigint",
+    ).withColumns({c: F.lit("2012-04-01").cast("timestamp_ntz") for c in ("first_pageview_at", "last_pageview_at")})
+    merged = outputs.merge_rollups(stored)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert rows(merged.select(outputs.SID, "first_pageview_id", "landing_page", "pageview_count")) == [(7, 10, None, 3), (8, 5, "/a", 1)]

@@ -233,20 +233,18 @@ ROW_IDS = 4096
 def merge_rollups(rows: DataFrame) -> DataFrame:
     """One row per session from rollup rows of disjoint pageview sets.
 
-    The first pageview is the lowest id (its URL comes with it), times take
-    the earliest and latest value and counts add up.  The URL is taken by
-    joining the merged rows back on (session, lowest id), which is one row
-    because the pageviews are disjoint; the aggregate itself stays a hash
-    aggregate.
+    The first pageview is the lowest id and brings its URL, times take the
+    earliest and latest value and counts add up.  One grouping does it all, so
+    a row is shuffled once, however often a stored rollup is merged again.
     """
-    merged = rows.groupBy(SID).agg(
-        F.min("first_pageview_id").alias("first_pageview_id"),
+    first = F.struct("first_pageview_id", "landing_page")
+    merged = rows.where(F.col(SID).isNotNull() & F.col("first_pageview_id").isNotNull()).groupBy(SID).agg(
+        F.min(first).alias("_first"),
         F.min("first_pageview_at").alias("first_pageview_at"),
         F.max("last_pageview_at").alias("last_pageview_at"),
         F.sum("pageview_count").cast("long").alias("pageview_count"),
     )
-    landing = rows.select(SID, "first_pageview_id", "landing_page")
-    return merged.join(landing, [SID, "first_pageview_id"], "inner").select(*ROLLUP_COLUMNS)
+    return merged.select("*", "_first.*").select(*ROLLUP_COLUMNS)
 
 
 def _stored_batches(spark: SparkSession, store: str) -> DataFrame:
