@@ -92,6 +92,15 @@ def test_clean_and_validate(spark, out_root):
 
 
 def test_partition_by_date_layout_and_rerun(spark, out_root):
+def test_validation_writes_the_distinct_pageviews_once(spark, out_root):
+    s, p, _ = frames(spark, pageview_copies=True)
+    checkpoints = spark.sparkContext._jsc.sc().getCheckpointDir().get().removeprefix("file:")
+    before = set(os.listdir(checkpoints))
+    outputs.validate_pageviews(s, p, f"{out_root}/valid")
+    assert set(os.listdir(checkpoints)) == before
+    assert not os.listdir(f"{out_root}/valid/distinct")
+
+
     _, p, _ = frames(spark, pageview_copies=True)
     first = outputs.partition_pageviews_by_date(p, f"{out_root}/bydate")
     second = outputs.partition_pageviews_by_date(p, f"{out_root}/bydate")

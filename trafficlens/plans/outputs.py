@@ -72,21 +72,24 @@ def validate_pageviews(sessions: DataFrame, pageviews: DataFrame, root: str) ->
     """Write the distinct pageviews whose session exists, and quarantine the
     others with reason ``unknown_session``.
 
-    The distinct pageviews are computed once and feed both tables.  Both
+    The distinct pageviews are written once and feed both tables.  Both
     joins read the session ids as they are, without a grouping: that lets
     adaptive execution split the partition of a busy session.  The counts
     are kept at ``<root>/counts``.
     """
     known = sessions.select(SID)
-    views = distinct_pageviews(pageviews).checkpoint()
+    version = storage.new_version()
+    folders = storage.OwnFolders(pageviews.sparkSession)
+    distinct_path = folders.write(distinct_pageviews(pageviews), f"{root}/distinct", version)
+    views = _read_back(pageviews, distinct_path)
     columns = list(TABLE_SCHEMAS["web_pageviews"].fieldNames())
     valid = views.join(known, SID, "left_semi").select(*columns)
     orphans = views.join(known, SID, "left_anti").select(
         *columns, F.lit("unknown_session").alias("reason")
     )
-    version = storage.new_version()
     valid_path = storage.write_version(valid, f"{root}/valid", version)
     orphan_path = storage.write_version(orphans, f"{root}/quarantine", version)
+    folders.remove(distinct_path)
     table = _read_back(pageviews, valid_path)
     counts = {"valid": table.count(), "quarantined": _read_back(pageviews, orphan_path).count()}
     _write_counts(table, root, counts)
