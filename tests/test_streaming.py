@@ -88,3 +88,11 @@ def test_state_is_kept_on_disk(spark, sf001, out_root):
     (offsets,) = Path(out_root).glob("*/checkpoint/offsets/0")
     assert "RocksDBStateStoreProvider" in offsets.read_text()
     assert spark.conf.get(provider, None) == before
+
+
+def test_session_rollup_keeps_no_state(spark, sf001, out_root):
+    """What the stream has seen is in the stored table, so its memory doesn't grow with it."""
+    streaming.stream_session_rollup(spark, sf001, out_root).collect()
+    (checkpoint,) = Path(out_root).glob("*/checkpoint")
+    assert (checkpoint / "commits" / "0").exists()
+    assert not (checkpoint / "state").exists()

@@ -6,6 +6,8 @@ dropped for arriving late), and upserts the changed groups of every
 micro-batch into a versioned sink table.  Progress lives in a checkpoint,
 and the sink skips a micro-batch it has already committed, so a query
 stopped at any point restarts without losing or double-counting rows.
+The session rollup, with a row for each session, is merged into a stored
+table instead and keeps no state.
 """
 
 from trafficlens.streaming.reports import (

@@ -10,7 +10,7 @@ state.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from trafficlens.functions.calendar import calendar_date, sunday_week, year_of
 from trafficlens.functions.ratios import safe_ratio
 from trafficlens.functions.segments import DEFAULT_SEGMENT, Segment, in_segment
-from trafficlens.plans.outputs import input_fingerprint
+from trafficlens.plans.outputs import input_fingerprint, merge_pageview_batch, read_stored_rollup
 from trafficlens.streaming.sinks import UpsertSink
 from trafficlens.streaming.sources import read_stream
 
@@ -58,21 +58,30 @@ class StreamRun:
     sink: UpsertSink
 
 
+def _home(root: str, name: str, base_dir: str) -> str:
+    return f"{root.rstrip('/')}/{name}-{input_fingerprint(base_dir)}"
+
+
+def _process(rows: DataFrame, home: str, mode: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Hand all that has arrived since the last run to ``write``, by micro-batch."""
+    query = (
+        rows.writeStream.outputMode(mode)
+        .option("checkpointLocation", f"{home}/checkpoint")
+        .trigger(availableNow=True)
+        .foreachBatch(write)
+        .queryName(home.rsplit("/", 1)[1].replace("-", "_"))
+        .start()
+    )
+    query.awaitTermination()
+
+
 def _run(
     aggregated: DataFrame, root: str, name: str, base_dir: str, keys: list[str]
 ) -> StreamRun:
-    home = f"{root.rstrip('/')}/{name}-{input_fingerprint(base_dir)}"
+    home = _home(root, name, base_dir)
     sink = UpsertSink(f"{home}/sink", keys)
     with _settings(aggregated.sparkSession, STATE_STORE):
-        query = (
-            aggregated.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{home}/checkpoint")
-            .trigger(availableNow=True)
-            .foreachBatch(sink)
-            .queryName(f"{name}_{input_fingerprint(base_dir)}")
-            .start()
-        )
-        query.awaitTermination()
+        _process(aggregated, home, "update", sink)
     return StreamRun(f"{home}/checkpoint", sink)
 
 
@@ -117,26 +126,20 @@ def stream_traffic_sources(spark: SparkSession, base_dir: str, root: str) -> Dat
 
 def stream_session_rollup(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
     """Per session: lowest pageview id, its URL and distinct pageviews, kept
-    current; a late pageview with a lower id replaces the landing page."""
-    rollup = (
-        _distinct_pageview_stream(spark, base_dir)
-        .groupBy(SID)
-        .agg(
-            F.min(PVID).alias("first_pageview_id"),
-            F.min_by("pageview_url", PVID).alias("landing_page"),
-            F.count(F.lit(1)).alias("pageview_count"),
-        )
-    )
-    run = _run(rollup, root, "stream_session_rollup", base_dir, [SID])
-    return _result(
-        spark,
-        run,
-        spark.createDataFrame(
-            [],
-            "website_session_id bigint, first_pageview_id bigint, landing_page string, "
-            "pageview_count bigint",
-        ),
-    )
+    current; a late pageview with a lower id replaces the landing page.
+
+    Each micro-batch is merged into a stored rollup that also holds the ids of
+    its pageviews, so a copy in a later file never counts again.  The stream
+    itself keeps no state: its memory doesn't grow with the pageviews seen.
+    """
+    home = _home(root, "stream_session_batches", base_dir)
+    store = f"{home}/rollup"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_pageview_batch(batch.sparkSession, store, batch, str(batch_id))
+
+    _process(read_stream(spark, base_dir, "web_pageviews"), home, "append", merge)
+    return read_stored_rollup(spark, store).select(SID, "first_pageview_id", "landing_page", "pageview_count")
 
 
 def stream_weekly_sessions(
