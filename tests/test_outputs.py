@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import inspect
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,7 +92,6 @@ def test_clean_and_validate(spark, out_root):
     assert rows(quarantine.select("website_session_id", "reason")) == [(99, "unknown_session")]
 
 
-def test_partition_by_date_layout_and_rerun(spark, out_root):
 def test_validation_writes_the_distinct_pageviews_once(spark, out_root):
     s, p, _ = frames(spark, pageview_copies=True)
     checkpoints = spark.sparkContext._jsc.sc().getCheckpointDir().get().removeprefix("file:")
@@ -101,6 +101,7 @@ def test_validation_writes_the_distinct_pageviews_once(spark, out_root):
     assert not os.listdir(f"{out_root}/valid/distinct")
 
 
+def test_partition_by_date_layout_and_rerun(spark, out_root):
     _, p, _ = frames(spark, pageview_copies=True)
     first = outputs.partition_pageviews_by_date(p, f"{out_root}/bydate")
     second = outputs.partition_pageviews_by_date(p, f"{out_root}/bydate")
@@ -133,6 +134,16 @@ def test_report_writes_every_analysis(spark, data_root, out_root):
         )
 
 
+def test_report_runs_analyses_side_by_side(spark, data_root, out_root, monkeypatch):
+    from trafficlens import jobs
+    from trafficlens.plans import report
+
+    both = threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(report, "report_analyses", lambda *_: dict.fromkeys("ab", lambda: both.wait() < 2 and spark.range(3)))
+    summary = jobs.traffic_analysis_report(spark, f"{data_root}/sf0.001", out_root)
+    assert [tuple(r)[:2] for r in summary.collect()][:2] == [("a", 3), ("b", 3)]
+
+
 def test_cli_lists_jobs(capsys):
     from trafficlens.__main__ import main
 
