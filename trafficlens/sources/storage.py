@@ -57,6 +57,11 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
+def bytes_of(spark: SparkSession, size: str) -> int:
+    """Bytes that a setting such as ``64MB`` stands for."""
+    return spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def new_version() -> str:
     """A unique folder name that sorts by time."""
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficlens.sources.schemas import TABLE_SCHEMAS
-from trafficlens.sources.storage import size_of
+from trafficlens.sources.storage import bytes_of, size_of
 
 
 class SchemaMismatch(ValueError):
@@ -49,20 +49,32 @@ DATE_PARTITION = "created_date"
 #: Stored bytes of a table for each partition that its shuffles start with.
 PARTITION_BYTES = 4 << 20
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+#: Most bytes that one task takes, whatever the size of a table: of a file, of merged
+#: partitions, and of a busy session's partition before a join splits it.
+TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 32 << 20,
+}
 
 
 def fit_shuffles(spark: SparkSession, path: str) -> None:
-    """Let the session's shuffles start with partitions in proportion to a table.
-
-    With a fixed number, a task's memory grows with the table, and a busy
-    session's partition doesn't stand out enough to be split.  Adaptive
-    execution merges partitions that turn out small.  The number is only ever
-    raised, so the largest table that a session reads decides.
+    """Let the session's tasks stay small, by giving a larger table more of them.
+
+    With a fixed number of partitions, a task's memory grows with the table, and
+    a busy session's partition doesn't stand out enough to be split. Adaptive
+    execution merges partitions that turn out small, up to ``TASK_BYTES``:
+    pageviews shrink to a tenth in files and shuffles, so Spark's own limits let a
+    task hold gigabytes. The number is only ever raised and the limits are only
+    ever lowered, so the largest table that a session reads decides.
     """
     now = spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")
     needed = -(-size_of(spark, path) // PARTITION_BYTES)
     if needed > int(now):
         spark.conf.set(_INITIAL_PARTITIONS, str(needed))
+    for name, most in TASK_BYTES.items():
+        if bytes_of(spark, spark.conf.get(name)) > most:
+            spark.conf.set(name, str(most))
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
