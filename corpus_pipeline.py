@@ -11,6 +11,8 @@ like any other; of equal rows one stays.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +24,25 @@ from trafficlens.llm.language import UNKNOWN, identify_language, score_limits, t
 from trafficlens.llm.line_dedup import drop_lines, keep_bitmaps
 from trafficlens.llm.packing import pack_documents
 from trafficlens.llm.queries import fold
-from trafficlens.llm.words import checkpoint_root, checkpointed
+from trafficlens.llm.words import checkpoint_root, checkpointed, limit_batches
 
 #: Characters of a line that counts as a long passage, some 40 words.
 LONG_LINE = 250
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def in_small_batches(stage: Stage) -> Stage:
+    """The stage with small batches for Python. The limit stays in the session, as Spark does the work after the stage returns."""
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+        limit_batches(spark)
+        return stage(spark, docs, base_dir)
+
+    return limited
+
+
+@in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones have; texts without letters go.
 
@@ -49,11 +64,13 @@ def without_shared_lines(docs: DataFrame, min_docs: int, min_chars: int = 1) ->
     return kept.select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
+@in_small_batches
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without lines that ten or more share."""
     return without_shared_lines(docs, min_docs=10)
 
 
+@in_small_batches
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates, without long passages that another one has.
 
@@ -70,11 +87,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     return without_shared_lines(kept, min_docs=2, min_chars=LONG_LINE)
 
 
+@in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without a passage of an evaluation item."""
     return without(docs, find_passages(keyed(docs), spark.read.parquet(f"{base_dir}/benchmark.parquet")))
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Pieces of all documents in sequences of at most 1024 tokens."""
     return pack_documents(docs)

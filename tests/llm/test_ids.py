@@ -26,3 +26,12 @@ def test_long_lists_leave_the_same_documents(spark, monkeypatch):
     monkeypatch.setattr(ids, "BROADCAST_IDS", 1)
     assert results() == short
     assert [len(rows) for rows in short] == [3, 3, 3]
+
+
+def test_spark_alone_tells_which_documents_a_long_list_can_hold(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
+    listed = ids.may_be_in(spark.range(1, 2))(F.col("doc_id"))
+    for rows in (docs.where(listed), docs.where(~listed)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "BroadcastHashJoin" in plan
+    assert [row.doc_id for row in docs.where(listed).collect()] == [1]

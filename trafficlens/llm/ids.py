@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,30 +26,28 @@ def _distinct(ids: DataFrame) -> DataFrame:
 
 
 def may_be_in(keys: DataFrame) -> Callable[[Column], Column]:
-    """A test that is true for all keys of a list (its only column), and for few others.
+    """A test for ``where`` that is true for all keys of a list (its only column), and for few others.
 
     Each key sets a bit. Documents that fail the test need no join with the
     list, so their texts aren't shuffled. In a list so long that most bits are
-    set, the test only spares fewer of them.
+    set, the test only spares fewer of them. Spark looks the bits up in a
+    table that it broadcasts, so no text goes through Python for this.
     """
     size = min(MOST_BITS, 1 << max(15, (KEY_BITS * keys.count()).bit_length()))
 
-    def place(key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(size))
+    def number(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(size)) + 1  # Spark counts places from 1
 
-    number = place(F.col(keys.columns[0])) + 1  # Spark counts places from 1
-    parts = keys.groupBy(F.bitmap_bucket_number(number).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")).toArrow()
-    bits = np.zeros((size >> 15, 1 << 12), np.uint8)
-    for part, row in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
-        bits[part - 1] = np.frombuffer(row, np.uint8)
-    bits = bits.reshape(-1)
+    place = number(F.col(keys.columns[0]))
+    table = checkpointed(keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
 
-    @F.pandas_udf("boolean")
-    def is_set(places: pd.Series) -> pd.Series:
-        at = places.to_numpy()
-        return pd.Series((bits[at >> 3] >> (at & 7)) & 1 == 1)
+    def test(key: Column) -> Column:
+        position = F.bitmap_bit_position(number(key)).outer()
+        byte = F.conv(F.hex(F.substring("bits", (F.shiftright(position, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+        is_set = F.getbit(byte, (position % 8).cast("int")) == 1
+        return F.broadcast(table).where((F.col("part") == F.bitmap_bucket_number(number(key)).outer()) & is_set).exists()
 
-    return lambda key: is_set(place(key))
+    return test
 
 
 def marked(docs: DataFrame, ids: DataFrame) -> DataFrame:

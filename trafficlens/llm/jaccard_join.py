@@ -126,11 +126,17 @@ def rarest_shingles(sets: DataFrame) -> DataFrame:
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         """The shingles that several sets have, below their counts."""
-        keys = np.frombuffer(b"".join(rows["keys"]), np.uint32)
-        numbers, counts = np.unique(keys, return_inverse=True, return_counts=True)[1:]
-        ranks = (counts[numbers].astype(np.uint64) << np.uint64(32)) | keys
-        parts = np.split(ranks, np.cumsum([len(x) // 4 for x in rows["keys"]])[:-1])
-        rows["ranks"] = [x[x >> np.uint64(32) > 1].tobytes() for x in parts]
+        shared, counts = np.unique(np.frombuffer(b"".join(rows["keys"]), np.uint32), return_counts=True)
+        shared, counts = shared[counts > 1], counts[counts > 1].astype(np.uint64) << np.uint64(32)
+        parts = []
+        for at in range(0, len(rows) if len(shared) else 0, 4096):  # ranks of a whole shard take several times the memory of its keys
+            raw = rows["keys"].iloc[at : at + 4096]
+            keys = np.frombuffer(b"".join(raw), np.uint32)
+            places = np.minimum(np.searchsorted(shared, keys), len(shared) - 1)
+            found = shared[places] == keys
+            ends = np.r_[0, np.cumsum(found)][np.cumsum([len(x) // 4 for x in raw])]
+            parts += [x.tobytes() for x in np.split(counts[places[found]] | keys[found], ends[:-1])]
+        rows["ranks"] = parts or b""
         return rows.loc[rows["ranks"] != b"", ["shard", "class", "n", "ranks"]]
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
